@@ -1,0 +1,40 @@
+"""Each query against an independent SQL statement of the same question.
+
+The SQL runs in DuckDB over the same Parquet files; results are compared as
+sets of rows (decimals exactly, doubles to 1e-6).  Both the regular tables
+and the small table set with NULLs, repeated rows and repeated keys are used.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same
+from tests.conftest import data_dir
+from tradeworks.plans import rollups as R
+
+CASES = [
+    ("po_totals_recompute", R.po_totals_recompute, R.PO_TOTALS_FROM_LINES_SQL),
+    ("foreign_po_totals_by_country", R.foreign_po_totals_by_country,
+     R.FOREIGN_TOTALS_BY_COUNTRY_SQL),
+    ("po_gross_weight", R.po_gross_weight, R.PO_GROSS_WEIGHT_SQL),
+    ("item_label", R.item_label, R.ITEM_LABEL_SQL),
+    ("status_counts", R.status_counts, R.STATUS_COUNTS_SQL),
+    ("collections_summary", R.collections_summary, R.COLLECTIONS_BY_GROUPING_SETS_SQL),
+    ("collection_ageing", R.collection_ageing, R.COLLECTION_AGEING_SQL),
+    ("running_balance", R.running_balance, R.RUNNING_BALANCE_SQL),
+    ("client_rank", R.client_rank, R.CLIENT_RANK_SQL),
+    ("approval_turnaround", R.approval_turnaround, R.APPROVAL_TURNAROUND_SQL),
+    ("latest_approval", R.latest_approval, R.LATEST_APPROVAL_SQL),
+    ("missing_children", R.missing_children, R.MISSING_CHILDREN_SQL),
+    ("next_document_numbers", R.next_document_numbers, R.NEXT_DOCUMENT_NUMBERS_SQL),
+    ("client_order_gaps", R.client_order_gaps, R.CLIENT_ORDER_GAPS_SQL),
+    ("buyer_duplicates", R.buyer_duplicates, R.BUYER_DUPLICATES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, scale, name, job, sql):
+    root = data_dir(scale)
+    assert_same(job(spark, root), root, sql)
