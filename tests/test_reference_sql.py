@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tradeworks.plans import links as K
 from tradeworks.plans import rollups as R
 
 CASES = [
@@ -30,6 +31,15 @@ CASES = [
     ("next_document_numbers", R.next_document_numbers, R.NEXT_DOCUMENT_NUMBERS_SQL),
     ("client_order_gaps", R.client_order_gaps, R.CLIENT_ORDER_GAPS_SQL),
     ("buyer_duplicates", R.buyer_duplicates, R.BUYER_DUPLICATES_SQL),
+    ("po_with_pi", K.po_with_pi, K.PO_WITH_PI_SQL),
+    ("approvals_with_documents", K.approvals_with_documents, K.APPROVALS_WITH_DOCUMENTS_SQL),
+    ("document_lineage", K.document_lineage, K.DOCUMENT_LINEAGE_SQL),
+    ("client_history", K.client_history, K.CLIENT_HISTORY_SQL),
+    ("code_conflicts", K.code_conflicts, K.CODE_CONFLICTS_SQL),
+    ("blocked_client_deletes", K.blocked_client_deletes, K.BLOCKED_CLIENT_DELETES_SQL),
+    ("first_buyer", K.first_buyer, K.FIRST_BUYER_SQL),
+    ("pi_price_for_po_lines", K.pi_price_for_po_lines, K.PI_PRICE_FOR_PO_LINES_SQL),
+    ("po_from_pi", K.po_from_pi, K.PO_FROM_PI_SQL),
 ]
 
 
