@@ -38,7 +38,8 @@ def rows_of_spark(df):
 
 def rows_of_sql(root: str, sql: str, columns):
     con = duck(root)
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
+    quoted = ', '.join(f'"{c}"' for c in columns)
+    res = con.execute(f"SELECT {quoted} FROM ({sql}) q").fetchall()
     return [tuple(_norm(v) for v in r) for r in res]
 
 

@@ -12,6 +12,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from tradeworks.plans import links as K
+from tradeworks.plans import quality as Q
 from tradeworks.plans import rollups as R
 
 CASES = [
@@ -40,6 +41,23 @@ CASES = [
     ("first_buyer", K.first_buyer, K.FIRST_BUYER_SQL),
     ("pi_price_for_po_lines", K.pi_price_for_po_lines, K.PI_PRICE_FOR_PO_LINES_SQL),
     ("po_from_pi", K.po_from_pi, K.PO_FROM_PI_SQL),
+    ("unique_violations", Q.unique_violations, Q.UNIQUE_VIOLATIONS_SQL),
+    ("orphan_references", Q.orphan_references, Q.ORPHAN_REFERENCES_SQL),
+    ("line_amount_mismatch", Q.line_amount_mismatch, Q.LINE_AMOUNT_MISMATCH_SQL),
+    ("header_total_mismatch", Q.header_total_mismatch, Q.HEADER_TOTAL_MISMATCH_SQL),
+    ("cross_total_mismatch", Q.cross_total_mismatch, Q.CROSS_TOTAL_MISMATCH_SQL),
+    ("unmatched_items", Q.unmatched_items, Q.UNMATCHED_ITEMS_SQL),
+    ("residual_nulls", Q.residual_nulls, Q.RESIDUAL_NULLS_SQL),
+    ("buyer_propagation_check", Q.buyer_propagation_check, Q.BUYER_PROPAGATION_CHECK_SQL),
+    ("snapshot_drift", Q.snapshot_drift, Q.SNAPSHOT_DRIFT_SQL),
+    ("collection_coherence", Q.collection_coherence, Q.COLLECTION_COHERENCE_SQL),
+    ("temporal_violations", Q.temporal_violations, Q.TEMPORAL_VIOLATIONS_SQL),
+    ("approval_coherence", Q.approval_coherence, Q.APPROVAL_COHERENCE_SQL),
+    ("domain_violations", Q.domain_violations, Q.DOMAIN_VIOLATIONS_SQL),
+    ("length_overflow", Q.length_overflow, Q.LENGTH_OVERFLOW_SQL),
+    ("format_validation", Q.format_validation, Q.FORMAT_VALIDATION_SQL),
+    ("client_master_validate", Q.client_master_validate, Q.CLIENT_MASTER_VALIDATE_SQL),
+    ("item_master_validate", Q.item_master_validate, Q.ITEM_MASTER_VALIDATE_SQL),
 ]
 
 
