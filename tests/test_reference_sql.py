@@ -13,6 +13,7 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 from tradeworks.plans import links as K
 from tradeworks.plans import quality as Q
+from tradeworks.plans import repair as P
 from tradeworks.plans import rollups as R
 
 CASES = [
@@ -58,6 +59,14 @@ CASES = [
     ("format_validation", Q.format_validation, Q.FORMAT_VALIDATION_SQL),
     ("client_master_validate", Q.client_master_validate, Q.CLIENT_MASTER_VALIDATE_SQL),
     ("item_master_validate", Q.item_master_validate, Q.ITEM_MASTER_VALIDATE_SQL),
+    ("ci_snapshot_backfill", P.ci_snapshot_backfill, P.CI_SNAPSHOT_BACKFILL_SQL),
+    ("pl_snapshot_backfill", P.pl_snapshot_backfill, P.PL_SNAPSHOT_BACKFILL_SQL),
+    ("buyer_backfill", P.buyer_backfill, P.BUYER_BACKFILL_SQL),
+    ("po_line_weight_snapshot", P.po_line_weight_snapshot, P.PO_LINE_WEIGHT_SNAPSHOT_SQL),
+    ("weight_backfill", P.weight_backfill, P.WEIGHT_BACKFILL_SQL),
+    ("stale_approval_cleanup", P.stale_approval_cleanup, P.STALE_APPROVAL_CLEANUP_SQL),
+    ("purge_deleted_documents", P.purge_deleted_documents, P.PURGE_DELETED_DOCUMENTS_SQL),
+    ("currency_repair", P.currency_repair, P.CURRENCY_REPAIR_SQL),
 ]
 
 
