@@ -11,7 +11,9 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tradeworks.plans import documents as D
 from tradeworks.plans import links as K
+from tradeworks.plans import listing as T
 from tradeworks.plans import quality as Q
 from tradeworks.plans import repair as P
 from tradeworks.plans import rollups as R
@@ -67,6 +69,17 @@ CASES = [
     ("stale_approval_cleanup", P.stale_approval_cleanup, P.STALE_APPROVAL_CLEANUP_SQL),
     ("purge_deleted_documents", P.purge_deleted_documents, P.PURGE_DELETED_DOCUMENTS_SQL),
     ("currency_repair", P.currency_repair, P.CURRENCY_REPAIR_SQL),
+    ("status_normalise", D.status_normalise, D.STATUS_NORMALISE_SQL),
+    ("code_parse", D.code_parse, D.CODE_PARSE_SQL),
+    ("spec_assembly", D.spec_assembly, D.SPEC_ASSEMBLY_SQL),
+    ("route_split", D.route_split, D.ROUTE_SPLIT_SQL),
+    ("safe_filename", D.safe_filename, D.SAFE_FILENAME_SQL),
+    ("client_profile", D.client_profile, D.CLIENT_PROFILE_SQL),
+    ("generate_children", D.generate_children, D.GENERATE_CHILDREN_SQL),
+    ("latest_purchase_orders", T.latest_purchase_orders, T.LATEST_PURCHASE_ORDERS_SQL),
+    ("po_page", T.po_page, T.PO_PAGE_SQL),
+    ("document_search", T.document_search, T.DOCUMENT_SEARCH_SQL),
+    ("keyword_search", T.keyword_search, T.KEYWORD_SEARCH_SQL),
 ]
 
 

@@ -139,8 +139,9 @@ FROM purchase_orders p LEFT JOIN (
 """
 
 
-def item_labels(lines: DataFrame) -> DataFrame:
-    per_po = lines.groupBy("po_id").agg(
+def item_labels(po: DataFrame, lines: DataFrame) -> DataFrame:
+    """Label per existing PO with lines; lines pointing at no PO are not a PO."""
+    per_po = lines.join(po.select("po_id"), "po_id", "left_semi").groupBy("po_id").agg(
         F.min(F.struct("po_item_id", "po_item_name")).alias("__first"),
         F.count(F.lit(1)).alias("__n"))
     name = F.col("__first.po_item_name")
@@ -151,14 +152,13 @@ def item_labels(lines: DataFrame) -> DataFrame:
 
 def item_label(spark: SparkSession, root: str) -> DataFrame:
     """Short item label per PO: first line's name plus ' 외 N건' for the other lines."""
-    (lines,) = tables(spark, root, "po_lines")
-    return item_labels(lines)
+    return item_labels(*tables(spark, root, "purchase_orders", "po_lines"))
 
 
 ITEM_LABEL_SQL = """
 SELECT po_id, CASE WHEN count(*) = 1 THEN arg_min(po_item_name, po_item_id)
   ELSE arg_min(po_item_name, po_item_id) || ' 외 ' || (count(*) - 1)::VARCHAR || '건' END AS label
-FROM po_lines GROUP BY po_id
+FROM po_lines WHERE po_id IN (SELECT po_id FROM purchase_orders) GROUP BY po_id
 """
 
 
@@ -479,9 +479,12 @@ WHERE {_sql_map('po_status', L.DOC_STATUS)} = 'confirmed'
 """
 
 
-def document_numbers(pi, po, ci, pl) -> DataFrame:
+def document_numbers(pi=None, po=None, ci=None, pl=None) -> DataFrame:
+    """Last sequence and code count per (prefix, yy) over the given document tables."""
     codes = None
     for prefix, df in zip(("PI", "PO", "CI", "PL"), (pi, po, ci, pl)):
+        if df is None:
+            continue
         c = PREFIX[prefix]
         part = df.filter(code_valid(c, prefix)).select(
             F.lit(prefix).alias("prefix"), code_year(c, prefix).alias("yy"),
