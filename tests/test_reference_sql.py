@@ -14,6 +14,7 @@ from tests.conftest import data_dir
 from tradeworks.plans import documents as D
 from tradeworks.plans import links as K
 from tradeworks.plans import listing as T
+from tradeworks.plans import outbox as O
 from tradeworks.plans import quality as Q
 from tradeworks.plans import repair as P
 from tradeworks.plans import rollups as R
@@ -80,6 +81,12 @@ CASES = [
     ("po_page", T.po_page, T.PO_PAGE_SQL),
     ("document_search", T.document_search, T.DOCUMENT_SEARCH_SQL),
     ("keyword_search", T.keyword_search, T.KEYWORD_SEARCH_SQL),
+    ("outbox_ready", O.outbox_ready, O.OUTBOX_READY_SQL),
+    ("outbox_final_state", O.outbox_final_state, O.OUTBOX_FINAL_STATE_SQL),
+    ("resend_eligibility", O.resend_eligibility, O.RESEND_ELIGIBILITY_SQL),
+    ("outbox_queue_order", O.outbox_queue_order, O.OUTBOX_QUEUE_ORDER_SQL),
+    ("outbox_dedupe", O.outbox_dedupe, O.OUTBOX_DEDUPE_SQL),
+    ("outbox_failure_rate", O.outbox_failure_rate, O.OUTBOX_FAILURE_RATE_SQL),
 ]
 
 
