@@ -12,6 +12,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from tradeworks.plans import documents as D
+from tradeworks.plans import ingest as I
 from tradeworks.plans import links as K
 from tradeworks.plans import listing as T
 from tradeworks.plans import outbox as O
@@ -87,6 +88,7 @@ CASES = [
     ("outbox_queue_order", O.outbox_queue_order, O.OUTBOX_QUEUE_ORDER_SQL),
     ("outbox_dedupe", O.outbox_dedupe, O.OUTBOX_DEDUPE_SQL),
     ("outbox_failure_rate", O.outbox_failure_rate, O.OUTBOX_FAILURE_RATE_SQL),
+    ("typed_ingest", I.typed_ingest, I.TYPED_INGEST_SQL),
 ]
 
 

@@ -18,7 +18,7 @@ from tradeworks.operators import first_per_group, sequence_numbers
 from tradeworks.plans.common import tables
 from tradeworks.session import run_dir
 from tradeworks.sources.tables import read_stream
-from tradeworks.streaming.outbox import current_rows, fold_versions, run_to_table, status_rank
+from tradeworks.streaming.outbox import current_rows, fold_versions, run_to_table
 
 
 def _status() -> F.Column:
@@ -243,8 +243,7 @@ def late_arrivals(outbox_with_arrival: DataFrame) -> DataFrame:
     seen = outbox_with_arrival.withColumn("newest_seen", F.max("updated_at").over(w))
     return seen.filter(F.col("updated_at") < F.col("newest_seen")).select(
         "outbox_id", "arrival", "updated_at", "newest_seen", F.upper(F.trim("status")).alias("status"),
-        "attempts", (F.unix_micros(F.col("newest_seen").cast("timestamp")) -
-                     F.unix_micros(F.col("updated_at").cast("timestamp"))).alias("late_by_us"))
+        "attempts", F.timestamp_diff("MICROSECOND", "updated_at", "newest_seen").alias("late_by_us"))
 
 
 def with_arrival(outbox: DataFrame) -> DataFrame:
