@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tradeworks.plans import alerts as A
 from tradeworks.plans import documents as D
 from tradeworks.plans import ingest as I
 from tradeworks.plans import links as K
@@ -89,6 +90,8 @@ CASES = [
     ("outbox_dedupe", O.outbox_dedupe, O.OUTBOX_DEDUPE_SQL),
     ("outbox_failure_rate", O.outbox_failure_rate, O.OUTBOX_FAILURE_RATE_SQL),
     ("typed_ingest", I.typed_ingest, I.TYPED_INGEST_SQL),
+    ("approval_decision_sla", A.approval_decision_sla, A.APPROVAL_DECISION_SLA_SQL),
+    ("notification_feed", A.notification_feed, A.NOTIFICATION_FEED_SQL),
 ]
 
 
