@@ -463,8 +463,9 @@ def format_phone(tel: Column, country: Column) -> tuple[Column, Column]:
 
     Numbers written with a leading '+' are taken as international as they
     are; others get the dialling code of the country with the national
-    trunk '0' dropped.  Valid numbers have 7 to 15 digits and only phone
-    characters; invalid ones format to NULL.
+    trunk '0' dropped.  Valid numbers use only phone characters and have 7 to
+    15 digits in international form, or a 6 to 14 digit national part for a
+    known country; invalid ones format to NULL.
     """
     codes = F.create_map(*[F.lit(x) for kv in DIALLING_CODES.items() for x in kv])
     t = F.trim(tel)
@@ -474,7 +475,9 @@ def format_phone(tel: Column, country: Column) -> tuple[Column, Column]:
     intl = t.startswith("+")
     national = F.regexp_replace(digits, r"^0+", "")
     full = F.when(intl, digits).otherwise(F.concat(cc, national))
-    valid = F.coalesce(chars_ok & F.length(full).between(7, 15) & (intl | cc.isNotNull()), F.lit(False))
+    national_ok = F.length(national).between(6, 14) & cc.isNotNull() & (F.length(full) <= 15)
+    valid = F.coalesce(chars_ok & F.when(intl, F.length(digits).between(7, 15)).otherwise(national_ok),
+                       F.lit(False))
     formatted = F.when(valid & intl, F.concat(F.lit("+"), digits)) \
                  .when(valid, F.concat(F.lit("+"), cc, F.lit(" "), national))
     return formatted, valid
