@@ -92,6 +92,7 @@ CASES = [
     ("typed_ingest", I.typed_ingest, I.TYPED_INGEST_SQL),
     ("approval_decision_sla", A.approval_decision_sla, A.APPROVAL_DECISION_SLA_SQL),
     ("notification_feed", A.notification_feed, A.NOTIFICATION_FEED_SQL),
+    ("null_violations", Q.null_violations, Q.NULL_VIOLATIONS_SQL),
 ]
 
 

@@ -708,6 +708,25 @@ def illegal_transitions(spark: SparkSession, root: str) -> DataFrame:
     return transition_audit(po)
 
 
-def required_nulls(df: DataFrame, table: str) -> Column:
-    """True when any required column of ``table`` is NULL."""
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[table]])
+def null_counts(dfs: dict[str, DataFrame]) -> DataFrame:
+    """Per table and required column: NULL count, from one aggregate pass per table."""
+    parts = []
+    for table, cols in REQUIRED.items():
+        agg = dfs[table].agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
+        stacked = agg.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols])))
+            .alias("column_name", "n_null"))
+        parts.append(stacked.select(F.lit(table).alias("table_name"), "column_name", "n_null")
+                     .filter(F.col("n_null") > 0))
+    return _union(parts)
+
+
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Required (NOT NULL) columns holding NULLs, with the count per table and column."""
+    names = list(REQUIRED)
+    return null_counts(dict(zip(names, tables(spark, root, *names))))
+
+
+NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' table_name, '{c}' column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT "
+    f"n_null FROM {t}) WHERE n_null > 0" for t, cols in REQUIRED.items() for c in cols)
