@@ -169,7 +169,7 @@ def test_backfills_are_idempotent(spark):
 def test_currency_repair_twice_changes_nothing(spark):
     root = data_dir("odd")
     po, lines, pi, pi_lines = tables(spark, root, "purchase_orders", "po_lines", "proforma_invoices", "pi_lines")
-    once, _ = repair.reprice_lines(po, lines, pi, pi_lines)
+    once, _, _ = repair.reprice_lines(po, lines, pi, pi_lines)
     once = once.drop("__repriced")
-    twice, _ = repair.reprice_lines(po, once, pi, pi_lines)
+    twice, _, _ = repair.reprice_lines(po, once, pi, pi_lines)
     assert _rows(twice.drop("__repriced")) == _rows(once)

@@ -116,25 +116,41 @@ def ensure_column(df: DataFrame, name: str, dtype: str = "string") -> DataFrame:
     return df if name in df.columns else df.withColumn(name, F.lit(None).cast(dtype))
 
 
-def backfill_buyers(buyers, pi, po, ci, pl) -> dict[str, DataFrame]:
-    """PI from the client's first buyer; PO from its PI, else the first buyer; CI and PL from the PO."""
-    pi, po, ci, pl = (ensure_column(d, c) for d, c in zip((pi, po, ci, pl), BUYER_COLUMNS.values()))
+def buyer_pi_step(buyers: DataFrame, pi: DataFrame) -> DataFrame:
+    """PI buyer from the client's first buyer where the PI has none."""
+    pi = ensure_column(pi, "pi_buyer_name")
+    first = first_buyers(buyers).select("client_id", F.col("buyer_name").alias("first_name"))
+    return update_from(pi, first, ["client_id"], {"pi_buyer_name": src("first_name")},
+                       gate=F.col("pi_buyer_name").isNull())
+
+
+def buyer_po_step(buyers: DataFrame, pi: DataFrame, po: DataFrame) -> DataFrame:
+    """PO buyer from its PI (already filled), else from the client's first buyer."""
+    po = ensure_column(po, "po_buyer_name")
     first = first_buyers(buyers).select("client_id", F.col("buyer_name").alias("first_name"))
-    pi2 = update_from(pi, first, ["client_id"], {"pi_buyer_name": src("first_name")},
-                      gate=F.col("pi_buyer_name").isNull())
-    link = po_with_matched_pi(po.select("po_id", "pi_id"), pi2, "pi_buyer_name") \
+    link = po_with_matched_pi(po.select("po_id", "pi_id"), pi, "pi_buyer_name") \
         .select("po_id", "pi_buyer_name")
     po2 = update_from(po, link, ["po_id"], {"po_buyer_name": src("pi_buyer_name")},
                       gate=F.col("po_buyer_name").isNull() & src("pi_buyer_name").isNotNull())
-    po3 = update_from(po2, first, ["client_id"], {"po_buyer_name": src("first_name")},
-                      gate=F.col("po_buyer_name").isNull())
-    po_buyer = _po_source(po3, ["po_buyer_name"])
-    ci2 = update_from(ci, po_buyer, ["po_id"], {"ci_buyer": src("po_buyer_name")},
-                      gate=null_or_empty("ci_buyer") & src("po_buyer_name").isNotNull())
-    pl2 = update_from(pl, po_buyer, ["po_id"], {"pl_buyer": src("po_buyer_name")},
-                      gate=null_or_empty("pl_buyer") & src("po_buyer_name").isNotNull())
-    return {"proforma_invoices": pi2, "purchase_orders": po3, "commercial_invoices": ci2,
-            "packing_lists": pl2}
+    return update_from(po2, first, ["client_id"], {"po_buyer_name": src("first_name")},
+                       gate=F.col("po_buyer_name").isNull())
+
+
+def buyer_child_step(po: DataFrame, child: DataFrame, column: str) -> DataFrame:
+    """CI / PL buyer from its PO where missing or ''."""
+    child = ensure_column(child, column)
+    po_buyer = _po_source(po, ["po_buyer_name"])
+    return update_from(child, po_buyer, ["po_id"], {column: src("po_buyer_name")},
+                       gate=null_or_empty(column) & src("po_buyer_name").isNotNull())
+
+
+def backfill_buyers(buyers, pi, po, ci, pl) -> dict[str, DataFrame]:
+    """PI from the client's first buyer; PO from its PI, else the first buyer; CI and PL from the PO."""
+    pi2 = buyer_pi_step(buyers, pi)
+    po3 = buyer_po_step(buyers, pi2, po)
+    return {"proforma_invoices": pi2, "purchase_orders": po3,
+            "commercial_invoices": buyer_child_step(po3, ci, "ci_buyer"),
+            "packing_lists": buyer_child_step(po3, pl, "pl_buyer")}
 
 
 def buyer_rows(out: dict[str, DataFrame]) -> DataFrame:
@@ -159,14 +175,12 @@ def buyer_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -
         col = BUYER_COLUMNS[name]
         if col in df.columns:
             run.backup(name, df.filter(null_or_empty(col)))
-    out = backfill_buyers(buyers, pi, po, ci, pl)
-    pi_w = run.write("proforma_invoices", out["proforma_invoices"])
-    step = backfill_buyers(buyers, pi_w, po, ci, pl)
-    po_w = run.write("purchase_orders", step["purchase_orders"])
-    step = backfill_buyers(buyers, pi_w, po_w, ci, pl)
+    pi_w = run.write("proforma_invoices", buyer_pi_step(buyers, pi))
+    po_w = run.write("purchase_orders", buyer_po_step(buyers, pi_w, po))
     written = {"proforma_invoices": pi_w, "purchase_orders": po_w,
-               "commercial_invoices": run.write("commercial_invoices", step["commercial_invoices"]),
-               "packing_lists": run.write("packing_lists", step["packing_lists"])}
+               "commercial_invoices": run.write("commercial_invoices",
+                                                buyer_child_step(po_w, ci, "ci_buyer")),
+               "packing_lists": run.write("packing_lists", buyer_child_step(po_w, pl, "pl_buyer"))}
     run.report("still_without_buyer", buyer_rows(written).filter(
         F.col("doc_type").isin("PI", "PO") & F.col("buyer_name").isNull()))
     ci_po = written["commercial_invoices"].join(
@@ -298,11 +312,12 @@ def purge_deleted_documents(spark: SparkSession, root: str, out_dir: str | None
 
 # ---------------------------------------------------------------- currency repair
 
-def reprice_lines(po, lines, pi, pi_lines) -> tuple[DataFrame, DataFrame]:
+def reprice_lines(po, lines, pi, pi_lines) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Reprice lines of foreign-currency POs from the matched PI's line of the same item.
 
-    Returns (all lines with repriced values, the foreign POs).  The price
-    source has one row per (po_id, item_id), so the join never fans out.
+    Returns (all lines with repriced values and a ``__repriced`` flag, the
+    foreign POs, the price table).  The price table has one row per
+    (po_id, item_id), so the join never fans out.
     """
     foreign = po.filter(is_foreign("po_currency_code")).select("po_id", "po_code", "pi_id",
                                                                "po_total_amount")
@@ -318,7 +333,7 @@ def reprice_lines(po, lines, pi, pi_lines) -> tuple[DataFrame, DataFrame]:
            if c == "po_item_unit_price" else
            F.when(hit, F.col("pi_item_amount")).otherwise(F.col(c)).alias(c)
            if c == "po_item_amount" else F.col(c) for c in lines.columns]
-    return j.select(*out, hit.alias("__repriced")), foreign
+    return j.select(*out, hit.alias("__repriced")), foreign, prices
 
 
 def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -332,15 +347,13 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
                                              "proforma_invoices", "pi_lines",
                                              "commercial_invoices", "collections")
     run = Run(spark, "currency_repair", out_dir)
-    repriced, foreign = reprice_lines(po, lines, pi, pi_lines)
+    repriced, foreign, prices = reprice_lines(po, lines, pi, pi_lines)
     fids = foreign.select("po_id")
     run.backup("po_lines", lines.join(fids, "po_id", "left_semi"))
     run.backup("purchase_orders", po.join(fids, "po_id", "left_semi"))
     run.backup("commercial_invoices", ci.join(fids, "po_id", "left_semi"))
     run.backup("collections", co.join(fids, "po_id", "left_semi"))
 
-    marked = run.write("po_lines_repriced", repriced.join(fids, "po_id", "left_semi")
-                       .select("po_item_id", "po_id", "__repriced"))
     lines_w = run.write("po_lines", repriced.drop("__repriced"))
 
     per_po = lines_w.join(fids, "po_id", "left_semi").groupBy("po_id").agg(
@@ -365,7 +378,11 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
     run.report("total_mismatches", cross_mismatches(po_w, pi, ci_w, co_w)
                .filter(F.col("check").isin("po_vs_pi", "collection_vs_po")))
 
-    n_rep = marked.groupBy("po_id").agg(F.count(F.when(F.col("__repriced"), 1)).alias("n_repriced"))
+    # a line was repriced when its (po_id, item_id) has a PI price; two columns of the
+    # written lines are enough to count them
+    n_rep = lines_w.select("po_id", "item_id").join(prices.select("po_id", "item_id"),
+                                                    ["po_id", "item_id"], "left_semi") \
+        .groupBy("po_id").agg(F.count(F.lit(1)).alias("n_repriced"))
     n_ci = ci.groupBy("po_id").agg(F.count(F.lit(1)).alias("n_ci"))
     n_co = co.groupBy("po_id").agg(F.count(F.lit(1)).alias("n_collections"))
     zero = F.lit(0).cast("bigint")
