@@ -50,17 +50,24 @@ LEFT JOIN proforma_invoices i ON i.pi_id = m.pi_id
 """
 
 
-def approvals_documents(ar: DataFrame, pi: DataFrame, po: DataFrame) -> DataFrame:
+def approvals_documents(ar: DataFrame, pi: DataFrame, po: DataFrame,
+                        header_columns: tuple[str, ...] = (),
+                        request_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Each request with the PI/PO it names (lowest id per (type, code)).
+
+    ``header_columns`` (of ``doc_headers``) and ``request_columns`` are carried
+    along, so callers need no second scan of the headers or the requests.
+    """
     docs = doc_headers(pi, po).select("doc_type", F.upper(F.trim("doc_code")).alias("__code"),
-                                      "doc_id", "status")
+                                      "doc_id", "status", *header_columns)
     one = first_per_group(docs.filter(F.col("__code").isNotNull()), ["doc_type", "__code"],
-                          ["doc_id"], ["doc_id", "status"])
+                          ["doc_id"], ["doc_id", "status", *header_columns])
     req = ar.select("approval_request_id",
                     F.upper(F.trim("approval_document_type")).alias("doc_type"),
-                    F.upper(F.trim("approval_document_id")).alias("__code"))
+                    F.upper(F.trim("approval_document_id")).alias("__code"), *request_columns)
     j = req.join(one, ["doc_type", "__code"], "left")
     return j.select("approval_request_id", "doc_type", "doc_id",
-                    L.doc_status("status").alias("doc_status"))
+                    L.doc_status("status").alias("doc_status"), *header_columns, *request_columns)
 
 
 def approvals_with_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -91,17 +98,19 @@ def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def lineage(po, pi, lines, ci, pl, co, outbox) -> DataFrame:
-    base = resolve_pi(po, pi).select("po_id", F.col("matched_pi_id").alias("pi_id_matched"))
-    base = po.select("po_id", "po_code").join(base, "po_id")
-    paid = co.filter(L.is_paid("collection_status")).groupBy("po_id") \
-             .agg(F.sum("collection_sales_amount").alias("paid_amount"))
+    base = po_with_matched_pi(po.select("po_id", "po_code", "pi_id"), pi) \
+        .select("po_id", "po_code", F.col("matched_pi_id").alias("pi_id_matched"))
+    # one pass over collections gives both the count and the paid amount
+    col = co.groupBy("po_id").agg(
+        F.count(F.lit(1)).alias("n_collections"),
+        F.sum(F.when(L.is_paid("collection_status"), F.col("collection_sales_amount"))).alias("paid_amount"))
     out_n = outbox.select(norm_code("po_code").alias("__code"), "outbox_id") \
                   .filter(F.col("__code").isNotNull()) \
                   .groupBy("__code").agg(F.count_distinct("outbox_id").alias("n_outbox"))
     j = base
-    for df, name in ((lines, "n_lines"), (ci, "n_ci"), (pl, "n_pl"), (co, "n_collections")):
+    for df, name in ((lines, "n_lines"), (ci, "n_ci"), (pl, "n_pl")):
         j = j.join(_count_by(df, "po_id", name), "po_id", "left")
-    j = j.join(paid, "po_id", "left") \
+    j = j.join(col, "po_id", "left") \
          .withColumn("__code", norm_code("po_code")).join(out_n, "__code", "left")
     zero = F.lit(0).cast("bigint")
     return j.select("po_id", "po_code", "pi_id_matched",

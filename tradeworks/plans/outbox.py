@@ -32,7 +32,7 @@ def ready_rows(outbox: DataFrame, as_of: dt.datetime | None = None) -> DataFrame
 
     ``as_of`` defaults to the newest updated_at in the log (the log's own "now").
     """
-    current = fold_versions(outbox)
+    current = final_states(outbox)
     due = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else \
         outbox.select(F.max("updated_at")).scalar()
     ready = current.filter((_status() == "PENDING") & (F.col("attempts") < F.col("max_attempts"))
@@ -93,8 +93,12 @@ def outbox_final_state(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def final_states(outbox: DataFrame) -> DataFrame:
-    """The same final state computed as one batch aggregation."""
-    return fold_versions(outbox)
+    """The same final state computed as one batch aggregation.
+
+    Hash-partitioning the log by outbox_id first lets both the exact-repeat
+    removal and the per-entry fold run on that one shuffle.
+    """
+    return fold_versions(outbox.repartition("outbox_id"))
 
 
 _STATE_SQL = ("CASE WHEN upper(trim(status)) = 'SENT' THEN 'sent' WHEN upper(trim(status)) = 'FAILED' "
@@ -124,7 +128,7 @@ WHERE {_STATE_SQL} = 'failed'
 
 
 def queue_positions(outbox: DataFrame) -> DataFrame:
-    current = fold_versions(outbox).select("outbox_id", "status", "next_attempt_at", "created_at")
+    current = final_states(outbox).select("outbox_id", "status", "next_attempt_at", "created_at")
     # global numbering, range-partitioned on the queue order instead of one sorted partition
     numbered = sequence_numbers(current, [], ["status", "next_attempt_at", "created_at",
                                               "outbox_id"], name="queue_pos")

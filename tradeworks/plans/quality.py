@@ -342,27 +342,26 @@ SELECT collection_id, problem FROM (SELECT collection_id,
 
 
 def temporal(po, pi, ci, pl, co, ar) -> DataFrame:
-    po_dates = po.select("po_id", F.col("po_issue_date").alias("__parent"))
     po_pi = po_with_matched_pi(po.select("po_id", "pi_id", "po_issue_date"), pi, "pi_issue_date") \
         .select(F.lit("po_before_pi").alias("check"), F.col("po_id").alias("row_id"),
                 F.col("po_issue_date").alias("__child"), F.col("pi_issue_date").alias("__parent"))
-    kids = [po_pi]
-    for check, df, id_col, date in (("ci_before_po", ci, "ci_id", "ci_invoice_date"),
-                                    ("pl_before_po", pl, "pl_id", "pl_invoice_date"),
-                                    ("collection_before_po", co, "collection_id",
-                                     "collection_issue_date")):
-        kids.append(df.select("po_id", F.col(id_col).alias("row_id"), F.col(date).alias("__child"))
-                      .join(po_dates, "po_id")
-                      .select(F.lit(check).alias("check"), "row_id", "__child", "__parent"))
-    dated = _union(kids).filter(F.col("__child") < F.col("__parent")).select(
+    # the three child tables are unioned first so the PO dates are joined once
+    kids = _union([df.select(F.lit(check).alias("check"), F.col(id_col).alias("row_id"), "po_id",
+                             F.col(date).alias("__child"))
+                   for check, df, id_col, date in (
+                       ("ci_before_po", ci, "ci_id", "ci_invoice_date"),
+                       ("pl_before_po", pl, "pl_id", "pl_invoice_date"),
+                       ("collection_before_po", co, "collection_id", "collection_issue_date"))])
+    kids = kids.join(po.select("po_id", F.col("po_issue_date").alias("__parent")), "po_id") \
+               .drop("po_id")
+    dated = po_pi.unionByName(kids).filter(F.col("__child") < F.col("__parent")).select(
         "check", "row_id", F.datediff("__parent", "__child").alias("days_early"))
-    created = doc_headers(pi, po).select("doc_type", "doc_id", F.col("created_at").alias("__c"))
-    appr = approvals_documents(ar, pi, po).join(created, ["doc_type", "doc_id"]) \
-        .join(ar.select("approval_request_id", "approval_requested_at"), "approval_request_id") \
-        .filter(F.col("approval_requested_at") < F.col("__c")) \
+    appr = approvals_documents(ar, pi, po, header_columns=("created_at",),
+                               request_columns=("approval_requested_at",)) \
+        .filter(F.col("approval_requested_at") < F.col("created_at")) \
         .select(F.lit("approval_before_doc").alias("check"),
                 F.col("approval_request_id").alias("row_id"),
-                F.datediff(F.to_date("__c"), F.to_date("approval_requested_at")).alias("days_early"))
+                F.datediff(F.to_date("created_at"), F.to_date("approval_requested_at")).alias("days_early"))
     return dated.unionByName(appr)
 
 
