@@ -93,6 +93,10 @@ CASES = [
     ("approval_decision_sla", A.approval_decision_sla, A.APPROVAL_DECISION_SLA_SQL),
     ("notification_feed", A.notification_feed, A.NOTIFICATION_FEED_SQL),
     ("null_violations", Q.null_violations, Q.NULL_VIOLATIONS_SQL),
+    ("illegal_transitions", Q.illegal_transitions, Q.ILLEGAL_TRANSITIONS_SQL),
+    ("snapshot_line_drift", Q.snapshot_line_drift, Q.SNAPSHOT_LINE_DRIFT_SQL),
+    ("pl_snapshot_gross", Q.pl_snapshot_gross, Q.PL_SNAPSHOT_GROSS_SQL),
+    ("linked_document_edges", K.linked_document_edges, K.LINKED_DOCUMENT_EDGES_SQL),
 ]
 
 

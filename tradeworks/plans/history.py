@@ -35,7 +35,7 @@ def revision_steps(po: DataFrame) -> DataFrame:
         (i + 1).alias("revision"),
         F.when(i > 0, L.doc_status(F.col("__h")[i - 1]["status"])).alias("before_status"),
         L.doc_status(e["status"]).alias("after_status"),
-        F.to_timestamp(e["at"]).cast("timestamp_ntz").alias("at")))
+        F.try_to_timestamp(e["at"]).cast("timestamp_ntz").alias("at")))
     ex = h.select("po_id", F.size("__h").alias("n_revisions"), F.explode(steps).alias("__s"))
     return ex.select("po_id", F.col("__s.revision").cast("int").alias("revision"),
                      F.col("n_revisions").cast("int").alias("n_revisions"), "__s.before_status",

@@ -295,9 +295,10 @@ LINK_SCHEMA = "array<struct<id:string,type:string,status:string>>"
 def link_edges(po: DataFrame, ci: DataFrame, pl: DataFrame) -> DataFrame:
     parts = None
     for kind, df, p in (("PO", po, "po"), ("CI", ci, "ci"), ("PL", pl, "pl")):
-        parsed = df.select(F.lit(kind).alias("src_type"), F.col(f"{p}_id").alias("src_id"),
-                           F.from_json(f"{p}_linked_documents", LINK_SCHEMA,
-                                       {"mode": "PERMISSIVE"}).alias("__arr"))
+        # only real JSON arrays count: a lone object or broken text gives no edges
+        parsed = df.filter(F.json_array_length(f"{p}_linked_documents").isNotNull()).select(
+            F.lit(kind).alias("src_type"), F.col(f"{p}_id").alias("src_id"),
+            F.from_json(f"{p}_linked_documents", LINK_SCHEMA).alias("__arr"))
         parts = parsed if parts is None else parts.unionByName(parsed)
     ex = parts.select("src_type", "src_id", F.posexplode("__arr").alias("pos", "__e"))
     return ex.select("src_type", "src_id", F.col("pos").cast("int").alias("pos"),
@@ -341,3 +342,14 @@ WHERE {DOC.format(c='pi_status')} = 'confirmed'
   AND pi_id NOT IN (SELECT c.pi_id FROM purchase_orders p JOIN {_PI_BY_CODE} c
                     ON c.code = upper(trim(p.pi_id)))
 """
+
+
+LINKED_DOCUMENT_EDGES_SQL = " UNION ALL ".join(
+    f"SELECT '{k}' src_type, {p}_id src_id, i::INT pos, "
+    f"json_extract_string(t, '$[' || i || '].id') link_id, "
+    f"json_extract_string(t, '$[' || i || '].type') link_type, "
+    f"json_extract_string(t, '$[' || i || '].status') link_status "
+    f"FROM (SELECT {p}_id, {p}_linked_documents t FROM {t} WHERE json_valid({p}_linked_documents) "
+    f"AND json_type({p}_linked_documents::JSON) = 'ARRAY') s, range(json_array_length(t)::BIGINT) r(i)"
+    for k, p, t in (("PO", "po", "purchase_orders"), ("CI", "ci", "commercial_invoices"),
+                    ("PL", "pl", "packing_lists")))

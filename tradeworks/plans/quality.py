@@ -729,3 +729,50 @@ def null_violations(spark: SparkSession, root: str) -> DataFrame:
 NULL_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT * FROM (SELECT '{t}' table_name, '{c}' column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT "
     f"n_null FROM {t}) WHERE n_null > 0" for t, cols in REQUIRED.items() for c in cols)
+
+
+# ---------------------------------------------------------------- reference SQL of the JSON checks
+
+_JSON_ARRAY = "(json_valid({c}) AND json_type({c}::JSON) = 'ARRAY')"
+_ALLOWED_SQL = ", ".join(f"'{a}>{b}'" for a, b in L.ALLOWED_STEPS)
+
+ILLEGAL_TRANSITIONS_SQL = f"""
+WITH h AS (SELECT po_id, po_revision_history j FROM purchase_orders
+           WHERE {_JSON_ARRAY.format(c='po_revision_history')}),
+n AS (SELECT po_id, (i + 1)::INT step,
+        {_DOC_MAP.format(c="json_extract_string(j, '$[' || i || '].status')")} s
+      FROM h, range(json_array_length(j)::BIGINT) t(i)),
+p AS (SELECT a.po_id, a.step, b.s from_status, a.s to_status FROM n a
+      LEFT JOIN n b ON b.po_id = a.po_id AND b.step = a.step - 1)
+SELECT po_id, step, from_status, to_status FROM p
+WHERE (step = 1 AND NOT coalesce(to_status = 'draft', false))
+   OR (step > 1 AND NOT coalesce((from_status || '>' || to_status) IN ({_ALLOWED_SQL}), false))
+"""
+
+SNAPSHOT_LINE_DRIFT_SQL = f"""
+WITH s AS (SELECT po_id, po_items_snapshot t, {_JSON_ARRAY.format(c='po_items_snapshot')} ok
+           FROM purchase_orders WHERE po_items_snapshot IS NOT NULL),
+v AS (SELECT po_id, t FROM s WHERE ok),
+e AS (SELECT po_id, sum(coalesce(TRY_CAST(json_extract_string(t, '$[' || i || '].amount') AS DECIMAL(25,2)), 0)) amt
+      FROM v, range(json_array_length(t)::BIGINT) r(i) GROUP BY po_id),
+a AS (SELECT s.po_id, s.ok, CASE WHEN s.ok THEN json_array_length(v.t) END n,
+        CASE WHEN s.ok THEN coalesce(e.amt, 0) END amt FROM s LEFT JOIN v ON v.po_id = s.po_id
+      LEFT JOIN e ON e.po_id = s.po_id),
+l AS (SELECT po_id, count(*) n, sum(po_item_amount) amt FROM po_lines GROUP BY 1)
+SELECT a.po_id, a.ok parsed, a.n::BIGINT snap_n, coalesce(l.n, 0)::BIGINT line_n,
+  a.amt::DECIMAL(25,2) snap_amount, coalesce(l.amt, 0)::DECIMAL(25,2) line_amount
+FROM a LEFT JOIN l ON l.po_id = a.po_id
+WHERE NOT a.ok OR a.n <> coalesce(l.n, 0) OR a.amt <> coalesce(l.amt, 0)
+"""
+
+PL_SNAPSHOT_GROSS_SQL = f"""
+WITH s AS (SELECT pl_id, pl_items_snapshot t, pl_gross_weight stored FROM packing_lists
+           WHERE pl_items_snapshot IS NOT NULL AND {_JSON_ARRAY.format(c='pl_items_snapshot')}),
+e AS (SELECT pl_id, sum(
+        coalesce(TRY_CAST(json_extract_string(t, '$[' || i || '].quantity') AS DECIMAL(20,6)), 0) *
+        coalesce(TRY_CAST(json_extract_string(t, '$[' || i || '].grossWeight') AS DECIMAL(20,6)), 0)) g
+      FROM s, range(json_array_length(t)::BIGINT) r(i) GROUP BY pl_id)
+SELECT s.pl_id, round(coalesce(e.g, 0), 2)::DECIMAL(25,2) snap_gross, s.stored,
+  s.stored IS NULL OR s.stored <> round(coalesce(e.g, 0), 2) differs
+FROM s LEFT JOIN e ON e.pl_id = s.pl_id
+"""

@@ -45,7 +45,7 @@ def status_changes(po: DataFrame) -> DataFrame:
         "po_id", F.posexplode(F.from_json("po_revision_history", HISTORY)).alias("__pos", "__e"))
     return h.select("po_id", (F.col("__pos") + 1).cast("int").alias("step"),
                     L.doc_status(F.col("__e.status")).alias("to_status"),
-                    F.to_timestamp(F.col("__e.at")).cast("timestamp_ntz").alias("at"))
+                    F.try_to_timestamp(F.col("__e.at")).cast("timestamp_ntz").alias("at"))
 
 
 def lock_violations(changes: DataFrame, completions: DataFrame) -> DataFrame:
