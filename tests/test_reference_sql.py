@@ -97,6 +97,7 @@ CASES = [
     ("snapshot_line_drift", Q.snapshot_line_drift, Q.SNAPSHOT_LINE_DRIFT_SQL),
     ("pl_snapshot_gross", Q.pl_snapshot_gross, Q.PL_SNAPSHOT_GROSS_SQL),
     ("linked_document_edges", K.linked_document_edges, K.LINKED_DOCUMENT_EDGES_SQL),
+    ("review_date_coherence", A.review_date_coherence, A.REVIEW_DATE_COHERENCE_SQL),
 ]
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tradeworks.functions import labels as L
 from tradeworks.functions.common import hours_between
 from tradeworks.plans.common import tables
+from tradeworks.plans.links import approvals_documents
+from tradeworks.plans.staff import directory
 
 
 def sla_breaches(ar: DataFrame, sla_hours: float = 48) -> DataFrame:
@@ -70,3 +72,55 @@ UNION ALL
 SELECT 'collection_paid', collection_id, manager_id, collection_completed_date FROM collections
 WHERE lower(trim(collection_status)) IN ('paid', '수금완료')
 """
+
+
+def review_problems(ar: DataFrame) -> DataFrame:
+    """Requests whose review time disagrees with their status."""
+    open_ = L.is_pending("approval_status")
+    reviewed = F.col("approval_reviewed_at").isNotNull()
+    problem = F.when(open_ & reviewed, "reviewed_while_pending") \
+               .when(~open_ & ~reviewed, "decided_without_review_time") \
+               .when(reviewed & (F.col("approval_reviewed_at") < F.col("approval_requested_at")),
+                     "reviewed_before_request")
+    return ar.select("approval_request_id", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def review_date_coherence(spark: SparkSession, root: str) -> DataFrame:
+    """Approval requests reviewed while pending, decided without a review time, or reviewed
+    before they were requested (first that applies)."""
+    (ar,) = tables(spark, root, "approval_requests")
+    return review_problems(ar)
+
+
+REVIEW_DATE_COHERENCE_SQL = """
+SELECT approval_request_id, problem FROM (SELECT approval_request_id,
+  CASE WHEN coalesce(lower(trim(approval_status)) IN ('pending', '대기'), false)
+            AND approval_reviewed_at IS NOT NULL THEN 'reviewed_while_pending'
+       WHEN NOT coalesce(lower(trim(approval_status)) IN ('pending', '대기'), false)
+            AND approval_reviewed_at IS NULL THEN 'decided_without_review_time'
+       WHEN approval_reviewed_at < approval_requested_at THEN 'reviewed_before_request' END problem
+  FROM approval_requests) WHERE problem IS NOT NULL
+"""
+
+
+def inbox(ar: DataFrame, pi: DataFrame, po: DataFrame, staff: DataFrame) -> DataFrame:
+    """Pending requests with document id and status and the requester's and approver's names."""
+    pending = ar.filter(L.is_pending("approval_status"))
+    docs = approvals_documents(pending, pi, po, request_columns=(
+        "approval_document_id", "approval_requester_id", "approval_approver_id", "approval_requested_at"))
+    names = staff.select("staff_id", "name")
+    requester = names.select(F.col("staff_id").alias("approval_requester_id"),
+                             F.col("name").alias("requester_name"))
+    approver = names.select(F.col("staff_id").alias("approval_approver_id"),
+                            F.col("name").alias("approver_name"))
+    return docs.join(requester, "approval_requester_id", "left") \
+               .join(approver, "approval_approver_id", "left") \
+               .select("approval_request_id", "doc_type", "approval_document_id", "doc_id", "doc_status",
+                       "approval_requester_id", "requester_name", "approval_approver_id", "approver_name",
+                       "approval_requested_at")
+
+
+def approval_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """Open approval requests enriched with their document and the staff names involved."""
+    ar, pi, po = tables(spark, root, "approval_requests", "proforma_invoices", "purchase_orders")
+    return inbox(ar, pi, po, directory(spark, root))
