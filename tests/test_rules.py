@@ -173,3 +173,27 @@ def test_currency_repair_twice_changes_nothing(spark):
     once = once.drop("__repriced")
     twice, _, _ = repair.reprice_lines(po, once, pi, pi_lines)
     assert _rows(twice.drop("__repriced")) == _rows(once)
+
+
+def test_day_split_sessions_equal_one_session_window(spark):
+    # made-up activity: a session running across two midnights, one crossing one, and gaps
+    base = dt.datetime(2025, 1, 1, 23, 0)
+    times = [base + dt.timedelta(minutes=20 * i) for i in range(80)]          # 23:00 .. next day+
+    times += [dt.datetime(2025, 1, 5, 23, 50), dt.datetime(2025, 1, 6, 0, 10),  # crosses one midnight
+              dt.datetime(2025, 1, 6, 9, 0), dt.datetime(2025, 1, 6, 9, 45)]
+    rows = [(7, "manager", t, None) for t in times] + [(8, "approver", dt.datetime(2025, 1, 1, 23, 59), None),
+                                                      (8, "approver", dt.datetime(2025, 1, 2, 0, 1), None)]
+    act = spark.createDataFrame(rows, "staff_id bigint, kind string, at timestamp_ntz, client_id bigint")
+    got = sorted(tuple(r) for r in staff.sessions(act).collect())
+    want = sorted(tuple(r) for r in staff.sessions_by_window(act).collect())
+    assert got == want and len(got) == 5
+
+
+def test_day_split_sessions_match_on_real_activity(spark):
+    root = data_dir("sf0.01")
+    pi, po, co, ar = tables(spark, root, "proforma_invoices", "purchase_orders", "collections",
+                            "approval_requests")
+    act = staff.staff_activity(pi, po, co, ar)
+    got = sorted(tuple(r) for r in staff.sessions(act, "8 hours").collect())
+    want = sorted(tuple(r) for r in staff.sessions_by_window(act, "8 hours").collect())
+    assert got == want

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
@@ -295,7 +295,48 @@ def granted_rows(spark: SparkSession, root: str, user_id: int | None = None) ->
 # ---------------------------------------------------------------- sessions
 
 def sessions(activity: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Group each person's actions into sessions separated by idle gaps longer than ``gap``."""
+    """Group each person's actions into sessions separated by idle gaps longer than ``gap``.
+
+    A session window over all of one person's actions would put a very
+    active person in one task.  Instead sessions are built per (person, day),
+    where the work is bounded by one day's actions; only a day's first
+    session can continue the previous day's last one, so those are stitched
+    with a window over a person's days (one row per day, bounded by the
+    calendar).  The result equals one session window over everything.
+    """
+    local = activity.withColumn("__day", F.to_date("at")) \
+        .groupBy("staff_id", "__day", F.session_window("at", gap).alias("__s")).agg(
+            F.count(F.lit(1)).alias("n_events"), F.collect_set("kind").alias("kinds")) \
+        .select("staff_id", "__day", F.col("__s.start").alias("start"), F.col("__s.end").alias("end"),
+                "n_events", "kinds")
+    days = local.groupBy("staff_id", "__day").agg(
+        F.min("start").alias("__first"), F.max("start").alias("__last_start"),
+        F.max("end").alias("__last_end"), F.count(F.lit(1)).alias("__n"))
+    by_day = Window.partitionBy("staff_id").orderBy("__day")
+    joins_prev = F.coalesce((F.lag("__day").over(by_day) == F.date_sub("__day", 1)) &
+                            (F.col("__first") < F.lag("__last_end").over(by_day)), F.lit(False))
+    days = days.withColumn("__joins", joins_prev)
+    # the last session of a day starts a new chain unless the day is one session that
+    # itself continues the previous day
+    brk = ~((F.col("__n") == 1) & F.col("__joins"))
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("__last_key", F.last(F.when(brk, F.col("__last_start")), ignorenulls=True)
+                           .over(upto))
+    days = days.withColumn("__first_key", F.when(F.col("__joins"), F.lag("__last_key").over(by_day))
+                           .otherwise(F.col("__first")))
+    keyed = local.join(days.select("staff_id", "__day", "__first", "__first_key"), ["staff_id", "__day"]) \
+        .withColumn("__key", F.when(F.col("start") == F.col("__first"), F.col("__first_key"))
+                    .otherwise(F.col("start")))
+    merged = keyed.groupBy("staff_id", "__key").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("n_events").alias("n_events"), F.array_sort(F.array_distinct(F.flatten(
+            F.collect_list("kinds")))).alias("kinds"))
+    return merged.select("staff_id", "session_start", "session_end",
+                         F.col("n_events").cast("bigint").alias("n_events"), "kinds")
+
+
+def sessions_by_window(activity: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """The same sessions from one session window per person (reference form)."""
     s = activity.groupBy("staff_id", F.session_window("at", gap).alias("__s")).agg(
         F.count(F.lit(1)).alias("n_events"), F.collect_set("kind").alias("kinds"))
     return s.select("staff_id", F.col("__s.start").alias("session_start"),
