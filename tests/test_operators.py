@@ -62,3 +62,24 @@ def test_running_sums_match_a_plain_window(spark):
     w = Window.partitionBy("c").orderBy("d", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("s", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_maintenance_helpers(spark):
+    import datetime as dt
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tradeworks.functions.labels import is_live
+    from tradeworks.operators import apply_defaults, delete_where, evolve, touch
+    df = spark.createDataFrame([(1, None, "취소"), (2, "x", "confirmed"), (3, None, None)],
+                               "id int, v string, s string")
+    assert [r.id for r in delete_where(df, F.col("v") == "x").collect()] == [1, 3]
+    assert [r.id for r in df.filter(is_live("s")).collect()] == [2, 3]
+    target = StructType([StructField("id", LongType()), StructField("extra", StringType())])
+    assert evolve(df, target).columns == ["id", "v", "s", "extra"]
+    filled = apply_defaults(df, {"v": F.lit("n/a")})
+    assert [r.v for r in filled.collect()] == ["n/a", "x", "n/a"]
+    stamp = dt.datetime(2026, 1, 1)
+    t = df.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+    out = touch(t, F.col("v").isNull(), F.lit(stamp).cast("timestamp_ntz"))
+    assert [r.updated_at for r in out.collect()] == [stamp, None, stamp]

@@ -75,3 +75,13 @@ def test_ready_rows_keep_queue_order(spark):
 
 def _mk(folder: str) -> None:
     os.makedirs(folder, exist_ok=True)
+
+
+def test_notification_stream_equals_batch_feed(spark):
+    from tradeworks.plans import alerts
+    from tradeworks.streaming.notifications import notification_feed_stream
+    root = data_dir("odd")
+    got = notification_feed_stream(spark, root).select("kind", "source_id", "recipient_id", "event_date")
+    ar, co = load(spark, root, "approval_requests"), load(spark, root, "collections")
+    want = alerts.feed(ar, co)
+    assert _rows(got, got.columns) == _rows(want, got.columns)

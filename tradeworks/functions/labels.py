@@ -130,3 +130,12 @@ def is_deleted(c: Column | str) -> Column:
 
 def is_inactive(c: Column | str) -> Column:
     return F.coalesce(label_key(c).isin("inactive", "비활성"), F.lit(False))
+
+
+# Final statuses: documents in them are soft-deleted and hidden from working lists.
+FINAL_STATUSES = ("cancelled", "deleted")
+
+
+def is_live(c: Column | str) -> Column:
+    """Not soft-deleted: the normalised status is not cancelled or deleted (unknown counts as live)."""
+    return F.coalesce(~doc_status(c).isin(*FINAL_STATUSES), F.lit(True))

@@ -64,6 +64,7 @@ def notification_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed(ar, co)
 
 
+
 NOTIFICATION_FEED_SQL = """
 SELECT 'approval_pending' kind, approval_request_id source_id, approval_approver_id recipient_id,
   approval_requested_at::DATE event_date FROM approval_requests
