@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
 from tradeworks.functions.codes import PREFIX, code_seq, code_valid, code_year, make_code
-from tradeworks.functions.common import currency, hours_between, is_foreign, norm_code
+from tradeworks.functions.common import currency, hours_between, is_foreign
 from tradeworks.operators import first_per_group, running_sums, sequence_numbers
 from tradeworks.plans.common import tables
 

@@ -273,10 +273,11 @@ def replace_po_lines(spark: SparkSession, root: str) -> DataFrame:
 def restore_from_backup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the currency repair, then restore its tables from the backup it took.
 
-    Whole tables are restored by putting back every backed-up row; chosen
-    columns by key with ``restore_columns``.  Returns, per table, rows,
-    restored rows and rows that still differ from the source (0 after a
-    correct restore).
+    Every backed-up row gets all its columns back by key (``restore_columns``;
+    pass fewer columns to restore only those), and the restored tables are
+    written beside the repaired ones.  Returns, per table, rows, restored
+    rows and rows that still differ from the source (0 after a correct
+    restore).
     """
     run = Run(spark, "restore_from_backup", out_dir)
     currency_repair(spark, root, out_dir=run.dir)
@@ -287,7 +288,9 @@ def restore_from_backup(spark: SparkSession, root: str, out_dir: str | None = No
         repaired = spark.read.parquet(run.table_path(table))
         saved = spark.read.parquet(f"{run.dir}/backup/{table}.parquet")
         cols = [c for c in repaired.columns if c != key]
-        restored = restore_columns(repaired, saved, [key], cols)
+        path = f"{run.dir}/restored/{table}.parquet"
+        restore_columns(repaired, saved, [key], cols).write.mode("overwrite").parquet(path)
+        restored = spark.read.parquet(path)
         source = tables(spark, root, table)[0]
         differs = restored.exceptAll(source.select(*restored.columns)).count()
         rows.append((table, restored.count(), saved.count(), differs))
