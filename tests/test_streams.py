@@ -85,3 +85,16 @@ def test_notification_stream_equals_batch_feed(spark):
     ar, co = load(spark, root, "approval_requests"), load(spark, root, "collections")
     want = alerts.feed(ar, co)
     assert _rows(got, got.columns) == _rows(want, got.columns)
+
+
+def test_typed_ingest_restart_skips_finished_tables(spark):
+    from tradeworks.plans import ingest
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = ingest.typed_ingest(spark, root, out_dir=out)
+    again = ingest.typed_ingest(spark, root, out_dir=out)
+    assert _rows(first, first.columns) == _rows(again, again.columns)
+    clean = ingest.clean_table(spark, out, "mail_outbox")
+    counts = {r.table_name: r for r in first.collect()}
+    assert clean.count() == counts["mail_outbox"].n_clean
+    assert all(r.n_read == r.n_clean + r.n_quarantined for r in counts.values())

@@ -262,9 +262,8 @@ def generate_children(spark: SparkSession, root: str, as_of: dt.date = dt.date(2
                       out_dir: str | None = None) -> DataFrame:
     """Create the missing CI, PL and collection of each confirmed PO and append them.
 
-    The generated rows are written once, then appended (mode ``append``) to
-    the run's copies of the three child tables, so a restarted run that
-    finds them already written does not append them twice.
+    The generated rows are written once to the run folder, together with the
+    full child rows to append to each child table (``appended/<table>``).
     """
     po, ci, pl, co = tables(spark, root, "purchase_orders", "commercial_invoices",
                             "packing_lists", "collections")
@@ -273,7 +272,7 @@ def generate_children(spark: SparkSession, root: str, as_of: dt.date = dt.date(2
     write_table(new_children(po, ci, pl, co, as_of), marker)
     generated = spark.read.parquet(marker)
     for name, rows in child_rows(generated, po, ci, pl, co, as_of).items():
-        write_table(rows, f"{run}/appended/{name}.parquet", mode="overwrite")
+        write_table(rows, f"{run}/appended/{name}.parquet")
     return generated
 
 

@@ -3,14 +3,18 @@
 A row is quarantined when a required column is NULL or a status/enum column
 holds a value outside its domain.  Each table is read once and written once,
 partitioned by ``quality`` (clean / quarantined) with the reasons kept on
-quarantined rows.  After a table is written, a one-row progress record is
-written beside it; a restarted run with the same output folder skips tables
-that have a progress record, and rewrites (mode ``overwrite``) a table that
-was interrupted mid-write, so no row is ever written twice.
+quarantined rows, into a fresh attempt folder.  After a table is written, a
+one-row progress record naming that attempt is written beside it; a
+restarted run with the same output folder skips tables that have a progress
+record and writes the others into new attempt folders.  Readers follow the
+progress record, so rows of an interrupted attempt are never read and no
+row is counted twice; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,22 +54,25 @@ def typed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
         progress = f"{run}/progress/{table}.parquet"
         if _done(spark, progress) is not None:
             continue
-        target = f"{run}/tables/{table}.parquet"
-        split_rows(load(spark, root, table), table).write.mode("overwrite") \
+        # a fresh attempt folder: an interrupted earlier attempt is left as it is, never reused
+        target = f"{run}/tables/{table}.parquet/attempt={uuid.uuid4().hex}"
+        split_rows(load(spark, root, table), table).write.mode("errorifexists") \
             .partitionBy("quality").parquet(target)
         written = spark.read.parquet(target)
         counts = written.groupBy().agg(
             F.count(F.lit(1)).alias("n_read"),
             F.count(F.when(F.col("quality") == "clean", 1)).alias("n_clean"),
             F.count(F.when(F.col("quality") == "quarantined", 1)).alias("n_quarantined"))
-        counts.select(F.lit(table).alias("table_name"), "n_read", "n_clean", "n_quarantined") \
-              .write.mode("overwrite").parquet(progress)
-    return spark.read.parquet(*[f"{run}/progress/{t}.parquet" for t in TABLES])
+        counts.select(F.lit(table).alias("table_name"), "n_read", "n_clean", "n_quarantined",
+                      F.lit(target).alias("path")) \
+              .write.mode("errorifexists").parquet(progress)
+    return spark.read.parquet(*[f"{run}/progress/{t}.parquet" for t in TABLES]).drop("path")
 
 
 def clean_table(spark: SparkSession, run: str, table: str) -> DataFrame:
-    """Clean rows of an ingested table, with the declared columns only."""
-    t = spark.read.parquet(f"{run}/tables/{table}.parquet")
+    """Clean rows of an ingested table (from its completed attempt), declared columns only."""
+    path = spark.read.parquet(f"{run}/progress/{table}.parquet").select("path").first()[0]
+    t = spark.read.parquet(path)
     return t.filter(F.col("quality") == "clean").drop("quality", "reason")
 
 

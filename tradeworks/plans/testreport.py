@@ -91,10 +91,10 @@ def build(spark: SparkSession, results_root: str, sources_root: str, out_dir: st
     """
     methods = test_methods(read_junit(spark, results_root),
                            scan_sources(spark, sources_root, source_glob))
-    methods.write.mode("overwrite").partitionBy("kind", "service").parquet(f"{out_dir}/detail")
+    methods.write.mode("errorifexists").partitionBy("kind", "service").parquet(f"{out_dir}/detail")
     written = spark.read.parquet(f"{out_dir}/detail")
     summary(written, read_coverage(spark, coverage_root or results_root)) \
-        .write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/summary")
+        .write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/summary")
 
 

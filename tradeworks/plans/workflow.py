@@ -289,7 +289,7 @@ def restore_from_backup(spark: SparkSession, root: str, out_dir: str | None = No
         saved = spark.read.parquet(f"{run.dir}/backup/{table}.parquet")
         cols = [c for c in repaired.columns if c != key]
         path = f"{run.dir}/restored/{table}.parquet"
-        restore_columns(repaired, saved, [key], cols).write.mode("overwrite").parquet(path)
+        restore_columns(repaired, saved, [key], cols).write.mode("errorifexists").parquet(path)
         restored = spark.read.parquet(path)
         source = tables(spark, root, table)[0]
         differs = restored.exceptAll(source.select(*restored.columns)).count()

@@ -1,20 +1,24 @@
 """Parquet sinks: table writes, backups taken before a repair, and restores.
 
 Parquet tables have no MERGE, so a repair writes each changed table as a new
-table in the run folder and never overwrites a path it is reading.  Backups
-use mode ``ignore``: the first backup of a table in a run folder is kept, so a
-rerun cannot replace the pre-repair copy with already repaired rows.
+table in the run folder and never overwrites a path it is reading.  Writes
+never remove anything: tables are written with mode ``errorifexists``,
+backups with mode ``ignore`` (the first backup is kept, so a rerun cannot
+replace the pre-repair copy with repaired rows), and micro-batch outputs are
+written once per batch id (a replayed batch whose output was committed is
+skipped).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -22,6 +26,27 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its job-commit marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").isEmpty()
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Used for micro-batch outputs keyed by batch id: a batch replayed after a
+    failure finds its committed output and adds nothing; a batch whose
+    earlier attempt failed before commit left no data files, so appending
+    writes it exactly once.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

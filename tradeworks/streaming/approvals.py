@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeworks.sources.sinks import write_once
+
 REQUEST_SCHEMA = ("approval_request_id bigint, approval_document_type string, "
                   "approval_document_id string, requested_at timestamp_ntz")
 DECISION_SCHEMA = "approval_request_id bigint, decision string, reviewed_at timestamp_ntz"
@@ -45,7 +47,7 @@ def run_sla(spark: SparkSession, requests: DataFrame, decisions: DataFrame, out_
     table = f"{out_dir}/tables/sla"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_once(batch, f"{table}/batch_id={batch_id}")
 
     q = sla_join(requests, decisions, sla_hours, delay).writeStream.outputMode("append") \
         .option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(sink) \

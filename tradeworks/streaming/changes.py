@@ -7,9 +7,8 @@ change flows to its commercial invoices and packing lists.  Every change
 also yields one revision row with the header's old and new value.
 
 Each micro-batch is handled by ``foreachBatch`` as ordinary batch joins;
-child updates and revision rows are written to their own ``batch_id=N``
-folders with mode ``overwrite``, so a replayed micro-batch cannot append
-anything twice.  The current child values are the newest change per
+child updates and revision rows are written once to their own
+``batch_id=N`` folders, so a replayed micro-batch cannot add anything twice.  The current child values are the newest change per
 (child, field).
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tradeworks.operators import first_per_group
 from tradeworks.plans.common import po_with_matched_pi
+from tradeworks.sources.sinks import write_once
 
 FIELDS = ("client_name", "client_address", "country", "currency_code", "buyer_name")
 # child column receiving each header field
@@ -78,8 +78,8 @@ def run_propagation(spark: SparkSession, feed: DataFrame, pi: DataFrame, po: Dat
     """Run the change feed to completion; return all revision rows written."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         updates, revisions = propagate(batch, pi, po, ci, pl)
-        updates.write.mode("overwrite").parquet(f"{out_dir}/tables/child_updates/batch_id={batch_id}")
-        revisions.write.mode("overwrite").parquet(f"{out_dir}/tables/revisions/batch_id={batch_id}")
+        write_once(updates, f"{out_dir}/tables/child_updates/batch_id={batch_id}")
+        write_once(revisions, f"{out_dir}/tables/revisions/batch_id={batch_id}")
 
     q = feed.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint") \
         .foreachBatch(sink).trigger(availableNow=True).start()

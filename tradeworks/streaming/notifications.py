@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeworks.sources.sinks import write_once
+
 from tradeworks.plans.alerts import feed
 from tradeworks.plans.staff import directory
 from tradeworks.session import run_dir
@@ -29,7 +31,7 @@ def run_notifications(spark: SparkSession, approvals: DataFrame, collections: Da
     table = f"{out_dir}/tables/notifications"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_once(batch, f"{table}/batch_id={batch_id}")
 
     q = notification_stream(approvals, collections, staff).writeStream.outputMode("append") \
         .option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(sink) \

@@ -7,9 +7,9 @@ in the state store and is restored from the checkpoint on restart), and
 emits the changed keys of each micro-batch in update mode.
 
 The sink appends each micro-batch's changed rows to a keyed table, in its
-own ``batch_id=N`` folder written with mode ``overwrite``: a micro-batch
-replayed after a failure rewrites the same folder instead of adding rows
-twice.  The current table is the latest batch's row per key.
+own ``batch_id=N`` folder written once: a micro-batch replayed after a
+failure finds its committed folder and adds nothing.  The current table is
+the latest batch's row per key.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeworks.sources.sinks import write_once
+
 from tradeworks.operators import first_per_group
 
 PAYLOAD = ("event_type", "status", "document_code", "po_code", "attempts", "max_attempts",
@@ -75,7 +77,7 @@ def fold_versions(outbox: DataFrame) -> DataFrame:
 def upsert_sink(table_dir: str):
     """foreachBatch function appending each micro-batch's changed rows under batch_id=N."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        write_once(batch, f"{table_dir}/batch_id={batch_id}")
     return write
 
 

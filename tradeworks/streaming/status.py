@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeworks.functions import labels as L
+from tradeworks.sources.sinks import write_once
 
 HISTORY = "array<struct<status:string,at:string>>"
 EVENT_SCHEMA = "doc_id bigint, step int, status_raw string, to_status string, at string"
@@ -92,7 +93,7 @@ def run_validation(spark: SparkSession, events: DataFrame, out_dir: str) -> Data
     table = f"{out_dir}/tables/status_events"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_once(batch, f"{table}/batch_id={batch_id}")
 
     q = validate(events).writeStream.outputMode("append") \
         .option("checkpointLocation", f"{out_dir}/checkpoint") \
