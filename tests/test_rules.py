@@ -49,16 +49,16 @@ def test_illegal_transitions_on_built_histories(spark):
     assert got == [(1, 4, "deleted", "draft"), (2, 1, None, "confirmed"), (3, 2, "draft", None)]
 
 
-def test_stream_judge_sets_aside_late_and_illegal_events():
+def test_stream_assessment_sets_aside_late_and_illegal_events():
     events = pd.DataFrame({"doc_id": [7, 7, 7], "step": [1, 3, 2],
                            "to_status": ["draft", "deleted", "confirmed"], "at": ["a", "c", "b"]})
-    out, last, step = status.judge(events, None, 0)
+    out, last, step = status.assess(events, None, 0)
     assert list(out.legal) == [True, True, True] and (last, step) == ("deleted", 3)
     late = pd.DataFrame({"doc_id": [7], "step": [2], "to_status": ["confirmed"], "at": ["b"]})
-    out2, last2, _ = status.judge(late, last, step)
+    out2, last2, _ = status.assess(late, last, step)
     assert list(out2.reason) == ["late_or_repeat"] and last2 == "deleted"
     bad = pd.DataFrame({"doc_id": [8], "step": [1], "to_status": ["confirmed"], "at": ["a"]})
-    assert list(status.judge(bad, None, 0)[0].reason) == ["must_start_draft"]
+    assert list(status.assess(bad, None, 0)[0].reason) == ["must_start_draft"]
 
 
 def test_items_snapshot_order_and_empty(spark):

@@ -103,6 +103,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_sql_statement(spark, scale, name, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), root, sql)

@@ -731,7 +731,7 @@ NULL_VIOLATIONS_SQL = " UNION ALL ".join(
     f"n_null FROM {t}) WHERE n_null > 0" for t, cols in REQUIRED.items() for c in cols)
 
 
-# ---------------------------------------------------------------- reference SQL of the JSON checks
+# ---------------------------------------------------------------- the JSON checks stated in SQL (used by tests)
 
 _JSON_ARRAY = "(json_valid({c}) AND json_type({c}::JSON) = 'ARRAY')"
 _ALLOWED_SQL = ", ".join(f"'{a}>{b}'" for a, b in L.ALLOWED_STEPS)

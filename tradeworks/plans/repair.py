@@ -394,7 +394,7 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
     return run.report("currency_repair_summary", summary)
 
 
-# ---------------------------------------------------------------- reference SQL of the results
+# ---------------------------------------------------------------- the same results stated in SQL (used by tests)
 
 _CI_GATE_SQL = ("(c.ci_client_name IS NULL OR c.ci_country IS NULL OR coalesce(c.ci_currency_code, '') = '' "
                 "OR c.ci_items_snapshot IS NULL) AND p.po_id IS NOT NULL")

@@ -336,7 +336,7 @@ def sessions(activity: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 
 def sessions_by_window(activity: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """The same sessions from one session window per person (reference form)."""
+    """The same sessions from one session window per person (the plain form, for comparison)."""
     s = activity.groupBy("staff_id", F.session_window("at", gap).alias("__s")).agg(
         F.count(F.lit(1)).alias("n_events"), F.collect_set("kind").alias("kinds"))
     return s.select("staff_id", F.col("__s.start").alias("session_start"),

@@ -47,9 +47,9 @@ def status_events(po: DataFrame) -> DataFrame:
                     F.col("__e.at").alias("at"))
 
 
-def judge(events: pd.DataFrame, last_status: str | None, last_step: int
+def assess(events: pd.DataFrame, last_status: str | None, last_step: int
           ) -> tuple[pd.DataFrame, str | None, int]:
-    """Judge one document's events (any order) given its state; return rows and new state."""
+    """Assess one document's events (any order) given its state; return rows and new state."""
     rows = []
     for e in events.sort_values(["step"], kind="stable").itertuples(index=False):
         to = e.to_status if isinstance(e.to_status, str) else None
@@ -76,7 +76,7 @@ def judge(events: pd.DataFrame, last_status: str | None, last_step: int
 def _validate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_status, last_step = (state.get if state.exists else (None, 0))
     events = pd.concat(list(batches), ignore_index=True)
-    out, last_status, last_step = judge(events, last_status, int(last_step or 0))
+    out, last_status, last_step = assess(events, last_status, int(last_step or 0))
     state.update((last_status, last_step))
     yield out
 
