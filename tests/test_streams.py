@@ -98,3 +98,15 @@ def test_typed_ingest_restart_skips_finished_tables(spark):
     counts = {r.table_name: r for r in first.collect()}
     assert clean.count() == counts["mail_outbox"].n_clean
     assert all(r.n_read == r.n_clean + r.n_quarantined for r in counts.values())
+
+
+def test_ready_queue_stream_equals_batch(spark):
+    root = data_dir("sf0.01")
+    stream_root, chunks = _split_log(root, 3)
+    folder = f"{stream_root}/mail_outbox.parquet"
+    _mk(folder)
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, f"{folder}/part-{i}.parquet")
+    got = O.outbox_ready_stream(spark, stream_root, max_files_per_trigger=1).collect()
+    want = O.outbox_ready(spark, root).collect()
+    assert got == want and len(got) > 0

@@ -27,19 +27,38 @@ def _status() -> F.Column:
 
 # ---------------------------------------------------------------- ready queue
 
+def ready_from_state(current: DataFrame, as_of) -> DataFrame:
+    """Ready entries among current versions: PENDING, attempts left, due at ``as_of``."""
+    ready = current.filter((_status() == "PENDING") & (F.col("attempts") < F.col("max_attempts"))
+                           & (F.col("next_attempt_at") <= as_of))
+    return ready.select("outbox_id", "event_type", "document_code", "attempts", "next_attempt_at",
+                        "created_at") \
+                .orderBy("next_attempt_at", "created_at", "outbox_id")
+
+
+def _due(outbox: DataFrame, as_of: dt.datetime | None):
+    return F.lit(as_of).cast("timestamp_ntz") if as_of is not None else \
+        outbox.select(F.max("updated_at")).scalar()
+
+
 def ready_rows(outbox: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Current versions that are PENDING, have attempts left and are due at ``as_of``.
 
     ``as_of`` defaults to the newest updated_at in the log (the log's own "now").
     """
-    current = final_states(outbox)
-    due = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else \
-        outbox.select(F.max("updated_at")).scalar()
-    ready = current.filter((_status() == "PENDING") & (F.col("attempts") < F.col("max_attempts"))
-                           & (F.col("next_attempt_at") <= due))
-    return ready.select("outbox_id", "event_type", "document_code", "attempts", "next_attempt_at",
-                        "created_at") \
-                .orderBy("next_attempt_at", "created_at", "outbox_id")
+    return ready_from_state(final_states(outbox), _due(outbox, as_of))
+
+
+def outbox_ready_stream(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                        out_dir: str | None = None, max_files_per_trigger: int | None = None
+                        ) -> DataFrame:
+    """The ready queue from the streamed current-state table (same result as the batch job)."""
+    run = run_dir(spark, "outbox_ready", out_dir)
+    stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
+    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint")
+    current = current_rows(spark, f"{run}/tables/outbox_state", ["outbox_id"])
+    (outbox,) = tables(spark, root, "mail_outbox")
+    return ready_from_state(current, _due(outbox, as_of))
 
 
 def outbox_ready(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
