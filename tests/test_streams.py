@@ -110,3 +110,20 @@ def test_ready_queue_stream_equals_batch(spark):
     got = O.outbox_ready_stream(spark, stream_root, max_files_per_trigger=1).collect()
     want = O.outbox_ready(spark, root).collect()
     assert got == want and len(got) > 0
+
+
+def test_late_rows_stream_equals_batch(spark):
+    from tradeworks.sources import read_stream
+    from tradeworks.streaming import late
+    root = data_dir("sf0.01")
+    stream_root, chunks = _split_log(root, 3)
+    folder = f"{stream_root}/mail_outbox.parquet"
+    _mk(folder)
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, f"{folder}/part-{i}.parquet")
+    got = late.run_late_rows(spark, read_stream(spark, stream_root, "mail_outbox", 1),
+                             tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    batch = O.late_arrivals(O.with_arrival(spark.read.schema(load(spark, root, "mail_outbox").schema)
+                                           .parquet(folder)))
+    cols = ["outbox_id", "updated_at", "newest_seen", "late_by_us"]
+    assert _rows(got, cols) == _rows(batch, cols) and got.count() > 0

@@ -18,6 +18,7 @@ from tradeworks.operators import first_per_group, sequence_numbers
 from tradeworks.plans.common import tables
 from tradeworks.session import run_dir
 from tradeworks.sources.tables import read_stream
+from tradeworks.streaming.late import run_late_rows
 from tradeworks.streaming.outbox import current_rows, fold_versions, run_to_table
 
 
@@ -281,3 +282,10 @@ def outbox_late_rows(spark: SparkSession, root: str) -> DataFrame:
     (outbox,) = tables(spark, root, "mail_outbox")
     return late_arrivals(with_arrival(outbox)) \
         .withColumn("arrival_row", F.col("arrival.row_index")).drop("arrival")
+
+
+def outbox_late_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Late outbox rows found by a stream keyed by outbox_id (same rows as outbox_late_rows)."""
+    run = run_dir(spark, "outbox_late_stream", out_dir)
+    return run_late_rows(spark, read_stream(spark, root, "mail_outbox", max_files_per_trigger), run)
