@@ -197,3 +197,16 @@ def test_day_split_sessions_match_on_real_activity(spark):
     got = sorted(tuple(r) for r in staff.sessions(act, "8 hours").collect())
     want = sorted(tuple(r) for r in staff.sessions_by_window(act, "8 hours").collect())
     assert got == want
+
+
+def test_positions_default_and_admin_visibility(spark):
+    positions = spark.createDataFrame([(1, "Member"), (2, " member")], "position_id bigint, position_name string")
+    users = spark.createDataFrame([(10, 2), (11, 99)], "staff_id bigint, position_id bigint")
+    new_users, _, _ = workflow.simplify_positions(users, positions, unmatched="default")
+    assert sorted((r.staff_id, r.position_id) for r in new_users.collect()) == [(10, 1), (11, 1)]
+    clients = spark.createDataFrame([(1, "C1", 5), (2, "C2", 6)], "client_id bigint, client_code string, team_id bigint")
+    docs = spark.createDataFrame([(7, 2)], "manager_id bigint, client_id bigint")
+    for role, want in (("admin", [1, 2]), ("sales", [1]), ("production", [2])):
+        user = spark.createDataFrame([(7, role, 5)], "staff_id bigint, role string, team_id bigint")
+        got = sorted(r.client_id for r in staff.visible_clients_for(clients, docs, user).collect())
+        assert got == want, role

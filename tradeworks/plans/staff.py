@@ -152,8 +152,9 @@ def visible_clients_for(clients: DataFrame, docs: DataFrame, user: DataFrame) ->
     u = user.select(F.col("staff_id").alias("__u"), F.col("role").alias("__role"),
                     F.col("team_id").alias("__team"))
     c = clients.select("client_id", "client_code", "team_id")
-    admin = c.join(u.filter(F.col("__role") == "admin"), how="left_semi") \
-             .withColumn("via", F.lit("admin"))
+    # whether the user is an admin is one value: a scalar subquery, not a key-less join
+    is_admin = u.select(F.coalesce(F.max((F.col("__role") == "admin").cast("int")), F.lit(0))).scalar()
+    admin = c.filter(is_admin == 1).withColumn("via", F.lit("admin"))
     team = c.join(u.filter(F.col("__role") == "sales"), c["team_id"] == F.col("__team"),
                   "left_semi").withColumn("via", F.lit("team"))
     own = docs.join(u.filter(~F.col("__role").isin("admin", "sales")),

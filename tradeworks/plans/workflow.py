@@ -438,9 +438,8 @@ def simplify_positions(users: DataFrame, positions: DataFrame, unmatched: str =
     mapping = p.join(kept, "__name").select("position_id", "kept_id", "__name")
     u = users.join(mapping.select("position_id", "kept_id"), "position_id", "left")
     if unmatched == "default":
-        member = kept.filter(F.col("__name") == "member").select(F.col("kept_id").alias("__member"))
-        u = u.join(member, how="left").withColumn(
-            "kept_id", F.coalesce("kept_id", "__member")).drop("__member")
+        member = kept.filter(F.col("__name") == "member").select(F.min("kept_id")).scalar()
+        u = u.withColumn("kept_id", F.coalesce("kept_id", member))
     new_users = u.withColumn("position_id", F.coalesce("kept_id", "position_id")).drop("kept_id")
     used = new_users.select("position_id").distinct()
     duplicates = mapping.filter(F.col("position_id") != F.col("kept_id")).select("position_id")
