@@ -83,3 +83,13 @@ def test_maintenance_helpers(spark):
     t = df.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
     out = touch(t, F.col("v").isNull(), F.lit(stamp).cast("timestamp_ntz"))
     assert [r.updated_at for r in out.collect()] == [stamp, None, stamp]
+
+
+def test_row_keeping_joins_keep_column_order(spark):
+    from tradeworks.operators import cascade_delete
+    kids = spark.createDataFrame([(11, 1), (21, 2)], "c int, p int")
+    parents = spark.createDataFrame([(5, 1), (6, 2)], "x int, p int")
+    out = replace_children(kids, spark.createDataFrame([(12, 1)], "c int, p int"), "p")
+    assert out.columns == ["c", "p"] and sorted(tuple(r) for r in out.collect()) == [(12, 1), (21, 2)]
+    gone = cascade_delete(parents, spark.createDataFrame([(1,)], "p int"), "p", {"kids": kids})
+    assert gone["__parents"].columns == ["x", "p"] and gone["kids"].columns == ["c", "p"]

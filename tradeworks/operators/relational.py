@@ -103,7 +103,7 @@ def replace_children(children: DataFrame, new_children: DataFrame, parent_key: s
     if replaced_parents is None:
         replaced_parents = new_children.select(parent_key)
     parents = replaced_parents.select(parent_key).dropDuplicates()
-    kept = children.join(parents, parent_key, "left_anti")
+    kept = children.join(parents, parent_key, "left_anti").select(*children.columns)
     return kept.unionByName(new_children.select(*children.columns))
 
 
@@ -111,7 +111,7 @@ def cascade_delete(parents: DataFrame, doomed: DataFrame, key: str,
                    children: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Drop doomed parents and every child row pointing at them; other rows stay."""
     ids = doomed.select(key).dropDuplicates()
-    out = {"__parents": parents.join(ids, key, "left_anti")}
+    out = {"__parents": parents.join(ids, key, "left_anti").select(*parents.columns)}
     for name, child in children.items():
-        out[name] = child.join(ids, key, "left_anti")
+        out[name] = child.join(ids, key, "left_anti").select(*child.columns)
     return out

@@ -270,7 +270,7 @@ def stale_approval_cleanup(spark: SparkSession, root: str, out_dir: str | None =
     for kind, df, p, name in (("PI", pi, "pi", "proforma_invoices"),
                               ("PO", po, "po", "purchase_orders")):
         keep = stale.filter(F.col("doc_type") == kind).select(F.col("doc_id").alias(f"{p}_id"))
-        run.backup(name, df.join(keep, f"{p}_id", "left_semi")
+        run.backup(name, df.join(keep, f"{p}_id", "left_semi").select(*df.columns)
                    .select(f"{p}_id", f"{p}_code", *[f"{p}_{c}" for c in APPROVAL_COLUMNS]))
     pi_w = run.write("proforma_invoices", clear_stale(pi, stale, "PI", "pi"))
     po_w = run.write("purchase_orders", clear_stale(po, stale, "PO", "po"))
@@ -287,9 +287,9 @@ PURGE_CHILDREN = ("po_lines", "commercial_invoices", "packing_lists", "collectio
 
 def purge(po: DataFrame, children: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
     doomed = po.filter(L.is_deleted("po_status")).select("po_id").dropDuplicates()
-    kept = {"purchase_orders": po.join(doomed, "po_id", "left_anti")}
+    kept = {"purchase_orders": po.join(doomed, "po_id", "left_anti").select(*po.columns)}
     for name, df in children.items():
-        kept[name] = df.join(doomed, "po_id", "left_anti")
+        kept[name] = df.join(doomed, "po_id", "left_anti").select(*df.columns)
     return doomed, kept
 
 
@@ -302,7 +302,7 @@ def purge_deleted_documents(spark: SparkSession, root: str, out_dir: str | None
     doomed = run.report("doomed_po_ids", doomed)
     rows = []
     for name in names:
-        run.backup(name, dfs[name].join(doomed, "po_id", "left_semi"))
+        run.backup(name, dfs[name].join(doomed, "po_id", "left_semi").select(*dfs[name].columns))
         written = run.write(name, kept[name])
         n_read, n_kept = dfs[name].count(), written.count()
         rows.append((name, n_read - n_kept, n_kept))
@@ -349,10 +349,10 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
     run = Run(spark, "currency_repair", out_dir)
     repriced, foreign, prices = reprice_lines(po, lines, pi, pi_lines)
     fids = foreign.select("po_id")
-    run.backup("po_lines", lines.join(fids, "po_id", "left_semi"))
-    run.backup("purchase_orders", po.join(fids, "po_id", "left_semi"))
-    run.backup("commercial_invoices", ci.join(fids, "po_id", "left_semi"))
-    run.backup("collections", co.join(fids, "po_id", "left_semi"))
+    run.backup("po_lines", lines.join(fids, "po_id", "left_semi").select(*lines.columns))
+    run.backup("purchase_orders", po.join(fids, "po_id", "left_semi").select(*po.columns))
+    run.backup("commercial_invoices", ci.join(fids, "po_id", "left_semi").select(*ci.columns))
+    run.backup("collections", co.join(fids, "po_id", "left_semi").select(*co.columns))
 
     lines_w = run.write("po_lines", repriced.drop("__repriced"))
 

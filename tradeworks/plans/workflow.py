@@ -444,7 +444,7 @@ def simplify_positions(users: DataFrame, positions: DataFrame, unmatched: str =
     used = new_users.select("position_id").distinct()
     duplicates = mapping.filter(F.col("position_id") != F.col("kept_id")).select("position_id")
     new_positions = positions.join(duplicates.join(used, "position_id", "left_anti"),
-                                   "position_id", "left_anti")
+                                   "position_id", "left_anti").select(*positions.columns)
     return new_users, new_positions, mapping.drop("__name")
 
 

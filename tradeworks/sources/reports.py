@@ -30,7 +30,8 @@ def service_of(path: Column, root: str) -> Column:
 def read_junit(spark: SparkSession, root: str) -> DataFrame:
     """One row per test case: service, class fqn (from the file name), method, time,
     timestamp and the failure / error / skipped elements."""
-    df = spark.read.format("xml").option("rowTag", "testcase").schema(TESTCASE_SCHEMA).load(root)
+    df = spark.read.format("xml").option("rowTag", "testcase").option("recursiveFileLookup", "true") \
+        .schema(TESTCASE_SCHEMA).load(root)
     path = F.col("_metadata.file_path")
     from_file = F.regexp_extract(path, r"TEST-([^/]+?)\.xml", 1)
     fqn = F.when(from_file != "", from_file).otherwise(F.col("_classname"))
@@ -41,7 +42,8 @@ def read_junit(spark: SparkSession, root: str) -> DataFrame:
 
 def read_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Report-level coverage counters: (service, type, missed, covered)."""
-    df = spark.read.format("xml").option("rowTag", "report").schema(REPORT_SCHEMA).load(root)
+    df = spark.read.format("xml").option("rowTag", "report").option("recursiveFileLookup", "true") \
+        .schema(REPORT_SCHEMA).load(root)
     path = F.col("_metadata.file_path")
     return df.select(service_of(path, root).alias("service"), F.explode("counter").alias("__c")) \
              .select("service", F.col("__c._type").alias("type"),
