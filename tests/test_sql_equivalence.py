@@ -13,6 +13,7 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 from tradeworks.plans import alerts as A
 from tradeworks.plans import documents as D
+from tradeworks.plans import history as H
 from tradeworks.plans import ingest as I
 from tradeworks.plans import links as K
 from tradeworks.plans import listing as T
@@ -98,6 +99,7 @@ CASES = [
     ("pl_snapshot_gross", Q.pl_snapshot_gross, Q.PL_SNAPSHOT_GROSS_SQL),
     ("linked_document_edges", K.linked_document_edges, K.LINKED_DOCUMENT_EDGES_SQL),
     ("review_date_coherence", A.review_date_coherence, A.REVIEW_DATE_COHERENCE_SQL),
+    ("revision_history", H.revision_history, H.REVISION_HISTORY_SQL),
 ]
 
 

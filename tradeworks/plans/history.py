@@ -100,3 +100,18 @@ def ops_health(spark: SparkSession, root: str) -> DataFrame:
     """Daily mail delivery health with day-over-day drift flags (within 10 %)."""
     (outbox,) = tables(spark, root, "mail_outbox")
     return daily_health(outbox)
+
+
+_DOC_MAP = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.DOC_STATUS.items())
+
+REVISION_HISTORY_SQL = f"""
+WITH h AS (SELECT po_id, po_revision_history j FROM purchase_orders
+           WHERE json_valid(po_revision_history) AND json_type(po_revision_history::JSON) = 'ARRAY'),
+e AS (SELECT po_id, (i + 1)::INT revision, json_array_length(j)::INT n_revisions,
+        CASE lower(trim(json_extract_string(j, '$[' || i || '].status'))) {_DOC_MAP} END after_status,
+        TRY_CAST(json_extract_string(j, '$[' || i || '].at') AS TIMESTAMP) "at"
+      FROM h, range(json_array_length(j)::BIGINT) r(i))
+SELECT a.po_id, a.revision, a.n_revisions, b.after_status before_status, a.after_status, a."at",
+  a.revision = a.n_revisions is_latest
+FROM e a LEFT JOIN e b ON b.po_id = a.po_id AND b.revision = a.revision - 1
+"""
