@@ -210,3 +210,64 @@ def test_restore_round_trip(spark):
     out = workflow.restore_from_backup(spark, data_dir("odd"))
     rows = out.collect()
     assert len(rows) == 4 and all(r.n_differs == 0 for r in rows) and any(r.n_restored > 0 for r in rows)
+
+
+def test_items_snapshot_elements_match_sql(spark):
+    from tests.compare import duck
+    from tradeworks.plans import rollups
+    root = data_dir("odd")
+    got = rollups.items_snapshot(spark, root).select("po_id", F.posexplode("items").alias("pos", "e")) \
+        .select("po_id", "pos", "e.*").collect()
+    con = duck(root)
+    want = con.execute("""
+        SELECT l.po_id, (row_number() OVER (PARTITION BY l.po_id ORDER BY l.po_item_id) - 1)::INT pos,
+               coalesce(item_id, 0), po_item_name, po_item_qty, coalesce(po_item_unit, ''),
+               po_item_unit_price, po_item_amount, coalesce(po_item_remark, '')
+        FROM po_lines l JOIN purchase_orders p ON p.po_id = l.po_id""").fetchall()
+    assert sorted(tuple(r) for r in got) == sorted(want)
+    n_po = con.execute("SELECT count(*) FROM purchase_orders").fetchall()[0][0]
+    assert rollups.items_snapshot(spark, root).count() == n_po
+
+
+def test_contacts_match_brute_force(spark):
+    root = data_dir("sf0.001")
+    buyers, clients = tables(spark, root, "buyer_master", "client_master")
+    people = staff.directory(spark, root)
+    got = sorted((r.writer_id, r.buyer_id) for r in staff.sync_contacts(buyers, clients, people).collect())
+    team_of = {r.client_id: r.team_id for r in clients.collect()}
+    sales = {}
+    for r in people.collect():
+        if r.role == "sales" and r.active and r.team_id is not None:
+            sales.setdefault(r.team_id, []).append(r.staff_id)
+    want = sorted((w, b.buyer_id) for b in buyers.collect()
+                  for w in sales.get(team_of.get(b.client_id), []))
+    assert got == want and got
+
+
+def _norm(s):
+    return (s or "").strip().lower()
+
+
+def test_dashboard_figures_match_direct_counts(spark):
+    root = data_dir("sf0.001")
+    pi, po, co, ar = tables(spark, root, "proforma_invoices", "purchase_orders", "collections", "approval_requests")
+    figures = {(r.role, r.kpi): r.value for r in staff.dashboard_kpis(spark, root).collect()}
+    pos = po.select("po_status").collect()
+    assert figures[("admin", "po_total")] == len(pos)
+    assert figures[("admin", "po_confirmed")] == sum(_norm(r.po_status) in ("confirmed", "확정") for r in pos)
+    pending = sum(_norm(r.approval_status) in ("pending", "대기") for r in ar.select("approval_status").collect())
+    assert figures[("approver", "approvals_pending")] == pending
+    unpaid_usd = sum(float(r.collection_sales_amount) for r in co.collect()
+                     if _norm(r.collection_status) not in ("paid", "수금완료")
+                     and (r.currency_code or "").strip().upper() == "USD")
+    assert abs(figures.get(("sales", "outstanding_USD"), 0.0) - unpaid_usd) < 0.01
+
+
+def test_handover_packages_hold_their_window_and_team(spark):
+    root = data_dir("sf0.001")
+    packages = staff.handover_package(spark, root).collect()
+    assert packages
+    for p in packages:
+        assert p.n_items == len(p.items)
+        assert all(p.window_start <= i.on <= p.window_end for i in p.items)
+        assert p.viewers == sorted(set(p.viewers))
