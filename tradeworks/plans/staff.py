@@ -55,38 +55,52 @@ def staff_activity(pi: DataFrame, po: DataFrame, co: DataFrame, ar: DataFrame) -
 
 
 def staff_directory(pi, po, co, ar, clients, active_days: int = 365) -> DataFrame:
+    """One row per person, from a single pass over their document activity.
+
+    The activity is aggregated once by (person, team of the client); the
+    per-person figures and the most frequent team come from that small
+    table, and the newest activity overall from a window over the
+    per-person table (one row per person), not from a second scan.
+    """
     act = staff_activity(pi, po, co, ar)
-    teams = clients.select("client_id", "team_id").filter(F.col("team_id").isNotNull())
-    team_counts = act.filter(F.col("client_id").isNotNull()).join(teams, "client_id") \
-                     .groupBy("staff_id", "team_id").agg(F.count(F.lit(1)).alias("__n"))
-    team = first_per_group(team_counts.withColumn("__neg", -F.col("__n")), ["staff_id"],
-                           ["__neg", "team_id"], ["team_id"])
+    teams = clients.filter(F.col("team_id").isNotNull()).select("client_id", "team_id")
+    by_team = act.join(teams, "client_id", "left").groupBy("staff_id", "team_id").agg(
+        F.count(F.when(F.col("client_id").isNotNull(), 1)).alias("__n"),
+        F.min("at").alias("__first"), F.max("at").alias("__last"),
+        F.count(F.when(F.col("kind") == "approver", 1)).alias("__decisions"),
+        F.count(F.when(F.col("kind") == "manager", 1)).alias("__managed"),
+        F.count(F.when(F.col("kind") == "production", 1)).alias("__prod"),
+        F.count(F.when(F.col("kind") == "shipping", 1)).alias("__ship"))
+    team_pick = F.struct(F.col("__n").alias("n"), (-F.col("team_id")).alias("neg_team"),
+                         F.col("team_id").alias("team_id"))
+    summary = by_team.groupBy("staff_id").agg(
+        F.min("__first").alias("first_seen"), F.max("__last").alias("last_seen"),
+        F.sum("__decisions").alias("__decisions"), F.sum("__managed").alias("__managed"),
+        F.sum("__prod").alias("__prod"), F.sum("__ship").alias("__ship"),
+        F.max(F.when(F.col("team_id").isNotNull() & (F.col("__n") > 0), team_pick)).alias("__team"))
     names = _union([d.select(F.col("manager_id").alias("staff_id"), "created_at",
                              F.col(f"{p}_manager_name").alias("name"))
                     for d, p in ((pi, "pi"), (po, "po"))]) \
         .filter(F.col("name").isNotNull() & F.col("staff_id").isNotNull())
     name = first_per_group(names, ["staff_id"], ["created_at"], ["name"], largest=True)
-    summary = act.groupBy("staff_id").agg(
-        F.min("at").alias("first_seen"), F.max("at").alias("last_seen"),
-        F.count(F.when(F.col("kind") == "approver", 1)).alias("__decisions"),
-        F.count(F.when(F.col("kind") == "manager", 1)).alias("__managed"),
-        F.count(F.when(F.col("kind") == "production", 1)).alias("__prod"),
-        F.count(F.when(F.col("kind") == "shipping", 1)).alias("__ship"))
-    newest = act.select(F.max("at")).scalar()
+    # one row per person: a single-partition window here is bounded by the staff count
+    newest = F.max("last_seen").over(Window.partitionBy())
     role = F.when(F.col("__managed") > 0, "sales") \
             .when(F.col("__prod") >= F.greatest("__ship", F.lit(1)), "production") \
             .when(F.col("__ship") > 0, "shipping").otherwise("member")
-    return summary.join(team, "staff_id", "left").join(name, "staff_id", "left").select(
-        "staff_id", "name", "team_id",
+    return summary.join(name, "staff_id", "left").select(
+        "staff_id", "name", F.col("__team.team_id").alias("team_id"),
         F.when(F.col("__decisions") > 0, 1).otherwise(2).alias("level"), role.alias("role"),
         "first_seen", "last_seen",
         (F.col("last_seen") >= newest - F.expr(f"INTERVAL {int(active_days)} DAYS")).alias("active"))
 
 
 def directory(spark: SparkSession, root: str) -> DataFrame:
+    """The derived staff directory of the tables under ``root``, cached: it has one row per
+    person and is reused several times by the access and routing jobs."""
     pi, po, co, ar, clients = tables(spark, root, "proforma_invoices", "purchase_orders",
                                      "collections", "approval_requests", "client_master")
-    return staff_directory(pi, po, co, ar, clients)
+    return staff_directory(pi, po, co, ar, clients).cache()
 
 
 # ---------------------------------------------------------------- approvers and teams
