@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,18 @@ def _arrivals(log: DataFrame) -> DataFrame:
 
 
 def _flag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = state.get[0] if state.exists else None
     rows = pd.concat(list(batches), ignore_index=True) \
              .sort_values(["file_time", "file_path", "arrival_row"], kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        if newest is not None and r.updated_us < newest:
-            out.append((int(r.outbox_id), int(r.arrival_row), int(r.updated_us), int(newest),
-                        r.status, int(r.attempts)))
-        newest = r.updated_us if newest is None else max(newest, r.updated_us)
-    state.update((int(newest),))
-    yield pd.DataFrame(out, columns=["outbox_id", "arrival_row", "updated_us", "newest_seen_us",
-                                     "status", "attempts"])
+    t = rows["updated_us"].to_numpy(dtype="int64")
+    seen = np.maximum.accumulate(t)
+    start = state.get[0] if state.exists else np.iinfo("int64").min
+    # newest version seen before each row: the state, or any earlier row of this batch
+    before = np.maximum(np.concatenate(([start], seen[:-1])), start)
+    late = t < before
+    state.update((int(max(start, seen[-1])),))
+    out = rows.loc[late, ["outbox_id", "arrival_row", "updated_us", "status", "attempts"]]
+    yield out.assign(newest_seen_us=before[late])[["outbox_id", "arrival_row", "updated_us",
+                                                    "newest_seen_us", "status", "attempts"]]
 
 
 def late_rows(log: DataFrame) -> DataFrame:
