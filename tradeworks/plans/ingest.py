@@ -14,13 +14,14 @@ row is counted twice; nothing is deleted.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeworks.plans.quality import DOMAINS, domain_ok
-from tradeworks.session import run_dir
+from tradeworks.session import run_concurrently, run_dir
 from tradeworks.sources import load
 from tradeworks.sources.schemas import REQUIRED, TABLES
 
@@ -47,25 +48,34 @@ def _done(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def typed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the twelve tables; return per-table read, clean and quarantined counts."""
+def ingest_table(spark: SparkSession, root: str, run: str, table: str) -> None:
+    """Ingest one table unless its progress record says it is done."""
+    progress = f"{run}/progress/{table}.parquet"
+    if _done(spark, progress) is not None:
+        return
+    # a fresh attempt folder: an interrupted earlier attempt is left as it is, never reused
+    target = f"{run}/tables/{table}.parquet/attempt={uuid.uuid4().hex}"
+    split_rows(load(spark, root, table), table).write.mode("errorifexists") \
+        .partitionBy("quality").parquet(target)
+    written = spark.read.parquet(target)
+    counts = written.groupBy().agg(
+        F.count(F.lit(1)).alias("n_read"),
+        F.count(F.when(F.col("quality") == "clean", 1)).alias("n_clean"),
+        F.count(F.when(F.col("quality") == "quarantined", 1)).alias("n_quarantined"))
+    counts.select(F.lit(table).alias("table_name"), "n_read", "n_clean", "n_quarantined",
+                  F.lit(target).alias("path")) \
+          .write.mode("errorifexists").parquet(progress)
+
+
+def typed_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
+                 parallel: int = 4) -> DataFrame:
+    """Ingest the twelve tables; return per-table read, clean and quarantined counts.
+
+    The tables are independent, so up to ``parallel`` of them are submitted
+    as concurrent Spark jobs; each records its own progress.
+    """
     run = run_dir(spark, "typed_ingest", out_dir)
-    for table in TABLES:
-        progress = f"{run}/progress/{table}.parquet"
-        if _done(spark, progress) is not None:
-            continue
-        # a fresh attempt folder: an interrupted earlier attempt is left as it is, never reused
-        target = f"{run}/tables/{table}.parquet/attempt={uuid.uuid4().hex}"
-        split_rows(load(spark, root, table), table).write.mode("errorifexists") \
-            .partitionBy("quality").parquet(target)
-        written = spark.read.parquet(target)
-        counts = written.groupBy().agg(
-            F.count(F.lit(1)).alias("n_read"),
-            F.count(F.when(F.col("quality") == "clean", 1)).alias("n_clean"),
-            F.count(F.when(F.col("quality") == "quarantined", 1)).alias("n_quarantined"))
-        counts.select(F.lit(table).alias("table_name"), "n_read", "n_clean", "n_quarantined",
-                      F.lit(target).alias("path")) \
-              .write.mode("errorifexists").parquet(progress)
+    run_concurrently([partial(ingest_table, spark, root, run, t) for t in TABLES], parallel)
     return spark.read.parquet(*[f"{run}/progress/{t}.parquet" for t in TABLES]).drop("path")
 
 

@@ -17,6 +17,8 @@ tables changes nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from tradeworks.plans.common import po_with_matched_pi, tables
 from tradeworks.plans.links import first_buyers
 from tradeworks.plans.quality import ci_gate, cross_mismatches, items_unmatched, pl_gate
 from tradeworks.plans.rollups import gross_weights, snapshot_items
-from tradeworks.session import run_dir
+from tradeworks.session import run_concurrently, run_dir
 from tradeworks.sources.sinks import backup, write_table
 
 
@@ -300,12 +302,13 @@ def purge_deleted_documents(spark: SparkSession, root: str, out_dir: str | None
     run = Run(spark, "purge_deleted_documents", out_dir)
     doomed, kept = purge(dfs["purchase_orders"], {n: dfs[n] for n in PURGE_CHILDREN})
     doomed = run.report("doomed_po_ids", doomed)
-    rows = []
-    for name in names:
+    def purge_table(name: str) -> tuple[str, int, int]:
         run.backup(name, dfs[name].join(doomed, "po_id", "left_semi").select(*dfs[name].columns))
         written = run.write(name, kept[name])
         n_read, n_kept = dfs[name].count(), written.count()
-        rows.append((name, n_read - n_kept, n_kept))
+        return name, n_read - n_kept, n_kept
+
+    rows = run_concurrently([partial(purge_table, n) for n in names])
     out = spark.createDataFrame(rows, "table_name string, n_removed bigint, n_kept bigint")
     return run.report("purge_counts", out)
 
@@ -349,10 +352,9 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
     run = Run(spark, "currency_repair", out_dir)
     repriced, foreign, prices = reprice_lines(po, lines, pi, pi_lines)
     fids = foreign.select("po_id")
-    run.backup("po_lines", lines.join(fids, "po_id", "left_semi").select(*lines.columns))
-    run.backup("purchase_orders", po.join(fids, "po_id", "left_semi").select(*po.columns))
-    run.backup("commercial_invoices", ci.join(fids, "po_id", "left_semi").select(*ci.columns))
-    run.backup("collections", co.join(fids, "po_id", "left_semi").select(*co.columns))
+    run_concurrently([partial(run.backup, name, df.join(fids, "po_id", "left_semi").select(*df.columns))
+                      for name, df in (("po_lines", lines), ("purchase_orders", po),
+                                       ("commercial_invoices", ci), ("collections", co))])
 
     lines_w = run.write("po_lines", repriced.drop("__repriced"))
 
@@ -366,13 +368,14 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
         F.to_json("items", {"ignoreNullFields": "false"}).alias("__json"))
     totals = run.report("po_new_totals", totals)
 
-    po_w = run.write("purchase_orders", update_from(
-        po, totals, ["po_id"], {"po_total_amount": src("new_total").cast("decimal(15,2)"),
-                                "po_items_snapshot": src("__json")}))
-    ci_w = run.write("commercial_invoices", update_from(
-        ci, totals, ["po_id"], {"ci_total_amount": src("new_total").cast("decimal(15,2)")}))
-    co_w = run.write("collections", update_from(
-        co, totals, ["po_id"], {"collection_sales_amount": src("new_total").cast("decimal(15,2)")}))
+    po_w, ci_w, co_w = run_concurrently([
+        partial(run.write, "purchase_orders", update_from(
+            po, totals, ["po_id"], {"po_total_amount": src("new_total").cast("decimal(15,2)"),
+                                    "po_items_snapshot": src("__json")})),
+        partial(run.write, "commercial_invoices", update_from(
+            ci, totals, ["po_id"], {"ci_total_amount": src("new_total").cast("decimal(15,2)")})),
+        partial(run.write, "collections", update_from(
+            co, totals, ["po_id"], {"collection_sales_amount": src("new_total").cast("decimal(15,2)")}))])
 
     run.report("lines_without_item", items_unmatched(lines_w, po_w))
     run.report("total_mismatches", cross_mismatches(po_w, pi, ci_w, co_w)

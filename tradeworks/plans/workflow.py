@@ -9,6 +9,7 @@ come back with a reason.  Nothing is applied row by row.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tradeworks.operators import (first_per_group, replace_children, sequence_nu
 from tradeworks.plans.common import po_with_matched_pi, tables
 from tradeworks.plans.repair import Run, currency_repair
 from tradeworks.plans.staff import directory
+from tradeworks.session import run_concurrently
 from tradeworks.sources.sinks import restore_columns
 from tradeworks.streaming.outbox import fold_versions
 
@@ -283,8 +285,7 @@ def restore_from_backup(spark: SparkSession, root: str, out_dir: str | None = No
     currency_repair(spark, root, out_dir=run.dir)
     keys = {"po_lines": "po_item_id", "purchase_orders": "po_id",
             "commercial_invoices": "ci_id", "collections": "collection_id"}
-    rows = []
-    for table, key in keys.items():
+    def restore_table(table: str, key: str) -> tuple[str, int, int, int]:
         repaired = spark.read.parquet(run.table_path(table))
         saved = spark.read.parquet(f"{run.dir}/backup/{table}.parquet")
         cols = [c for c in repaired.columns if c != key]
@@ -293,7 +294,9 @@ def restore_from_backup(spark: SparkSession, root: str, out_dir: str | None = No
         restored = spark.read.parquet(path)
         source = tables(spark, root, table)[0]
         differs = restored.exceptAll(source.select(*restored.columns)).count()
-        rows.append((table, restored.count(), saved.count(), differs))
+        return table, restored.count(), saved.count(), differs
+
+    rows = run_concurrently([partial(restore_table, t, k) for t, k in keys.items()])
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_restored bigint, "
                                        "n_differs bigint")
 

@@ -10,6 +10,7 @@ which is how a stopped job is restarted in place.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,15 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
         return out_dir.rstrip("/")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{workspace_root(spark)}/tradeworks/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_concurrently(tasks: list, parallel: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Jobs that touch different tables do not depend on each other; submitting
+    them together keeps the cluster busy instead of waiting on each small
+    job's tail.  Results come back in task order; the first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
