@@ -18,6 +18,7 @@ D = Decimal
 
 
 def test_fx_conversion_rules(spark):
+    # made-up rows for the test
     rates = spark.createDataFrame([("USD", dt.date(2025, 1, 1), D("1300.000000")),
                                    ("usd ", dt.date(2025, 1, 8), D("1310.000000")),
                                    ("JPY", dt.date(2025, 1, 1), D("0.000769"))],
@@ -42,6 +43,7 @@ def _ar(spark, rows):
 
 
 def test_decisions_apply_restore_and_refuse(spark):
+    # made-up rows for the test
     ar = _ar(spark, [(1, "PO", "PO250001", "registration", "pending"),
                      (2, "PO", "PO250002", "삭제요청", "대기"),
                      (3, "PI", "pi250001 ", "modification", "pending"),
@@ -67,6 +69,7 @@ def test_decisions_apply_restore_and_refuse(spark):
 
 
 def test_completion_authority(spark):
+    # made-up rows for the test
     po = spark.createDataFrame([(1, 10, 20), (2, None, 21)],
                                "po_id bigint, po_production_assignee_id bigint, po_shipping_assignee_id bigint")
     people = spark.createDataFrame([(10, "production"), (20, "shipping"), (30, "admin"), (40, "sales")],
@@ -84,6 +87,7 @@ def test_completion_authority(spark):
 
 
 def test_master_upsert_inserts_updates_and_refuses(spark):
+    # made-up rows for the test
     clients = spark.createDataFrame([(1, "C001", "Alpha"), (2, "C002", "Beta")],
                                     "client_id bigint, client_code string, client_name string")
     changes_ = spark.createDataFrame([(" c001", "Alpha Ltd"), ("C003", "Gamma"), ("C004", "Delta"),
@@ -147,6 +151,7 @@ def test_line_resync_replaces_only_drifted_pos(spark):
 
 
 def test_change_propagation_batch(spark):
+    # made-up rows for the test
     pi = spark.createDataFrame([(1, "PI250001", "Old Co", None, None, None, None)],
                                "pi_id bigint, pi_code string, pi_client_name string, pi_client_address string, "
                                "pi_country string, pi_currency_code string, pi_buyer_name string")

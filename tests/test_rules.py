@@ -24,6 +24,7 @@ def test_status_map_and_its_law(spark):
 
 
 def test_text_rules(spark):
+    # made-up rows for the test
     df = spark.createDataFrame([
         ("a@b.com", "+82 10-1234-5678", "8471.30", "PO250001", "ACME: A/B"),
         ("a@@b.com", "n/a", "847130", " PO250002 ", "  "),
@@ -36,6 +37,7 @@ def test_text_rules(spark):
 
 
 def test_illegal_transitions_on_built_histories(spark):
+    # made-up rows for the test
     rows = [
         (1, '[{"status": "draft"}, {"status": "확정"}, {"status": "deleted"}, {"status": "draft"}]'),
         (2, '[{"status": "confirmed"}]'),
@@ -62,6 +64,7 @@ def test_stream_assessment_sets_aside_late_and_illegal_events():
 
 
 def test_items_snapshot_order_and_empty(spark):
+    # made-up rows for the test
     po = spark.createDataFrame([(1,), (2,)], "po_id bigint")
     lines = spark.createDataFrame(
         [(11, 1, None, "B", 2, None, 1.5, 3.0, None), (10, 1, 5, "A", 1, "EA", 2.0, 2.0, "r")],
@@ -75,6 +78,7 @@ def test_items_snapshot_order_and_empty(spark):
 
 
 def test_shipment_lock_rejects_changes_after_completion(spark):
+    # made-up rows for the test
     changes = spark.createDataFrame([(1, 2, "confirmed", dt.datetime(2025, 1, 5)),
                                      (1, 3, "deleted", dt.datetime(2025, 2, 5)),
                                      (2, 2, "confirmed", dt.datetime(2025, 3, 1))],
@@ -85,6 +89,7 @@ def test_shipment_lock_rejects_changes_after_completion(spark):
 
 
 def test_collection_completion_only_unpaid(spark):
+    # made-up rows for the test
     co = spark.createDataFrame([(1, "unpaid", dt.date(2025, 1, 1), None), (2, "수금완료", dt.date(2025, 1, 1),
                                 dt.date(2025, 1, 9)), (3, "미수금", dt.date(2025, 3, 1), None)],
                                "collection_id bigint, collection_status string, collection_issue_date date, "
@@ -115,6 +120,7 @@ def test_resend_guard_reasons(spark):
 
 
 def test_tokens_dumps_positions_and_numbers(spark):
+    # made-up rows for the test
     tokens = spark.createDataFrame([(1, 7, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 15)),
                                     (2, 7, dt.datetime(2025, 1, 10), dt.datetime(2025, 1, 24)),
                                     (3, 8, dt.datetime(2025, 1, 10), dt.datetime(2025, 1, 24))],
@@ -137,6 +143,7 @@ def test_tokens_dumps_positions_and_numbers(spark):
 
 
 def test_phone_format(spark):
+    # made-up rows for the test
     df = spark.createDataFrame([("010-1234-5678", "KR"), ("+1 (415) 555-0100", "US"), ("n/a", "KR"),
                                 ("12345", "DE"), ("555 0100", "XX")], "tel string, cc string")
     f, v = workflow.format_phone(F.col("tel"), F.col("cc"))
@@ -200,6 +207,7 @@ def test_day_split_sessions_match_on_real_activity(spark):
 
 
 def test_positions_default_and_admin_visibility(spark):
+    # made-up rows for the test
     positions = spark.createDataFrame([(1, "Member"), (2, " member")], "position_id bigint, position_name string")
     users = spark.createDataFrame([(10, 2), (11, 99)], "staff_id bigint, position_id bigint")
     new_users, _, _ = workflow.simplify_positions(users, positions, unmatched="default")
