@@ -100,6 +100,8 @@ CASES = [
     ("linked_document_edges", K.linked_document_edges, K.LINKED_DOCUMENT_EDGES_SQL),
     ("review_date_coherence", A.review_date_coherence, A.REVIEW_DATE_COHERENCE_SQL),
     ("revision_history", H.revision_history, H.REVISION_HISTORY_SQL),
+    ("po_shipment_status", H.po_shipment_status, H.PO_SHIPMENT_STATUS_SQL),
+    ("document_timeline", H.document_timeline, H.DOCUMENT_TIMELINE_SQL),
 ]
 
 

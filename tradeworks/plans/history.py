@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeworks.functions import labels as L
 from tradeworks.functions.common import hours_between
 from tradeworks.plans.common import tables
+from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.plans.staff import po_timeline
 from tradeworks.plans.workflow import shipment_completions
 from tradeworks.streaming.outbox import fold_versions
@@ -115,3 +116,41 @@ SELECT a.po_id, a.revision, a.n_revisions, b.after_status before_status, a.after
   a.revision = a.n_revisions is_latest
 FROM e a LEFT JOIN e b ON b.po_id = a.po_id AND b.revision = a.revision - 1
 """
+
+_ISSUE_MAP = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.ISSUE_STATUS.items())
+
+PO_SHIPMENT_STATUS_SQL = f"""
+WITH cur AS ({CURRENT_OUTBOX_SQL}),
+done AS (SELECT p.po_id, min(coalesce(c.processed_at, c.updated_at)) completed_at
+         FROM cur c JOIN purchase_orders p ON upper(trim(p.po_code)) = upper(trim(c.po_code))
+         WHERE upper(trim(c.event_type)) = 'SHIPMENT_COMPLETED' AND upper(trim(c.status)) = 'SENT'
+         GROUP BY 1),
+ci AS (SELECT po_id, count(*) n FROM commercial_invoices
+       WHERE CASE lower(trim(ci_status)) {_ISSUE_MAP} END = 'issued' GROUP BY 1),
+pl AS (SELECT po_id, count(*) n FROM packing_lists
+       WHERE CASE lower(trim(pl_status)) {_ISSUE_MAP} END = 'issued' GROUP BY 1),
+p AS (SELECT po_id, po_code, CASE lower(trim(po_status)) {_DOC_MAP} END po_status FROM purchase_orders)
+SELECT p.po_id, p.po_code, p.po_status, coalesce(ci.n, 0)::BIGINT n_ci_issued,
+  coalesce(pl.n, 0)::BIGINT n_pl_issued, done.completed_at,
+  CASE WHEN done.completed_at IS NOT NULL THEN 'completed'
+       WHEN coalesce(ci.n, 0) > 0 OR coalesce(pl.n, 0) > 0 THEN 'documents_issued'
+       WHEN p.po_status = 'confirmed' THEN 'preparing' ELSE 'not_started' END shipment_status
+FROM p LEFT JOIN ci ON ci.po_id = p.po_id LEFT JOIN pl ON pl.po_id = p.po_id
+LEFT JOIN done ON done.po_id = p.po_id
+"""
+
+DOCUMENT_TIMELINE_SQL = f"""
+WITH codes AS (SELECT po_id, upper(trim(po_code)) code FROM purchase_orders),
+cur AS ({CURRENT_OUTBOX_SQL})
+SELECT * FROM (
+  SELECT po_id, 'po_issued' kind, po_code ref, po_issue_date "on" FROM purchase_orders
+  UNION ALL SELECT po_id, 'ci_issued', ci_code, ci_invoice_date FROM commercial_invoices
+  UNION ALL SELECT po_id, 'pl_issued', pl_code, pl_invoice_date FROM packing_lists
+  UNION ALL SELECT po_id, 'collection_issued', collection_id::VARCHAR, collection_issue_date FROM collections
+  UNION ALL SELECT c.po_id, 'approval_requested', a.approval_request_id::VARCHAR, a.approval_requested_at::DATE
+    FROM approval_requests a JOIN codes c ON c.code = upper(trim(a.approval_document_id))
+    WHERE upper(trim(a.approval_document_type)) = 'PO'
+  UNION ALL SELECT k.po_id, 'mail_sent', m.outbox_id::VARCHAR, m.processed_at::DATE
+    FROM cur m JOIN codes k ON k.code = upper(trim(m.po_code)) WHERE upper(trim(m.status)) = 'SENT'
+) WHERE po_id IS NOT NULL AND "on" IS NOT NULL
+"""
