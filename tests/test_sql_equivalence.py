@@ -21,6 +21,8 @@ from tradeworks.plans import outbox as O
 from tradeworks.plans import quality as Q
 from tradeworks.plans import repair as P
 from tradeworks.plans import rollups as R
+from tradeworks.plans import staff as S
+from tradeworks.plans import workflow as W
 
 CASES = [
     ("po_totals_recompute", R.po_totals_recompute, R.PO_TOTALS_FROM_LINES_SQL),
@@ -102,6 +104,8 @@ CASES = [
     ("revision_history", H.revision_history, H.REVISION_HISTORY_SQL),
     ("po_shipment_status", H.po_shipment_status, H.PO_SHIPMENT_STATUS_SQL),
     ("document_timeline", H.document_timeline, H.DOCUMENT_TIMELINE_SQL),
+    ("phone_format", W.phone_format, W.PHONE_FORMAT_SQL),
+    ("mail_bundle", S.mail_bundle, S.MAIL_BUNDLE_SQL),
 ]
 
 

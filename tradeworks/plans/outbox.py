@@ -70,8 +70,11 @@ def outbox_ready(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
 
 _RANK_SQL = ("CASE upper(trim(status)) WHEN 'SENT' THEN 3 WHEN 'FAILED' THEN 2 "
              "WHEN 'PENDING' THEN 1 ELSE 0 END")
+# version order, newest first; after the ranking fields every column breaks ties, NULL lowest
 _ORDER_SQL = ("updated_at DESC, attempts DESC, rk DESC, created_at DESC, next_attempt_at DESC, "
-              "processed_at DESC NULLS LAST, error_message DESC NULLS LAST")
+              "processed_at DESC NULLS LAST, error_message DESC NULLS LAST, "
+              "event_type DESC NULLS LAST, status DESC NULLS LAST, document_code DESC NULLS LAST, "
+              "po_code DESC NULLS LAST, max_attempts DESC NULLS LAST")
 CURRENT_OUTBOX_SQL = f"""
 WITH r AS (SELECT *, {_RANK_SQL} rk FROM (SELECT DISTINCT * FROM mail_outbox)),
 o AS (SELECT *, row_number() OVER (PARTITION BY outbox_id ORDER BY {_ORDER_SQL}) rn,

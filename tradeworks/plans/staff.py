@@ -28,6 +28,7 @@ from tradeworks.functions.common import currency, hours_between
 from tradeworks.functions.text import safe_file_name
 from tradeworks.operators import first_per_group, sequence_numbers
 from tradeworks.plans.common import tables
+from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.streaming.outbox import fold_versions
 
 
@@ -443,3 +444,26 @@ def mail_bundle(spark: SparkSession, root: str) -> DataFrame:
     outbox, po, ci, pl = tables(spark, root, "mail_outbox", "purchase_orders",
                                 "commercial_invoices", "packing_lists")
     return bundle_mails(outbox, po, ci, pl)
+
+
+_UNSAFE = r'[\\/:*?"<>|\p{Cc}]'
+
+
+def _file_sql(code: str, name: str) -> str:
+    return (f"regexp_replace(CASE WHEN coalesce(trim({name}), '') = '' THEN trim({code}) "
+            f"ELSE trim({code}) || '_' || trim({name}) END, '{_UNSAFE}', '_', 'g') || '.pdf'")
+
+
+MAIL_BUNDLE_SQL = f"""
+WITH cur AS ({CURRENT_OUTBOX_SQL}),
+docs AS (SELECT po_id, 'PO' t, {_file_sql('po_code', 'po_client_name')} f FROM purchase_orders
+         UNION ALL SELECT po_id, 'CI', {_file_sql('ci_code', 'ci_client_name')} FROM commercial_invoices
+         UNION ALL SELECT po_id, 'PL', {_file_sql('pl_code', 'pl_client_name')} FROM packing_lists),
+per AS (SELECT po_id, list_sort(list_distinct(list(t))) doc_types, list_sort(list(f)) attachments
+        FROM docs WHERE po_id IS NOT NULL GROUP BY 1),
+codes AS (SELECT po_id, upper(trim(po_code)) code FROM purchase_orders)
+SELECT m.outbox_id, m.event_type, m.document_code, k.po_id, m.processed_at,
+  coalesce(per.doc_types, []) doc_types, coalesce(per.attachments, []) attachments
+FROM cur m LEFT JOIN codes k ON k.code = upper(trim(m.po_code)) LEFT JOIN per ON per.po_id = k.po_id
+WHERE upper(trim(m.status)) = 'SENT'
+"""

@@ -502,3 +502,22 @@ def phones(clients: DataFrame, buyers: DataFrame) -> DataFrame:
 def phone_format(spark: SparkSession, root: str) -> DataFrame:
     """Client and buyer phones formatted with their country's dialling code."""
     return phones(*tables(spark, root, "client_master", "buyer_master"))
+
+
+_CC_SQL = "CASE upper(trim(country_code)) " + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in DIALLING_CODES.items()) + " END"
+
+PHONE_FORMAT_SQL = rf"""
+WITH u AS (SELECT 'client' kind, client_id id, country_code, client_tel raw FROM client_master
+           UNION ALL SELECT 'buyer', b.buyer_id, c.country_code, b.buyer_tel FROM buyer_master b
+           LEFT JOIN client_master c ON c.client_id = b.client_id),
+p AS (SELECT *, trim(raw) t, regexp_replace(trim(raw), '[^0-9]', '', 'g') digits, {_CC_SQL} cc FROM u
+      WHERE raw IS NOT NULL),
+q AS (SELECT *, starts_with(t, '+') intl, regexp_replace(digits, '^0+', '') national FROM p),
+v AS (SELECT *, coalesce(regexp_full_match(t, '\+?[0-9 ()\-]+') AND CASE WHEN intl THEN length(digits) BETWEEN 7 AND 15
+        ELSE length(national) BETWEEN 6 AND 14 AND cc IS NOT NULL AND length(cc || national) <= 15 END, false) valid
+      FROM q)
+SELECT kind, id, country_code, raw,
+  CASE WHEN valid AND intl THEN '+' || digits WHEN valid THEN '+' || cc || ' ' || national END formatted, valid
+FROM v
+"""
