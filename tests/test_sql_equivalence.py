@@ -106,6 +106,7 @@ CASES = [
     ("document_timeline", H.document_timeline, H.DOCUMENT_TIMELINE_SQL),
     ("phone_format", W.phone_format, W.PHONE_FORMAT_SQL),
     ("mail_bundle", S.mail_bundle, S.MAIL_BUNDLE_SQL),
+    ("user_sessions", S.user_sessions, S.USER_SESSIONS_SQL),
 ]
 
 

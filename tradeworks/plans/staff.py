@@ -467,3 +467,29 @@ SELECT m.outbox_id, m.event_type, m.document_code, k.po_id, m.processed_at,
 FROM cur m LEFT JOIN codes k ON k.code = upper(trim(m.po_code)) LEFT JOIN per ON per.po_id = k.po_id
 WHERE upper(trim(m.status)) = 'SENT'
 """
+
+_ACTIVITY_SQL = """
+SELECT manager_id staff_id, 'manager' kind, created_at t FROM proforma_invoices WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
+UNION ALL SELECT manager_id, 'manager', created_at FROM purchase_orders WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
+UNION ALL SELECT manager_id, 'collector', created_at FROM collections WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
+UNION ALL SELECT approval_requester_id, 'requester', approval_requested_at FROM approval_requests
+  WHERE approval_requester_id IS NOT NULL AND approval_requested_at IS NOT NULL
+UNION ALL SELECT approval_approver_id, 'approver', approval_reviewed_at FROM approval_requests
+  WHERE approval_approver_id IS NOT NULL AND approval_reviewed_at IS NOT NULL
+    AND NOT coalesce(lower(trim(approval_status)) IN ('pending', '대기'), false)
+UNION ALL SELECT po_production_assignee_id, 'production', updated_at FROM purchase_orders
+  WHERE po_production_assignee_id IS NOT NULL AND updated_at IS NOT NULL
+UNION ALL SELECT po_shipping_assignee_id, 'shipping', updated_at FROM purchase_orders
+  WHERE po_shipping_assignee_id IS NOT NULL AND updated_at IS NOT NULL
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH a AS ({_ACTIVITY_SQL}),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END brk
+      FROM a WINDOW w AS (PARTITION BY staff_id ORDER BY t)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY staff_id ORDER BY t, brk DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) sid FROM g)
+SELECT staff_id, min(t) session_start, max(t) + INTERVAL 30 MINUTE session_end, count(*)::BIGINT n_events,
+  list_sort(list_distinct(list(kind))) kinds
+FROM s GROUP BY staff_id, sid
+"""
