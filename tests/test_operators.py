@@ -93,3 +93,16 @@ def test_row_keeping_joins_keep_column_order(spark):
     assert out.columns == ["c", "p"] and sorted(tuple(r) for r in out.collect()) == [(12, 1), (21, 2)]
     gone = cascade_delete(parents, spark.createDataFrame([(1,)], "p int"), "p", {"kids": kids})
     assert gone["__parents"].columns == ["x", "p"] and gone["kids"].columns == ["c", "p"]
+
+
+def test_write_once_skips_a_committed_batch(spark):
+    import tempfile
+
+    from tradeworks.sources.sinks import committed, write_once
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/batch_id=0"
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert not committed(spark, path)
+    write_once(df, path)
+    assert committed(spark, path)
+    write_once(df, path)
+    assert spark.read.parquet(path).count() == 2
