@@ -9,6 +9,7 @@ rows of a year.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tradeworks.operators import sequence_numbers
 from tradeworks.plans.common import tables
 from tradeworks.plans.rollups import _sql_map, document_numbers
 from tradeworks.sources.sinks import write_table
-from tradeworks.session import run_dir
+from tradeworks.session import run_concurrently, run_dir
 
 
 def normalised_statuses(pi: DataFrame, po: DataFrame) -> DataFrame:
@@ -271,8 +272,8 @@ def generate_children(spark: SparkSession, root: str, as_of: dt.date = dt.date(2
     marker = f"{run}/reports/generated_children.parquet"
     write_table(new_children(po, ci, pl, co, as_of), marker)
     generated = spark.read.parquet(marker)
-    for name, rows in child_rows(generated, po, ci, pl, co, as_of).items():
-        write_table(rows, f"{run}/appended/{name}.parquet")
+    run_concurrently([partial(write_table, rows, f"{run}/appended/{name}.parquet")
+                      for name, rows in child_rows(generated, po, ci, pl, co, as_of).items()])
     return generated
 
 

@@ -179,10 +179,11 @@ def buyer_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -
             run.backup(name, df.filter(null_or_empty(col)))
     pi_w = run.write("proforma_invoices", buyer_pi_step(buyers, pi))
     po_w = run.write("purchase_orders", buyer_po_step(buyers, pi_w, po))
+    ci_w, pl_w = run_concurrently([
+        partial(run.write, "commercial_invoices", buyer_child_step(po_w, ci, "ci_buyer")),
+        partial(run.write, "packing_lists", buyer_child_step(po_w, pl, "pl_buyer"))])
     written = {"proforma_invoices": pi_w, "purchase_orders": po_w,
-               "commercial_invoices": run.write("commercial_invoices",
-                                                buyer_child_step(po_w, ci, "ci_buyer")),
-               "packing_lists": run.write("packing_lists", buyer_child_step(po_w, pl, "pl_buyer"))}
+               "commercial_invoices": ci_w, "packing_lists": pl_w}
     run.report("still_without_buyer", buyer_rows(written).filter(
         F.col("doc_type").isin("PI", "PO") & F.col("buyer_name").isNull()))
     ci_po = written["commercial_invoices"].join(
@@ -269,13 +270,14 @@ def stale_approval_cleanup(spark: SparkSession, root: str, out_dir: str | None =
     pi, po, ar = tables(spark, root, "proforma_invoices", "purchase_orders", "approval_requests")
     run = Run(spark, "stale_approval_cleanup", out_dir)
     stale = run.report("stale_headers", stale_headers(pi, po, ar))
-    for kind, df, p, name in (("PI", pi, "pi", "proforma_invoices"),
-                              ("PO", po, "po", "purchase_orders")):
+    def backup_and_clear(kind: str, df: DataFrame, p: str, name: str) -> DataFrame:
         keep = stale.filter(F.col("doc_type") == kind).select(F.col("doc_id").alias(f"{p}_id"))
         run.backup(name, df.join(keep, f"{p}_id", "left_semi").select(*df.columns)
                    .select(f"{p}_id", f"{p}_code", *[f"{p}_{c}" for c in APPROVAL_COLUMNS]))
-    pi_w = run.write("proforma_invoices", clear_stale(pi, stale, "PI", "pi"))
-    po_w = run.write("purchase_orders", clear_stale(po, stale, "PO", "po"))
+        return run.write(name, clear_stale(df, stale, kind, p))
+
+    pi_w, po_w = run_concurrently([partial(backup_and_clear, "PI", pi, "pi", "proforma_invoices"),
+                                   partial(backup_and_clear, "PO", po, "po", "purchase_orders")])
     remaining = stale_headers(pi_w, po_w, ar).count()
     if remaining:
         raise RuntimeError(f"stale approval cleanup left {remaining} stale headers")
