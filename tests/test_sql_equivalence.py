@@ -107,6 +107,9 @@ CASES = [
     ("phone_format", W.phone_format, W.PHONE_FORMAT_SQL),
     ("mail_bundle", S.mail_bundle, S.MAIL_BUNDLE_SQL),
     ("user_sessions", S.user_sessions, S.USER_SESSIONS_SQL),
+    ("staff_directory", S.directory, S.STAFF_DIRECTORY_SQL),
+    ("approvers", S.approvers, S.APPROVERS_SQL),
+    ("teams_without_leader", S.teams_without_leader, S.TEAMS_WITHOUT_LEADER_SQL),
 ]
 
 

@@ -493,3 +493,54 @@ SELECT staff_id, min(t) session_start, max(t) + INTERVAL 30 MINUTE session_end,
   list_sort(list_distinct(list(kind))) kinds
 FROM s GROUP BY staff_id, sid
 """
+
+_ACTIVITY_WITH_CLIENT_SQL = """
+SELECT manager_id staff_id, 'manager' kind, created_at t, client_id FROM proforma_invoices
+  WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
+UNION ALL SELECT manager_id, 'manager', created_at, client_id FROM purchase_orders
+  WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
+UNION ALL SELECT manager_id, 'collector', created_at, client_id FROM collections
+  WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
+UNION ALL SELECT approval_requester_id, 'requester', approval_requested_at, NULL FROM approval_requests
+  WHERE approval_requester_id IS NOT NULL AND approval_requested_at IS NOT NULL
+UNION ALL SELECT approval_approver_id, 'approver', approval_reviewed_at, NULL FROM approval_requests
+  WHERE approval_approver_id IS NOT NULL AND approval_reviewed_at IS NOT NULL
+    AND NOT coalesce(lower(trim(approval_status)) IN ('pending', '대기'), false)
+UNION ALL SELECT po_production_assignee_id, 'production', updated_at, client_id FROM purchase_orders
+  WHERE po_production_assignee_id IS NOT NULL AND updated_at IS NOT NULL
+UNION ALL SELECT po_shipping_assignee_id, 'shipping', updated_at, client_id FROM purchase_orders
+  WHERE po_shipping_assignee_id IS NOT NULL AND updated_at IS NOT NULL
+"""
+
+STAFF_DIRECTORY_SQL = f"""
+WITH a AS ({_ACTIVITY_WITH_CLIENT_SQL}),
+tc AS (SELECT a.staff_id, c.team_id, count(*) n FROM a JOIN client_master c ON c.client_id = a.client_id
+       WHERE c.team_id IS NOT NULL GROUP BY 1, 2),
+team AS (SELECT staff_id, arg_max(team_id, (n, -team_id)) team_id FROM tc GROUP BY 1),
+nm AS (SELECT staff_id, arg_max(name, (created_at IS NOT NULL, coalesce(created_at, TIMESTAMP '0001-01-01'), name)) name FROM (
+         SELECT manager_id staff_id, created_at, pi_manager_name name FROM proforma_invoices
+         UNION ALL SELECT manager_id, created_at, po_manager_name FROM purchase_orders)
+       WHERE name IS NOT NULL AND staff_id IS NOT NULL GROUP BY 1),
+s AS (SELECT staff_id, min(t) first_seen, max(t) last_seen,
+        count(*) FILTER (WHERE kind = 'approver') dec, count(*) FILTER (WHERE kind = 'manager') man,
+        count(*) FILTER (WHERE kind = 'production') prod, count(*) FILTER (WHERE kind = 'shipping') ship
+      FROM a GROUP BY 1)
+SELECT s.staff_id, nm.name, team.team_id, CASE WHEN dec > 0 THEN 1 ELSE 2 END level,
+  CASE WHEN man > 0 THEN 'sales' WHEN prod >= greatest(ship, 1) THEN 'production'
+       WHEN ship > 0 THEN 'shipping' ELSE 'member' END role, first_seen, last_seen,
+  last_seen >= (SELECT max(t) FROM a) - INTERVAL 365 DAY active
+FROM s LEFT JOIN team ON team.staff_id = s.staff_id LEFT JOIN nm ON nm.staff_id = s.staff_id
+"""
+
+APPROVERS_SQL = f"""
+SELECT staff_id, name, team_id, last_seen FROM ({STAFF_DIRECTORY_SQL}) d WHERE level = 1 AND active
+"""
+
+TEAMS_WITHOUT_LEADER_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL}),
+t AS (SELECT team_id, count(*) n_clients FROM client_master WHERE team_id IS NOT NULL GROUP BY 1),
+m AS (SELECT team_id, count(*) n_staff, count(*) FILTER (WHERE level = 1 AND active) leaders
+      FROM d WHERE team_id IS NOT NULL GROUP BY 1)
+SELECT t.team_id, t.n_clients::BIGINT n_clients, coalesce(m.n_staff, 0)::BIGINT n_staff
+FROM t LEFT JOIN m ON m.team_id = t.team_id WHERE coalesce(m.leaders, 0) = 0
+"""
