@@ -110,6 +110,9 @@ CASES = [
     ("staff_directory", S.directory, S.STAFF_DIRECTORY_SQL),
     ("approvers", S.approvers, S.APPROVERS_SQL),
     ("teams_without_leader", S.teams_without_leader, S.TEAMS_WITHOUT_LEADER_SQL),
+    ("employee_numbers", S.employee_numbers, S.EMPLOYEE_NUMBERS_SQL),
+    ("contact_sync", S.contact_sync, S.CONTACT_SYNC_SQL),
+    ("owned_rows", S.owned_rows, S.OWNED_ROWS_SQL),
 ]
 
 

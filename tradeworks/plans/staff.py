@@ -544,3 +544,27 @@ m AS (SELECT team_id, count(*) n_staff, count(*) FILTER (WHERE level = 1 AND act
 SELECT t.team_id, t.n_clients::BIGINT n_clients, coalesce(m.n_staff, 0)::BIGINT n_staff
 FROM t LEFT JOIN m ON m.team_id = t.team_id WHERE coalesce(m.leaders, 0) = 0
 """
+
+EMPLOYEE_NUMBERS_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL}),
+n AS (SELECT staff_id, first_seen::DATE join_date,
+        row_number() OVER (PARTITION BY first_seen::DATE ORDER BY staff_id)::BIGINT day_seq FROM d)
+SELECT staff_id, join_date, day_seq,
+  CASE WHEN day_seq <= 99 THEN strftime(join_date, '%y%m%d') || lpad(day_seq::VARCHAR, 2, '0') END employee_no,
+  CASE WHEN day_seq <= 99 THEN 'assigned' ELSE 'rejected_daily_cap' END status
+FROM n
+"""
+
+CONTACT_SYNC_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL})
+SELECT d.staff_id writer_id, b.client_id, b.buyer_id, trim(b.buyer_name) contact_name,
+  lower(trim(b.buyer_email)) contact_email, b.buyer_tel contact_tel
+FROM buyer_master b JOIN client_master c ON c.client_id = b.client_id
+JOIN d ON d.team_id = c.team_id AND d.role = 'sales' AND d.active
+WHERE c.team_id IS NOT NULL
+"""
+
+OWNED_ROWS_SQL = f"""
+WITH c AS ({CONTACT_SYNC_SQL})
+SELECT * FROM c WHERE writer_id = (SELECT min(writer_id) FROM c)
+"""
