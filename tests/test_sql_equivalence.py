@@ -113,6 +113,8 @@ CASES = [
     ("employee_numbers", S.employee_numbers, S.EMPLOYEE_NUMBERS_SQL),
     ("contact_sync", S.contact_sync, S.CONTACT_SYNC_SQL),
     ("owned_rows", S.owned_rows, S.OWNED_ROWS_SQL),
+    ("visible_clients", S.visible_clients, S.VISIBLE_CLIENTS_SQL),
+    ("dashboard_kpis", S.dashboard_kpis, S.DASHBOARD_KPIS_SQL),
 ]
 
 

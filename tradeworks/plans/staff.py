@@ -568,3 +568,42 @@ OWNED_ROWS_SQL = f"""
 WITH c AS ({CONTACT_SYNC_SQL})
 SELECT * FROM c WHERE writer_id = (SELECT min(writer_id) FROM c)
 """
+
+VISIBLE_CLIENTS_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL}),
+docs AS (SELECT manager_id, client_id FROM proforma_invoices UNION ALL SELECT manager_id, client_id FROM purchase_orders),
+busiest AS (SELECT manager_id FROM docs GROUP BY 1 ORDER BY count(*) DESC, manager_id LIMIT 1),
+u AS (SELECT * FROM d WHERE staff_id IN (SELECT manager_id FROM busiest))
+SELECT client_id, client_code, 'admin' via FROM client_master
+WHERE coalesce((SELECT max((role = 'admin')::INT) FROM u), 0) = 1
+UNION ALL SELECT c.client_id, c.client_code, 'team' FROM client_master c
+WHERE c.team_id IN (SELECT team_id FROM u WHERE role = 'sales')
+UNION ALL SELECT c.client_id, c.client_code, 'document' FROM client_master c
+WHERE c.client_id IN (SELECT DISTINCT client_id FROM docs
+                      WHERE manager_id IN (SELECT staff_id FROM u WHERE role NOT IN ('admin', 'sales')))
+"""
+
+_AWAIT_SQL = ", ".join(f"'{s}'" for s in L.AWAITING_STATUSES)
+_DOC_CASE = "CASE lower(trim({c})) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.DOC_STATUS.items()) + " END"
+
+DASHBOARD_KPIS_SQL = f"""
+WITH po AS (SELECT {_DOC_CASE.format(c='po_status')} s, po_issue_date FROM purchase_orders),
+pi AS (SELECT {_DOC_CASE.format(c='pi_status')} s FROM proforma_invoices),
+ar AS (SELECT coalesce(lower(trim(approval_status)) IN ('pending', '대기'), false) open,
+         approval_reviewed_at r, approval_requested_at q FROM approval_requests),
+co AS (SELECT CASE WHEN coalesce(trim(currency_code), '') = '' THEN 'KRW' ELSE upper(trim(currency_code)) END cur,
+         collection_sales_amount amt FROM collections
+       WHERE NOT coalesce(lower(trim(collection_status)) IN ('paid', '수금완료'), false))
+SELECT 'admin' role, 'po_total' kpi, count(*)::DOUBLE value FROM po
+UNION ALL SELECT 'admin', 'po_confirmed', count(*) FILTER (WHERE s = 'confirmed') FROM po
+UNION ALL SELECT 'admin', 'po_awaiting_approval', count(*) FILTER (WHERE s IN ({_AWAIT_SQL})) FROM po
+UNION ALL SELECT 'admin', 'pi_total', count(*) FROM pi
+UNION ALL SELECT 'admin', 'pi_confirmed', count(*) FILTER (WHERE s = 'confirmed') FROM pi
+UNION ALL SELECT 'sales', 'po_issued_this_month', count(*) FILTER (WHERE po_issue_date >= DATE '2026-06-01') FROM po
+UNION ALL SELECT 'sales', 'po_awaiting_approval', count(*) FILTER (WHERE s IN ({_AWAIT_SQL})) FROM po
+UNION ALL SELECT 'approver', 'approvals_pending', count(*) FILTER (WHERE open) FROM ar
+UNION ALL SELECT 'approver', 'approval_avg_hours',
+  avg((epoch_us(r) - epoch_us(q)) / 3600000000.0) FILTER (WHERE NOT open AND r IS NOT NULL AND q IS NOT NULL) FROM ar
+UNION ALL SELECT 'sales', 'outstanding_' || cur, sum(amt)::DOUBLE FROM co GROUP BY cur
+UNION ALL SELECT 'sales', 'unpaid_count_' || cur, count(*)::DOUBLE FROM co GROUP BY cur
+"""
