@@ -23,6 +23,7 @@ from tradeworks.plans import repair as P
 from tradeworks.plans import rollups as R
 from tradeworks.plans import staff as S
 from tradeworks.plans import workflow as W
+from tradeworks.streaming import notifications as N
 
 CASES = [
     ("po_totals_recompute", R.po_totals_recompute, R.PO_TOTALS_FROM_LINES_SQL),
@@ -115,6 +116,10 @@ CASES = [
     ("owned_rows", S.owned_rows, S.OWNED_ROWS_SQL),
     ("visible_clients", S.visible_clients, S.VISIBLE_CLIENTS_SQL),
     ("dashboard_kpis", S.dashboard_kpis, S.DASHBOARD_KPIS_SQL),
+    ("approval_inbox", A.approval_inbox, A.APPROVAL_INBOX_SQL),
+    ("approval_routing", W.approval_routing, W.APPROVAL_ROUTING_SQL),
+    ("issue_on_shipment", W.issue_on_shipment, W.ISSUE_ON_SHIPMENT_SQL),
+    ("notification_stream", N.notification_feed_stream, A.NOTIFICATION_STREAM_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from tradeworks.functions import labels as L
 from tradeworks.functions.common import hours_between
 from tradeworks.plans.common import tables
 from tradeworks.plans.links import approvals_documents
-from tradeworks.plans.staff import directory
+from tradeworks.plans.staff import STAFF_DIRECTORY_SQL, directory
 
 
 def sla_breaches(ar: DataFrame, sla_hours: float = 48) -> DataFrame:
@@ -125,3 +125,33 @@ def approval_inbox(spark: SparkSession, root: str) -> DataFrame:
     """Open approval requests enriched with their document and the staff names involved."""
     ar, pi, po = tables(spark, root, "approval_requests", "proforma_invoices", "purchase_orders")
     return inbox(ar, pi, po, directory(spark, root))
+
+
+def _docs_sql() -> str:
+    return """(SELECT t, code, min(id) id FROM (
+        SELECT 'PI' t, upper(trim(pi_code)) code, pi_id id FROM proforma_invoices
+        UNION ALL SELECT 'PO', upper(trim(po_code)), po_id FROM purchase_orders) WHERE code IS NOT NULL GROUP BY 1, 2)"""
+
+
+_STATUS_BY_ID = """(SELECT 'PI' t, pi_id id, pi_status s FROM proforma_invoices
+                   UNION ALL SELECT 'PO', po_id, po_status FROM purchase_orders)"""
+_DOC_CASE = "CASE lower(trim({c})) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.DOC_STATUS.items()) + " END"
+
+APPROVAL_INBOX_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL})
+SELECT a.approval_request_id, upper(trim(a.approval_document_type)) doc_type, a.approval_document_id,
+  k.id doc_id, {_DOC_CASE.format(c='s.s')} doc_status, a.approval_requester_id, r.name requester_name,
+  a.approval_approver_id, v.name approver_name, a.approval_requested_at
+FROM approval_requests a
+LEFT JOIN {_docs_sql()} k ON k.t = upper(trim(a.approval_document_type)) AND k.code = upper(trim(a.approval_document_id))
+LEFT JOIN {_STATUS_BY_ID} s ON s.t = k.t AND s.id = k.id
+LEFT JOIN d r ON r.staff_id = a.approval_requester_id
+LEFT JOIN d v ON v.staff_id = a.approval_approver_id
+WHERE coalesce(lower(trim(a.approval_status)) IN ('pending', '대기'), false)
+"""
+
+NOTIFICATION_STREAM_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL})
+SELECT f.*, d.name recipient_name, d.team_id FROM ({NOTIFICATION_FEED_SQL}) f
+LEFT JOIN d ON d.staff_id = f.recipient_id
+"""

@@ -20,7 +20,8 @@ from tradeworks.operators import (first_per_group, replace_children, sequence_nu
                                   update_from, upsert)
 from tradeworks.plans.common import po_with_matched_pi, tables
 from tradeworks.plans.repair import Run, currency_repair
-from tradeworks.plans.staff import directory
+from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
+from tradeworks.plans.staff import STAFF_DIRECTORY_SQL, directory
 from tradeworks.session import run_concurrently
 from tradeworks.sources.sinks import restore_columns
 from tradeworks.streaming.outbox import fold_versions
@@ -521,3 +522,36 @@ SELECT kind, id, country_code, raw,
   CASE WHEN valid AND intl THEN '+' || digits WHEN valid THEN '+' || cc || ' ' || national END formatted, valid
 FROM v
 """
+
+
+_DOC_CASE = "CASE lower(trim({c})) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.DOC_STATUS.items()) + " END"
+_ISSUE_CASE = "CASE lower(trim({c})) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.ISSUE_STATUS.items()) + " END"
+
+APPROVAL_ROUTING_SQL = f"""
+WITH d AS ({STAFF_DIRECTORY_SQL}),
+drafts AS (SELECT 'PI' doc_type, pi_id doc_id, pi_code doc_code, manager_id, updated_at FROM proforma_invoices
+           WHERE {_DOC_CASE.format(c='pi_status')} = 'draft'
+           UNION ALL SELECT 'PO', po_id, po_code, manager_id, updated_at FROM purchase_orders
+           WHERE {_DOC_CASE.format(c='po_status')} = 'draft'),
+leads AS (SELECT team_id, min(staff_id) approver_id FROM d WHERE level = 1 AND active AND team_id IS NOT NULL
+          GROUP BY 1),
+j AS (SELECT x.*, coalesce(w.level = 1, false) bypass, l.approver_id FROM drafts x
+      LEFT JOIN d w ON w.staff_id = x.manager_id LEFT JOIN leads l ON l.team_id = w.team_id)
+SELECT doc_type, doc_id, doc_code, manager_id requester_id,
+  CASE WHEN bypass THEN 'confirmed' ELSE 'pending_approval' END new_status,
+  CASE WHEN NOT bypass THEN 'registration' END request_type,
+  CASE WHEN NOT bypass THEN approver_id END approver_id,
+  CASE WHEN NOT bypass THEN updated_at END requested_at
+FROM j
+"""
+
+ISSUE_ON_SHIPMENT_SQL = f"""
+WITH cur AS ({CURRENT_OUTBOX_SQL}),
+done AS (SELECT DISTINCT p.po_id FROM cur c JOIN purchase_orders p ON upper(trim(p.po_code)) = upper(trim(c.po_code))
+         WHERE upper(trim(c.event_type)) = 'SHIPMENT_COMPLETED' AND upper(trim(c.status)) = 'SENT')
+SELECT 'CI' doc_type, ci_id doc_id, ci_status old_status, 'issued' new_status FROM commercial_invoices
+WHERE po_id IN (SELECT po_id FROM done) AND coalesce({_ISSUE_CASE.format(c='ci_status')} <> 'issued', true)
+UNION ALL
+SELECT 'PL', pl_id, pl_status, 'issued' FROM packing_lists
+WHERE po_id IN (SELECT po_id FROM done) AND coalesce({_ISSUE_CASE.format(c='pl_status')} <> 'issued', true)
+"""
