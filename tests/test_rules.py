@@ -91,14 +91,17 @@ def test_shipment_lock_rejects_changes_after_completion(spark):
 def test_collection_completion_only_unpaid(spark):
     # made-up rows for the test
     co = spark.createDataFrame([(1, "unpaid", dt.date(2025, 1, 1), None), (2, "수금완료", dt.date(2025, 1, 1),
-                                dt.date(2025, 1, 9)), (3, "미수금", dt.date(2025, 3, 1), None)],
+                                dt.date(2025, 1, 9)), (3, "미수금", dt.date(2025, 3, 1), None),
+                                (4, "on hold", dt.date(2025, 1, 1), None)],
                                "collection_id bigint, collection_status string, collection_issue_date date, "
                                "collection_completed_date date")
     req = spark.createDataFrame([(1, dt.date(2025, 2, 1)), (2, dt.date(2025, 2, 1)), (3, dt.date(2025, 2, 1)),
-                                 (9, dt.date(2025, 2, 1))], "collection_id bigint, completed_date date")
+                                 (4, dt.date(2025, 2, 1)), (9, dt.date(2025, 2, 1))],
+                                "collection_id bigint, completed_date date")
     updated, outcome = workflow.complete_collections(co, req)
     reasons = {r.collection_id: r.reason for r in outcome.collect()}
-    assert reasons == {1: None, 2: "not_unpaid:paid", 3: "before_issue", 9: "unknown_collection"}
+    assert reasons == {1: None, 2: "not_unpaid:paid", 3: "before_issue", 4: "not_unpaid:unknown",
+                       9: "unknown_collection"}
     after = {r.collection_id: (r.collection_status, r.collection_completed_date) for r in updated.collect()}
     assert after[1] == ("paid", dt.date(2025, 2, 1)) and after[3][0] == "미수금"
 

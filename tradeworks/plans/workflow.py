@@ -224,7 +224,8 @@ def complete_collections(co: DataFrame, requests: DataFrame) -> tuple[DataFrame,
                    "collection_issue_date")
     outcome = requests.join(st, "collection_id", "left")
     reason = F.when(F.col("__s").isNull() & F.col("collection_issue_date").isNull(), "unknown_collection") \
-              .when(F.col("__s") != "unpaid", F.concat(F.lit("not_unpaid:"), F.coalesce("__s", F.lit("unknown")))) \
+              .when(F.coalesce("__s", F.lit("unknown")) != "unpaid",
+                    F.concat(F.lit("not_unpaid:"), F.coalesce("__s", F.lit("unknown")))) \
               .when(F.col("completed_date").isNull(), "missing_date") \
               .when(F.col("completed_date") < F.col("collection_issue_date"), "before_issue")
     outcome = outcome.select("collection_id", "completed_date", reason.isNull().alias("applied"),
