@@ -120,6 +120,8 @@ CASES = [
     ("approval_routing", W.approval_routing, W.APPROVAL_ROUTING_SQL),
     ("issue_on_shipment", W.issue_on_shipment, W.ISSUE_ON_SHIPMENT_SQL),
     ("notification_stream", N.notification_feed_stream, A.NOTIFICATION_STREAM_SQL),
+    ("shipment_lock", W.shipment_lock, W.SHIPMENT_LOCK_SQL),
+    ("restore_from_backup", W.restore_from_backup, W.RESTORE_FROM_BACKUP_SQL),
 ]
 
 

@@ -556,3 +556,24 @@ UNION ALL
 SELECT 'PL', pl_id, pl_status, 'issued' FROM packing_lists
 WHERE po_id IN (SELECT po_id FROM done) AND coalesce({_ISSUE_CASE.format(c='pl_status')} <> 'issued', true)
 """
+
+SHIPMENT_LOCK_SQL = f"""
+WITH cur AS ({CURRENT_OUTBOX_SQL}),
+done AS (SELECT p.po_id, min(coalesce(c.processed_at, c.updated_at)) completed_at
+         FROM cur c JOIN purchase_orders p ON upper(trim(p.po_code)) = upper(trim(c.po_code))
+         WHERE upper(trim(c.event_type)) = 'SHIPMENT_COMPLETED' AND upper(trim(c.status)) = 'SENT' GROUP BY 1),
+h AS (SELECT po_id, po_revision_history j FROM purchase_orders
+      WHERE json_valid(po_revision_history) AND json_type(po_revision_history::JSON) = 'ARRAY'),
+e AS (SELECT po_id, (i + 1)::INT step,
+        {_DOC_CASE.format(c="json_extract_string(j, '$[' || i || '].status')")} to_status,
+        TRY_CAST(json_extract_string(j, '$[' || i || '].at') AS TIMESTAMP) ts
+      FROM h, range(json_array_length(j)::BIGINT) r(i))
+SELECT e.po_id, e.step, e.to_status, e.ts "at", d.completed_at, 'shipment_completed' reason
+FROM e JOIN done d ON d.po_id = e.po_id WHERE e.ts > d.completed_at
+"""
+
+RESTORE_FROM_BACKUP_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' table_name, (SELECT count(*) FROM {t})::BIGINT n_rows, "
+    f"(SELECT count(*) FROM {t} WHERE po_id IN (SELECT po_id FROM purchase_orders "
+    f"WHERE upper(trim(po_currency_code)) NOT IN ('', 'KRW')))::BIGINT n_restored, 0::BIGINT n_differs"
+    for t in ("po_lines", "purchase_orders", "commercial_invoices", "collections"))
