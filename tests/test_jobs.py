@@ -276,3 +276,18 @@ def test_handover_packages_hold_their_window_and_team(spark):
         assert p.n_items == len(p.items)
         assert all(p.window_start <= i.on <= p.window_end for i in p.items)
         assert p.viewers == sorted(set(p.viewers))
+
+
+def test_buyer_cascade_adds_missing_buyer_columns(spark):
+    from tradeworks.plans import repair
+    root = data_dir("sf0.001")
+    buyers, pi, po, ci, pl = tables(spark, root, "buyer_master", "proforma_invoices", "purchase_orders",
+                                    "commercial_invoices", "packing_lists")
+    # an older table version without the buyer columns
+    old = {"pi": pi.drop("pi_buyer_name"), "po": po.drop("po_buyer_name"),
+           "ci": ci.drop("ci_buyer"), "pl": pl.drop("pl_buyer")}
+    out = repair.backfill_buyers(buyers, old["pi"], old["po"], old["ci"], old["pl"])
+    assert "pi_buyer_name" in out["proforma_invoices"].columns and "pl_buyer" in out["packing_lists"].columns
+    first = {r.client_id: r.buyer_name for r in repair.first_buyers(buyers).collect()}
+    got = {r.pi_id: r.pi_buyer_name for r in out["proforma_invoices"].collect()}
+    assert all(got[r.pi_id] == first.get(r.client_id) for r in pi.select("pi_id", "client_id").collect())
