@@ -8,9 +8,9 @@
 2. Texts with equal sets collapse to one representative, so thousands of exact
    copies cost one row from there on.
 3. Signatures are cut into bands; representatives that share a band are
-   candidates.  In each bucket everybody is first held against one leader;
-   only documents that are still in different groups after that are compared
-   with one another.  A group of n near copies costs about n comparisons.
+   candidates.  In each bucket everybody is first held against one leader.
+   Buckets that still hold several groups are then compared in blocks, so
+   that no link between different texts is lost and no pair list is made.
 4. Candidates are confirmed on their full shingle sets, and union-find joins
    the confirmed links to groups.
 """
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeworks.llm.components import connected_components
+from tradeworks.llm.components import connected_components, spanning_links
 from tradeworks.llm.shared import mix, shingles, stored
 
 SLOTS, ROWS = 128, 4
@@ -37,7 +37,10 @@ _BLOCK = 8192
 MAX_BITS_APART = 36
 #: Ids that may be sent to every executor: about 30 MB.
 BROADCAST_IDS = 1_000_000
-LEADER_ROUNDS = 6
+LEADER_ROUNDS = 2
+#: Shingles in one block of a bucket, about 12 MB.
+BLOCK_SHINGLES = 1_500_000
+_COLUMNS = 4096
 
 
 def super_minhash(items: np.ndarray) -> np.ndarray:
@@ -113,11 +116,50 @@ def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
         .groupBy("node").agg(F.max_by("near", F.struct("count", "near")).alias("near"))
 
 
-def _crossing_pairs(members: DataFrame) -> DataFrame:
-    """All pairs that share a bucket but no group yet."""
-    return members.alias("a").join(members.alias("b"), "band") \
-        .filter("a.component < b.component").filter(_alike("a", "b")) \
-        .select(F.col("a.doc_id").alias("node"), F.col("b.doc_id").alias("near")).distinct()
+def _common(sets_x: list[np.ndarray], sets_y: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections between two lists of sets, as a product of incidence matrices."""
+    sizes = [len(s) for s in (*sets_x, *sets_y)]
+    values, column = np.unique(np.concatenate([*sets_x, *sets_y]), return_inverse=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    shared = np.bincount(column, minlength=len(values)) > 1
+    place = np.cumsum(shared) - 1
+    row, column = row[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets_x), len(sets_y)), np.float32)
+    for start in range(0, int(shared.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        holds = np.zeros((len(sizes), _COLUMNS), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += holds[:len(sets_x)] @ holds[len(sets_x):].T
+    return common
+
+
+def _crossing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that share a bucket, from comparing its documents block by block.
+
+    A task holds two blocks of a bucket, so its size is bounded however full
+    the bucket is, and returns at most one link per group, never all pairs.
+    """
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        low, high = int(bucket["low"].iloc[0]), int(bucket["high"].iloc[0])
+        x, y = bucket[bucket["block"] == low], bucket[bucket["block"] == high]
+        if not len(x) or not len(y):
+            return pd.DataFrame({"node": [], "near": []}, dtype="int64")
+        common = _common(list(x["items"]), list(y["items"]))
+        total = np.add.outer(x["items"].str.len().values, y["items"].str.len().values)
+        ours, theirs = x["component"].values, y["component"].values
+        i, j = np.nonzero((common * 100 >= (total - common) * percent) & np.not_equal.outer(ours, theirs))
+        return pd.DataFrame(spanning_links(ours[i].tolist(), theirs[j].tolist()), columns=["node", "near"], dtype="int64")
+
+    sized = members.select("band", "doc_id", "component").join(sets, "doc_id")
+    blocks = members.join(sets.select("doc_id", F.size("items").alias("n")), "doc_id") \
+        .groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = sized.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return dealt.select("band", "low", "high", "block", "component", "items") \
+        .groupBy("band", "low", "high").applyInPandas(compare, "node long, near long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -150,20 +192,17 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         now = members.withColumn("component", F.col("doc_id")) if groups is None else \
             members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
                    .withColumn("component", F.coalesce("component", "doc_id"))
-        split = now.groupBy("band", "component").count().groupBy("band") \
-                   .agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within")) \
-                   .filter("n * n > within")
+        split = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         now = stored(now.join(split.select("band"), "band"), "open_buckets")
-        size = split.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-        if not size[0]:
+        if now.isEmpty():
             break
-        last = salt == LEADER_ROUNDS or salt > 0 and size[1] <= 20 * size[0]
-        pairs = _crossing_pairs(now) if last else _leader_pairs(now, salt)
-        found = _confirmed(pairs, sets, percent)
+        if salt < LEADER_ROUNDS:
+            # Near copies share many buckets; a part of them is enough to find a leader.
+            found = _confirmed(_leader_pairs(now.filter(F.pmod("band", F.lit(LEADER_ROUNDS + 1)) == salt), salt), sets, percent)
+        else:
+            found = _crossing_links(now, sets, percent)
         links = stored(found if links is None else links.unionByName(found), "confirmed")
         groups = connected_components(links)
-        if last:
-            break
 
     result = profiles.select("doc_id", "n_shingles", "set_key") \
         .join(distinct.select("set_key", F.col("first.doc_id").alias("node")), "set_key", "left")
