@@ -41,7 +41,8 @@ SCHEMA = ("part int, block int, part_start long, doc_ids array<long>, lengths ar
 #: Ids after which a block is closed.  A longer document has a block to itself.
 BLOCK_IDS = 1_000_000
 PASSES, RULES_PER_PASS, LEAST_USES = 4, 3000, 12
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a task remembers; about 200 bytes each.
+REMEMBERED_WORDS = 1_500_000
 #: White space as the split pattern of byte-level BPE knows it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space that doesn't stand alone between two words.
@@ -82,13 +83,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 16-bit integers."""
-        plain = [not _ODD_SPACE.search(t) for t in texts]
-        split = [t.split(" ") if p else [] for t, p in zip(texts, plain)]
-        whole = iter(self._whole([words[0] if p else t for t, p, words in zip(texts, plain, split)]))
+        split, whole = [], []
+        for text in texts:
+            first, _, rest = (text, "", "") if _ODD_SPACE.search(text) else text.partition(" ")
+            whole.append(first)
+            split.append(rest.split(" ") if rest else [])
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn(list(set().union(*[words[1:] for words in split]).difference(self.known)))
-        return [next(whole) + b"".join(map(self.known.__getitem__, words[1:])) for words in split]
+        self._learn(list(set().union(*split).difference(self.known)))
+        return [ids + b"".join(map(self.known.__getitem__, words)) for ids, words in zip(self._whole(whole), split)]
 
 
 @lru_cache(maxsize=2)
