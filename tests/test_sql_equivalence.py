@@ -7,6 +7,8 @@ and the small table set with NULLs, repeated rows and repeated keys are used.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same
@@ -85,7 +87,7 @@ CASES = [
     ("generate_children", D.generate_children, D.GENERATE_CHILDREN_SQL),
     ("latest_purchase_orders", T.latest_purchase_orders, T.LATEST_PURCHASE_ORDERS_SQL),
     ("po_page", T.po_page, T.PO_PAGE_SQL),
-    ("document_search", T.document_search, T.DOCUMENT_SEARCH_SQL),
+    ("document_search", lambda s, r: T.document_search(s, r, dt.date(2000, 1, 1), dt.date(2099, 12, 31)), T.DOCUMENT_SEARCH_SQL),
     ("keyword_search", T.keyword_search, T.KEYWORD_SEARCH_SQL),
     ("outbox_ready", O.outbox_ready, O.OUTBOX_READY_SQL),
     ("outbox_final_state", O.outbox_final_state, O.OUTBOX_FINAL_STATE_SQL),

@@ -12,7 +12,7 @@ PREFIX = {"PI": "pi_code", "PO": "po_code", "CI": "ci_code", "PL": "pl_code"}
 
 
 def code_pattern(prefix: str) -> str:
-    return f"^{prefix}([0-9]{{2}})([0-9]{{4,}})$"
+    return rf"^{prefix}([0-9]{{2}})([0-9]{{4,}})\z"
 
 
 def code_valid(c: Column | str, prefix: str) -> Column:

@@ -51,3 +51,12 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Hours from ``earlier`` to ``later`` as double, exact to the microsecond."""
     micros = F.timestamp_diff("MICROSECOND", col_of(earlier), col_of(later))
     return micros.cast("double") / F.lit(3_600_000_000.0)
+
+
+def json_objects(c: Column | str, schema: str) -> Column:
+    """Elements of a JSON array as structs of ``schema`` (``struct<...>``), NULL for broken text.
+
+    Each element is parsed by itself: one that is no object has NULL fields
+    and leaves the others as they are.
+    """
+    return F.transform(F.from_json(col_of(c), "array<string>"), lambda e: F.from_json(e, schema))

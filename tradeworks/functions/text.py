@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tradeworks.functions.common import blank, col_of
 
 # local@domain: exactly one '@', no whitespace, a dot somewhere in the domain.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*\z"
 # Phone: digits, spaces, '+', '-', '(' and ')' only.
-TEL_CHARS_PATTERN = r"^[0-9 +()\-]+$"
+TEL_CHARS_PATTERN = r"^[0-9 +()\-]+\z"
 # HS code: four digits, a dot, two to six digits.
-HS_CODE_PATTERN = r"^[0-9]{4}\.[0-9]{2,6}$"
+HS_CODE_PATTERN = r"^[0-9]{4}\.[0-9]{2,6}\z"
 # Characters not allowed in file names: \ / : * ? " < > | and control characters.
 UNSAFE_FILENAME_PATTERN = r'[\\/:*?"<>|\p{Cc}]'
 

@@ -5,7 +5,8 @@ sends every row of a group to one task.  When one client or one document
 year holds a third of the data, that task is the whole job.  These operators
 split the work: rows are range-partitioned on the full sort key, each task
 numbers or sums its own slice, and a small table of per-slice totals gives
-each slice its offset.
+each slice its offset.  Spark draws new range limits whenever it runs a range
+partitioning again, so the numbered slices are stored once and read from there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeworks.session import run_dir
+
 
 def sequence_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                      name: str = "seq", num_slices: int | None = None) -> DataFrame:
@@ -31,6 +34,9 @@ def sequence_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     ranged = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
     tagged = ranged.withColumn("__slice", F.spark_partition_id()) \
                    .withColumn("__row", F.monotonically_increasing_id())
+    path = run_dir(df.sparkSession, "numbered_slices")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     per_slice = tagged.groupBy("__slice", *group_cols) \
                       .agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     before = Window.partitionBy(*group_cols).orderBy("__slice") \

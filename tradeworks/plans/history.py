@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import hours_between
+from tradeworks.functions.common import hours_between, json_objects
 from tradeworks.plans.common import tables
 from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.plans.staff import po_timeline
 from tradeworks.plans.workflow import shipment_completions
 from tradeworks.streaming.outbox import fold_versions
 
-HISTORY = "array<struct<status:string,at:string>>"
+HISTORY = "struct<status:string,at:string>"
 
 
 def document_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,7 @@ def revision_steps(po: DataFrame) -> DataFrame:
     shuffle is needed.
     """
     h = po.filter(F.json_array_length("po_revision_history").isNotNull()).select(
-        "po_id", F.from_json("po_revision_history", HISTORY).alias("__h"))
+        "po_id", json_objects("po_revision_history", HISTORY).alias("__h"))
     steps = F.transform("__h", lambda e, i: F.struct(
         (i + 1).alias("revision"),
         F.when(i > 0, L.doc_status(F.col("__h")[i - 1]["status"])).alias("before_status"),

@@ -36,7 +36,8 @@ def quarantine_reasons(df: DataFrame, table: str) -> Column:
 
 def split_rows(df: DataFrame, table: str) -> DataFrame:
     reasons = quarantine_reasons(df, table)
-    return df.withColumn("reason", F.when(F.size(reasons) > 0, F.array_join(reasons, ";"))) \
+    return df.withColumn("table_name", F.lit(table)) \
+             .withColumn("reason", F.when(F.size(reasons) > 0, F.array_join(reasons, ";"))) \
              .withColumn("quality", F.when(F.col("reason").isNull(), "clean")
                          .otherwise("quarantined"))
 
@@ -51,7 +52,7 @@ def _done(spark: SparkSession, path: str) -> DataFrame | None:
 def ingest_table(spark: SparkSession, root: str, run: str, table: str) -> None:
     """Ingest one table unless its progress record says it is done."""
     progress = f"{run}/progress/{table}.parquet"
-    if _done(spark, progress) is not None:
+    if _done(spark, f"{progress}/*") is not None:
         return
     # a fresh attempt folder: an interrupted earlier attempt is left as it is, never reused
     target = f"{run}/tables/{table}.parquet/attempt={uuid.uuid4().hex}"
@@ -62,9 +63,10 @@ def ingest_table(spark: SparkSession, root: str, run: str, table: str) -> None:
         F.count(F.lit(1)).alias("n_read"),
         F.count(F.when(F.col("quality") == "clean", 1)).alias("n_clean"),
         F.count(F.when(F.col("quality") == "quarantined", 1)).alias("n_quarantined"))
+    # so is an interrupted progress record: the next attempt writes its own
     counts.select(F.lit(table).alias("table_name"), "n_read", "n_clean", "n_quarantined",
                   F.lit(target).alias("path")) \
-          .write.mode("errorifexists").parquet(progress)
+          .write.mode("errorifexists").parquet(f"{progress}/attempt-{uuid.uuid4().hex}")
 
 
 def typed_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -76,14 +78,14 @@ def typed_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     run = run_dir(spark, "typed_ingest", out_dir)
     run_concurrently([partial(ingest_table, spark, root, run, t) for t in TABLES], parallel)
-    return spark.read.parquet(*[f"{run}/progress/{t}.parquet" for t in TABLES]).drop("path")
+    return spark.read.parquet(*[f"{run}/progress/{t}.parquet/*" for t in TABLES]).drop("path")
 
 
 def clean_table(spark: SparkSession, run: str, table: str) -> DataFrame:
     """Clean rows of an ingested table (from its completed attempt), declared columns only."""
-    path = spark.read.parquet(f"{run}/progress/{table}.parquet").select("path").first()[0]
+    path = spark.read.parquet(f"{run}/progress/{table}.parquet/*").select("path").first()[0]
     t = spark.read.parquet(path)
-    return t.filter(F.col("quality") == "clean").drop("quality", "reason")
+    return t.filter(F.col("quality") == "clean").drop("quality", "reason", "table_name")
 
 
 def _rule_sql(table: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import currency, norm_code
+from tradeworks.functions.common import currency, json_objects, norm_code
 from tradeworks.operators import first_per_group
 from tradeworks.plans.common import doc_headers, po_with_matched_pi, tables
 from tradeworks.plans.rollups import DOC_STATUS_SQL
@@ -289,7 +289,7 @@ JOIN pi_lines x ON x.pi_item_id = pl.pi_item_id
 
 # ---------------------------------------------------------------- linked documents
 
-LINK_SCHEMA = "array<struct<id:string,type:string,status:string>>"
+LINK_SCHEMA = "struct<id:string,type:string,status:string>"
 
 
 def link_edges(po: DataFrame, ci: DataFrame, pl: DataFrame) -> DataFrame:
@@ -298,7 +298,7 @@ def link_edges(po: DataFrame, ci: DataFrame, pl: DataFrame) -> DataFrame:
         # only real JSON arrays count: a lone object or broken text gives no edges
         parsed = df.filter(F.json_array_length(f"{p}_linked_documents").isNotNull()).select(
             F.lit(kind).alias("src_type"), F.col(f"{p}_id").alias("src_id"),
-            F.from_json(f"{p}_linked_documents", LINK_SCHEMA).alias("__arr"))
+            json_objects(f"{p}_linked_documents", LINK_SCHEMA).alias("__arr"))
         parts = parsed if parts is None else parts.unionByName(parsed)
     ex = parts.select("src_type", "src_id", F.posexplode("__arr").alias("pos", "__e"))
     return ex.select("src_type", "src_id", F.col("pos").cast("int").alias("pos"),

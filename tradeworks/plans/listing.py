@@ -64,11 +64,6 @@ SELECT (row_number() OVER (ORDER BY po_issue_date DESC NULLS LAST, po_id DESC) -
 FROM purchase_orders ORDER BY po_issue_date DESC NULLS LAST, po_id DESC LIMIT 20
 """
 
-# Issue-date span searched when a caller names no range: the whole document history.
-SEARCH_FROM = dt.date(2023, 1, 1)
-SEARCH_TO = dt.date(2026, 6, 30)
-
-
 def search_pos(po: DataFrame, date_from: dt.date | None, date_to: dt.date | None,
                client_id: int | None = None, status: str | None = None) -> DataFrame:
     """POs issued within [date_from, date_to]; both bounds are required."""
@@ -83,8 +78,8 @@ def search_pos(po: DataFrame, date_from: dt.date | None, date_to: dt.date | None
     return out.select("po_id", "po_code", "client_id", "status", "po_issue_date")
 
 
-def document_search(spark: SparkSession, root: str, date_from: dt.date | None = SEARCH_FROM,
-                    date_to: dt.date | None = SEARCH_TO, client_id: int | None = None,
+def document_search(spark: SparkSession, root: str, date_from: dt.date | None,
+                    date_to: dt.date | None, client_id: int | None = None,
                     status: str | None = None) -> DataFrame:
     """PO search: mandatory closed issue-date range, optional client and normalised status."""
     (po,) = tables(spark, root, "purchase_orders")
@@ -93,7 +88,8 @@ def document_search(spark: SparkSession, root: str, date_from: dt.date | None =
 
 DOCUMENT_SEARCH_SQL = f"""
 SELECT po_id, po_code, client_id, {_sql_map('po_status', L.DOC_STATUS)} status, po_issue_date
-FROM purchase_orders WHERE po_issue_date BETWEEN DATE '2023-01-01' AND DATE '2026-06-30'
+FROM purchase_orders WHERE po_issue_date BETWEEN
+  (SELECT min(po_issue_date) FROM purchase_orders) AND (SELECT max(po_issue_date) FROM purchase_orders)
 """
 
 # Term searched when a caller names none.

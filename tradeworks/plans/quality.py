@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import norm_code, null_or_empty
+from tradeworks.functions.common import json_objects, norm_code, null_or_empty
 from tradeworks.functions.text import email_ok, hs_code_ok, tel_ok
 from tradeworks.plans.common import doc_headers, po_with_matched_pi, tables
 from tradeworks.plans.links import approvals_documents
@@ -638,7 +638,7 @@ SELECT DISTINCT item_id, reason FROM (
 def line_drift(po: DataFrame, lines: DataFrame) -> DataFrame:
     snap = po.filter(F.col("po_items_snapshot").isNotNull()).select("po_id", "po_items_snapshot")
     n = F.json_array_length("po_items_snapshot")
-    arr = F.from_json("po_items_snapshot", "array<struct<amount:string>>")
+    arr = json_objects("po_items_snapshot", "struct<amount:string>")
     amounts = F.transform(arr, lambda e: F.coalesce(e["amount"].try_cast("decimal(25,2)"),
                                                     F.lit(0).cast("decimal(25,2)")))
     total = F.aggregate(amounts, F.lit(0).cast("decimal(25,2)"),
@@ -662,7 +662,7 @@ def snapshot_line_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_gross(pl: DataFrame) -> DataFrame:
     n = F.json_array_length("pl_items_snapshot")
-    arr = F.from_json("pl_items_snapshot", "array<struct<quantity:string,grossWeight:string>>")
+    arr = json_objects("pl_items_snapshot", "struct<quantity:string,grossWeight:string>")
     zero = F.lit(0).cast("decimal(20,6)")
     prods = F.transform(arr, lambda e: (
         F.coalesce(e["quantity"].try_cast("decimal(20,6)"), zero) *
@@ -687,7 +687,7 @@ def pl_snapshot_gross(spark: SparkSession, root: str) -> DataFrame:
 def transition_audit(po: DataFrame) -> DataFrame:
     n = F.json_array_length("po_revision_history")
     hist = po.filter(n.isNotNull()).select(
-        "po_id", F.from_json("po_revision_history", "array<struct<status:string>>").alias("__h"))
+        "po_id", json_objects("po_revision_history", "struct<status:string>").alias("__h"))
     steps = F.transform("__h", lambda e, i: F.struct(
         (i + 1).alias("step"),
         F.when(i > 0, L.doc_status(F.col("__h")[i - 1]["status"])).alias("from_status"),

@@ -91,7 +91,7 @@ def ci_snapshot_backfill(spark: SparkSession, root: str, out_dir: str | None = N
     """Fill missing CI snapshot fields from the PO; write the table and a still-missing report."""
     ci, po = tables(spark, root, "commercial_invoices", "purchase_orders")
     run = Run(spark, "ci_snapshot_backfill", out_dir)
-    run.backup("commercial_invoices", ci.filter(ci_gate()))
+    run.backup("commercial_invoices", ci)
     fixed = run.write("commercial_invoices", backfill_ci(ci, po))
     run.report("ci_still_missing", fixed.filter(ci_gate()).select("ci_id", "ci_code", *CI_FILL))
     return fixed.select("ci_id", *CI_FILL)
@@ -101,7 +101,7 @@ def pl_snapshot_backfill(spark: SparkSession, root: str, out_dir: str | None = N
     """Fill NULL PL snapshot fields from the PO; write the table and a still-missing report."""
     pl, po = tables(spark, root, "packing_lists", "purchase_orders")
     run = Run(spark, "pl_snapshot_backfill", out_dir)
-    run.backup("packing_lists", pl.filter(pl_gate()))
+    run.backup("packing_lists", pl)
     fixed = run.write("packing_lists", backfill_pl(pl, po))
     run.report("pl_still_missing", fixed.filter(pl_gate()).select("pl_id", "pl_code", *PL_FILL))
     return fixed.select("pl_id", *PL_FILL)
@@ -354,7 +354,7 @@ def currency_repair(spark: SparkSession, root: str, out_dir: str | None = None)
     run = Run(spark, "currency_repair", out_dir)
     repriced, foreign, prices = reprice_lines(po, lines, pi, pi_lines)
     fids = foreign.select("po_id")
-    run_concurrently([partial(run.backup, name, df.join(fids, "po_id", "left_semi").select(*df.columns))
+    run_concurrently([partial(run.backup, name, df)
                       for name, df in (("po_lines", lines), ("purchase_orders", po),
                                        ("commercial_invoices", ci), ("collections", co))])
 

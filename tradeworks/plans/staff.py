@@ -97,11 +97,10 @@ def staff_directory(pi, po, co, ar, clients, active_days: int = 365) -> DataFram
 
 
 def directory(spark: SparkSession, root: str) -> DataFrame:
-    """The derived staff directory of the tables under ``root``, cached: it has one row per
-    person and is reused several times by the access and routing jobs."""
+    """The derived staff directory of the tables under ``root``, one row per person."""
     pi, po, co, ar, clients = tables(spark, root, "proforma_invoices", "purchase_orders",
                                      "collections", "approval_requests", "client_master")
-    return staff_directory(pi, po, co, ar, clients).cache()
+    return staff_directory(pi, po, co, ar, clients)
 
 
 # ---------------------------------------------------------------- approvers and teams

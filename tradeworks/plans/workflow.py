@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import currency, norm_code
+from tradeworks.functions.common import currency, json_objects, norm_code
 from tradeworks.operators import (first_per_group, replace_children, sequence_numbers, src,
                                   update_from, upsert)
 from tradeworks.plans.common import po_with_matched_pi, tables
@@ -23,7 +23,6 @@ from tradeworks.plans.repair import Run, currency_repair
 from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.plans.staff import STAFF_DIRECTORY_SQL, directory
 from tradeworks.session import run_concurrently
-from tradeworks.sources.sinks import restore_columns
 from tradeworks.streaming.outbox import fold_versions
 
 
@@ -39,13 +38,13 @@ def shipment_completions(outbox: DataFrame, po: DataFrame) -> DataFrame:
     return done.join(codes, "__code").groupBy("po_id").agg(F.min("at").alias("completed_at"))
 
 
-HISTORY = "array<struct<status:string,at:string>>"
+HISTORY = "struct<status:string,at:string>"
 
 
 def status_changes(po: DataFrame) -> DataFrame:
     """PO status changes from the revision history: (po_id, step, to_status, at)."""
     h = po.filter(F.json_array_length("po_revision_history").isNotNull()).select(
-        "po_id", F.posexplode(F.from_json("po_revision_history", HISTORY)).alias("__pos", "__e"))
+        "po_id", F.posexplode(json_objects("po_revision_history", HISTORY)).alias("__pos", "__e"))
     return h.select("po_id", (F.col("__pos") + 1).cast("int").alias("step"),
                     L.doc_status(F.col("__e.status")).alias("to_status"),
                     F.try_to_timestamp(F.col("__e.at")).cast("timestamp_ntz").alias("at"))
@@ -275,30 +274,28 @@ def replace_po_lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- restore
 
 def restore_from_backup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run the currency repair, then restore its tables from the backup it took.
+    """Run the currency repair, then rebuild its tables from the backup it took.
 
-    Every backed-up row gets all its columns back by key (``restore_columns``;
-    pass fewer columns to restore only those), and the restored tables are
-    written beside the repaired ones.  Returns, per table, rows, restored
-    rows and rows that still differ from the source (0 after a correct
-    restore).
+    Tables are written from the backup alone, so rows that a repair removed
+    return and rows that it added go (``restore_columns`` puts back chosen
+    columns by key instead).  Returns, per table, rows, restored rows and rows
+    that differ from the source (0 after a correct restore).
     """
     run = Run(spark, "restore_from_backup", out_dir)
     currency_repair(spark, root, out_dir=run.dir)
-    keys = {"po_lines": "po_item_id", "purchase_orders": "po_id",
-            "commercial_invoices": "ci_id", "collections": "collection_id"}
-    def restore_table(table: str, key: str) -> tuple[str, int, int, int]:
-        repaired = spark.read.parquet(run.table_path(table))
-        saved = spark.read.parquet(f"{run.dir}/backup/{table}.parquet")
-        cols = [c for c in repaired.columns if c != key]
-        path = f"{run.dir}/restored/{table}.parquet"
-        restore_columns(repaired, saved, [key], cols).write.mode("errorifexists").parquet(path)
-        restored = spark.read.parquet(path)
-        source = tables(spark, root, table)[0]
-        differs = restored.exceptAll(source.select(*restored.columns)).count()
-        return table, restored.count(), saved.count(), differs
 
-    rows = run_concurrently([partial(restore_table, t, k) for t, k in keys.items()])
+    def restore_table(table: str) -> tuple[str, int, int, int]:
+        path = f"{run.dir}/restored/{table}.parquet"
+        spark.read.parquet(f"{run.dir}/backup/{table}.parquet").write.mode("errorifexists").parquet(path)
+        source, restored = tables(spark, root, table)[0], spark.read.parquet(path)
+        # equal rows cancel out: +1 for each source row, -1 for each restored one
+        row = F.xxhash64(*source.columns).alias("row")
+        sides = source.select(row, F.lit(1).alias("n")).unionByName(restored.select(row, F.lit(-1).alias("n")))
+        differs = sides.groupBy("row").agg(F.abs(F.sum("n")).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        return table, source.count(), restored.count(), differs
+
+    saved = ("po_lines", "purchase_orders", "commercial_invoices", "collections")
+    rows = run_concurrently([partial(restore_table, t) for t in saved])
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_restored bigint, "
                                        "n_differs bigint")
 
@@ -391,15 +388,20 @@ def guard_resends(requests: DataFrame, outbox: DataFrame, in_flight: str = "10 m
     """Accept (request_id, outbox_id, requested_at) resend requests only for failed mails.
 
     Refusal reasons: unknown_mail, already_sent, not_failed (still open), and
-    resend_in_progress when an earlier request for the same mail came less
-    than ``in_flight`` before (the earlier resend is still sending).
+    resend_in_progress when the last accepted request for the same mail came
+    less than ``in_flight`` before (that resend is still sending).
     """
     state = fold_versions(outbox).select("outbox_id", F.col("state").alias("__state"))
-    w = Window.partitionBy("outbox_id").orderBy("requested_at", "request_id")
-    prev = F.lag("requested_at").over(w)
-    j = requests.join(state, "outbox_id", "left").withColumn("__prev", prev)
-    busy = F.col("__prev").isNotNull() & \
-        (F.col("requested_at") < F.col("__prev") + F.expr(f"INTERVAL {in_flight}"))
+    wait = F.expr(f"INTERVAL {in_flight}")
+    # one mail's requests are few; walking them in order keeps the times that were accepted
+    times = requests.groupBy("outbox_id").agg(F.array_sort(F.collect_set("requested_at")).alias("__times"))
+    accepted = F.aggregate("__times", F.slice("__times", 1, 1), lambda done, t: F.when(
+        t >= F.element_at(done, -1) + wait, F.array_append(done, t)).otherwise(done))
+    first = requests.groupBy("outbox_id", "requested_at").agg(F.min("request_id").alias("__first"))
+    j = requests.join(state, "outbox_id", "left") \
+        .join(times.select("outbox_id", accepted.alias("__accepted")), "outbox_id", "left") \
+        .join(first, ["outbox_id", "requested_at"], "left")
+    busy = ~F.coalesce(F.array_contains("__accepted", F.col("requested_at")) & (F.col("request_id") == F.col("__first")), F.lit(True))
     reason = F.when(F.col("__state").isNull(), "unknown_mail") \
               .when(F.col("__state") == "sent", "already_sent") \
               .when(F.col("__state") != "failed", "not_failed") \
@@ -574,6 +576,5 @@ FROM e JOIN done d ON d.po_id = e.po_id WHERE e.ts > d.completed_at
 
 RESTORE_FROM_BACKUP_SQL = " UNION ALL ".join(
     f"SELECT '{t}' table_name, (SELECT count(*) FROM {t})::BIGINT n_rows, "
-    f"(SELECT count(*) FROM {t} WHERE po_id IN (SELECT po_id FROM purchase_orders "
-    f"WHERE upper(trim(po_currency_code)) NOT IN ('', 'KRW')))::BIGINT n_restored, 0::BIGINT n_differs"
+    f"(SELECT count(*) FROM {t})::BIGINT n_restored, 0::BIGINT n_differs"
     for t in ("po_lines", "purchase_orders", "commercial_invoices", "collections"))

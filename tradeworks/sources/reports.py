@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MESSAGE = "struct<_message:string,_VALUE:string>"
-TESTCASE_SCHEMA = (f"_name string, _classname string, _time double, _timestamp string, "
-                   f"failure {MESSAGE}, error {MESSAGE}, skipped {MESSAGE}")
+SUITE_SCHEMA = (f"_timestamp string, testcase array<struct<_name:string,_classname:string,_time:double,"
+                f"failure:{MESSAGE},error:{MESSAGE},skipped:{MESSAGE}>>")
 REPORT_SCHEMA = "_name string, counter array<struct<_type:string,_missed:bigint,_covered:bigint>>"
 
 
@@ -29,10 +29,11 @@ def service_of(path: Column, root: str) -> Column:
 
 def read_junit(spark: SparkSession, root: str) -> DataFrame:
     """One row per test case: service, class fqn (from the file name), method, time,
-    timestamp and the failure / error / skipped elements."""
-    df = spark.read.format("xml").option("rowTag", "testcase").option("recursiveFileLookup", "true") \
-        .schema(TESTCASE_SCHEMA).load(root)
-    path = F.col("_metadata.file_path")
+    timestamp of its suite and the failure / error / skipped elements."""
+    df = spark.read.format("xml").option("rowTag", "testsuite").option("recursiveFileLookup", "true") \
+        .schema(SUITE_SCHEMA).load(root) \
+        .select("_metadata.file_path", "_timestamp", F.inline("testcase"))
+    path = F.col("file_path")
     from_file = F.regexp_extract(path, r"TEST-([^/]+?)\.xml", 1)
     fqn = F.when(from_file != "", from_file).otherwise(F.col("_classname"))
     return df.select(service_of(path, root).alias("service"), fqn.alias("class_fqn"),
@@ -54,6 +55,14 @@ def read_coverage(spark: SparkSession, root: str) -> DataFrame:
 INTEGRATION_BASE_CLASSES = ("IntegrationTestSupport", "IntegrationTestBase", "AbstractIntegrationTest")
 
 
+# Declarations by the rules of the Java language: names of letters, digits, _ and $, and
+# type parameters between a class's name and what it extends.
+_NAME = r"[\p{L}_$][\p{L}\p{N}_$]*"
+JAVA_COMMENT = r"(?s)/\*.*?\*/|//[^\r\n]*"
+PACKAGE_DECLARATION = rf"(?:^|[\s;)])package\s+({_NAME}(?:\s*\.\s*{_NAME})*)\s*;"
+CLASS_DECLARATION = rf"(?<![\w.@$])class\s+({_NAME})\s*(?:<[^{{]*?>\s*)?(?:extends\s+({_NAME}(?:\.{_NAME})*))?"
+
+
 def scan_sources(spark: SparkSession, root: str, glob: str = "*.java") -> DataFrame:
     """Test source files -> (service, class_fqn, kind) with kind 'integration' or 'unit'.
 
@@ -64,10 +73,10 @@ def scan_sources(spark: SparkSession, root: str, glob: str = "*.java") -> DataFr
     df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob) \
         .text(root, wholetext=True)
     path = F.col("_metadata.file_path")
-    text = F.col("value")
-    package = F.regexp_extract(text, r"(?m)^\s*package\s+([\w.]+);", 1)
-    cls = F.regexp_extract(text, r"\b(?:public\s+|abstract\s+|final\s+)*class\s+(\w+)", 1)
-    base = F.regexp_extract(text, r"\bclass\s+\w+\s+extends\s+(\w+)", 1)
+    text = F.regexp_replace("value", JAVA_COMMENT, " ")
+    package = F.regexp_replace(F.regexp_extract(text, PACKAGE_DECLARATION, 1), r"\s", "")
+    cls = F.regexp_extract(text, CLASS_DECLARATION, 1)
+    base = F.substring_index(F.regexp_extract(text, CLASS_DECLARATION, 2), ".", -1)
     integration = F.concat(F.lit("."), package, F.lit(".")).contains(".integration.") | \
         text.rlike(r"@SpringBootTest\b") | base.isin(*INTEGRATION_BASE_CLASSES)
     return df.select(service_of(path, root).alias("service"),

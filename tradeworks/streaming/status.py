@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeworks.functions import labels as L
+from tradeworks.functions.common import json_objects
 from tradeworks.sources.sinks import write_once
 
-HISTORY = "array<struct<status:string,at:string>>"
+HISTORY = "struct<status:string,at:string>"
 EVENT_SCHEMA = "doc_id bigint, step int, status_raw string, to_status string, at string"
 OUTPUT_SCHEMA = ("doc_id bigint, step int, from_status string, to_status string, at string, "
                  "legal boolean, reason string")
@@ -40,7 +41,7 @@ def status_events(po: DataFrame) -> DataFrame:
     """Status events of every PO from its revision history (unparsable histories give none)."""
     h = po.filter(F.json_array_length("po_revision_history").isNotNull()).select(
         F.col("po_id").alias("doc_id"),
-        F.posexplode(F.from_json("po_revision_history", HISTORY)).alias("__pos", "__e"))
+        F.posexplode(json_objects("po_revision_history", HISTORY)).alias("__pos", "__e"))
     return h.select("doc_id", (F.col("__pos") + 1).cast("int").alias("step"),
                     F.col("__e.status").alias("status_raw"),
                     L.doc_status(F.col("__e.status")).alias("to_status"),
