@@ -23,7 +23,6 @@ symbols         unsigned 16-bit symbols
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -43,10 +42,6 @@ BLOCK_IDS = 1_000_000
 PASSES, RULES_PER_PASS, LEAST_USES = 4, 3000, 12
 #: Words whose ids a task remembers; about 200 bytes each.
 REMEMBERED_WORDS = 1_500_000
-#: White space as the split pattern of byte-level BPE knows it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A space that doesn't stand alone between two words.
-_ODD_SPACE = re.compile(f"[{_SPACE}] |^ | $")
 
 
 class WordEncoder:
@@ -71,8 +66,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words as one running text and cut its ids where the words' bytes end."""
-        for i in range(0, len(words), 1000):
-            some = words[i:i + 1000]
+        for i in range(0, len(words), 100):
+            some = words[i:i + 100]
             ids = np.frombuffer(self._whole([" " + " ".join(some)])[0], np.uint16)
             ends = np.cumsum([len(w.encode()) + 1 for w in some])
             cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
@@ -85,7 +80,8 @@ class WordEncoder:
         """Ids of each text as unsigned 16-bit integers."""
         split, whole = [], []
         for text in texts:
-            first, _, rest = (text, "", "") if _ODD_SPACE.search(text) else text.partition(" ")
+            # Spaces that don't stand alone before a word are pieces of their own.
+            first, _, rest = (text, "", "") if "  " in text or text.endswith(" ") else text.partition(" ")
             whole.append(first)
             split.append(rest.split(" ") if rest else [])
         if len(self.known) > REMEMBERED_WORDS:
@@ -126,24 +122,25 @@ def compress(ids: np.ndarray, starts: np.ndarray, base: int) -> tuple[np.ndarray
         chosen = np.sort(ordered[edges[often]])
         left, row = np.unique(chosen >> 16, return_inverse=True)
         right, column = np.unique(chosen & 0xFFFF, return_inverse=True)
-        rows, columns = np.full(65_536, -1, np.int32), np.full(65_536, -1, np.int32)
-        rows[left], columns[right] = np.arange(len(left)), np.arange(len(right))
-        table = np.full((len(left), len(right)), -1, np.int16)
-        table[row, column] = np.arange(len(chosen))
-        row, column = rows[symbols[:-1]], columns[symbols[1:]]
-        at = np.flatnonzero((row >= 0) & (column >= 0) & inside)
-        rank = table[row[at], column[at]]
-        at, rank = at[rank >= 0], rank[rank >= 0]
+        # Symbols that begin or end no chosen pair share the table's last row and column, which stay empty.
+        width = len(right) + 1
+        rows, columns = np.full(65_536, len(left) * width, np.int32), np.full(65_536, len(right), np.int32)
+        rows[left], columns[right] = np.arange(len(left)) * width, np.arange(len(right))
+        table = np.full((len(left) + 1) * width, -1, np.int16)
+        table[row * width + column] = np.arange(len(chosen))
+        rank = table.take(rows.take(symbols[:-1]) + columns.take(symbols[1:]))
+        at = np.flatnonzero((rank >= 0) & inside)
+        rank = rank[at]
         # Of matches that overlap, every other one is replaced, from the left.
-        run = np.concatenate(([True], np.diff(at) > 1))
-        place = np.arange(len(at))
-        keep = (place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0
-        at, rank = at[keep], rank[keep]
+        runs = np.flatnonzero(np.concatenate(([True], np.diff(at) > 1, [True])))
+        keep = np.flatnonzero((np.arange(len(at)) - np.repeat(runs[:-1], np.diff(runs))) & 1 == 0)
+        at, rank = at.take(keep), rank.take(keep)
         symbols = symbols.copy()
         symbols[at] = base + n_rules + rank.astype(np.int32)
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
-        symbols, first = symbols[stays], first[stays]
+        stays = np.flatnonzero(stays)
+        symbols, first = symbols.take(stays), first.take(stays)
         rules.append(np.stack([chosen >> 16, chosen & 0xFFFF], 1).astype(np.uint16))
         n_rules += len(chosen)
     return np.concatenate(rules), symbols, np.flatnonzero(first)
