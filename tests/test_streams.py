@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tradeworks.plans import outbox as O
@@ -38,8 +39,11 @@ def test_final_state_survives_restart(spark):
     got = O.outbox_final_state(spark, stream_root, out_dir=out, max_files_per_trigger=1)
     want = O.final_states(load(spark, root, "mail_outbox")).select(*got.columns)
     assert _rows(got, got.columns) == _rows(want, got.columns)
-    batches = spark.read.parquet(f"{out}/tables/outbox_state").select("batch_id").distinct().count()
-    assert batches == 4
+    # Every merge leaves one row for each entry seen so far, also after the restart.
+    merges = spark.read.parquet(f"{out}/tables/outbox_state").groupBy("batch_id") \
+        .agg(F.count("*").alias("rows"), F.count_distinct("outbox_id").alias("entries")).orderBy("batch_id").collect()
+    seen = [len({i for c in chunks[:n + 1] for i in c["outbox_id"].to_pylist()}) for n in range(4)]
+    assert [(r["batch_id"], r["rows"], r["entries"]) for r in merges] == [(n, k, k) for n, k in enumerate(seen)]
 
 
 def test_failure_rate_stream_equals_batch(spark):

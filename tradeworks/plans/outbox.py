@@ -56,8 +56,8 @@ def outbox_ready_stream(spark: SparkSession, root: str, as_of: dt.datetime | Non
     """The ready queue from the streamed current-state table (same result as the batch job)."""
     run = run_dir(spark, "outbox_ready", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint")
-    current = current_rows(spark, f"{run}/tables/outbox_state", ["outbox_id"])
+    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint", ["outbox_id"])
+    current = current_rows(spark, f"{run}/tables/outbox_state")
     (outbox,) = tables(spark, root, "mail_outbox")
     return ready_from_state(current, _due(outbox, as_of))
 
@@ -110,8 +110,8 @@ def outbox_final_state(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     run = run_dir(spark, "outbox_final_state", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint")
-    return current_rows(spark, f"{run}/tables/outbox_state", ["outbox_id"]) \
+    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint", ["outbox_id"])
+    return current_rows(spark, f"{run}/tables/outbox_state") \
         .select(*FINAL_STATE_COLUMNS)
 
 
@@ -199,8 +199,8 @@ def outbox_dedupe(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     run = run_dir(spark, "outbox_dedupe", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(earliest_versions(stream), f"{run}/tables/first_versions", f"{run}/checkpoint")
-    first = current_rows(spark, f"{run}/tables/first_versions", ["outbox_id"])
+    run_to_table(earliest_versions(stream), f"{run}/tables/first_versions", f"{run}/checkpoint", ["outbox_id"])
+    first = current_rows(spark, f"{run}/tables/first_versions")
     return duplicate_pairs(first)
 
 
@@ -243,8 +243,8 @@ def outbox_failure_rate(spark: SparkSession, root: str, out_dir: str | None = No
     """
     run = run_dir(spark, "outbox_failure_rate", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(hourly_failures(stream), f"{run}/tables/hourly", f"{run}/checkpoint")
-    return with_rate(current_rows(spark, f"{run}/tables/hourly", ["window_start"]))
+    run_to_table(hourly_failures(stream), f"{run}/tables/hourly", f"{run}/checkpoint", ["window_start"])
+    return with_rate(current_rows(spark, f"{run}/tables/hourly"))
 
 
 OUTBOX_FAILURE_RATE_SQL = f"""

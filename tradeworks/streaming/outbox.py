@@ -6,10 +6,12 @@ row).  The stream de-duplicates exact repeats, folds every version of an
 in the state store and is restored from the checkpoint on restart), and
 emits the changed keys of each micro-batch in update mode.
 
-The sink appends each micro-batch's changed rows to a keyed table, in its
-own ``batch_id=N`` folder written once: a micro-batch replayed after a
-failure finds its committed folder and adds nothing.  The current table is
-the latest batch's row per key.
+The sink merges each micro-batch's changed rows into a table with one row per
+key.  Every merge writes the whole new table to its own ``batch_id=N`` folder
+and leaves the one before as it is, so readers never see half a merge, and a
+micro-batch replayed after a failure finds its committed folder and adds
+nothing.  Only the newest folder is current; older ones are history that can
+be removed between runs.
 """
 
 from __future__ import annotations
@@ -74,25 +76,32 @@ def fold_versions(outbox: DataFrame) -> DataFrame:
     return state_columns(outbox.dropDuplicates().groupBy("outbox_id").agg(*state_aggregates()))
 
 
-def upsert_sink(table_dir: str):
-    """foreachBatch function appending each micro-batch's changed rows under batch_id=N."""
+def merge_sink(table_dir: str, key: Sequence[str]):
+    """foreachBatch function merging each micro-batch's rows into the table that the one before left."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{table_dir}/batch_id={batch_id}")
+        merged = batch
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema(batch.schema).parquet(f"{table_dir}/batch_id={batch_id - 1}")
+            # The batch is read once only: reading it again would run its stateful operators again.
+            both = before.withColumn("__changed", F.lit(0)).unionByName(batch.withColumn("__changed", F.lit(1)))
+            merged = first_per_group(both, list(key), ["__changed"], [c for c in batch.columns if c not in key],
+                                     largest=True).select(*batch.columns)
+        write_once(merged, f"{table_dir}/batch_id={batch_id}")
     return write
 
 
-def run_to_table(stream: DataFrame, table_dir: str, checkpoint: str, output_mode: str = "update",
-                 name: str | None = None) -> None:
-    """Run a streaming query over everything available now into a keyed batch table."""
+def run_to_table(stream: DataFrame, table_dir: str, checkpoint: str, key: Sequence[str],
+                 output_mode: str = "update", name: str | None = None) -> None:
+    """Run a streaming query over everything available now into a table with one row per ``key``."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint) \
-                   .foreachBatch(upsert_sink(table_dir)).trigger(availableNow=True)
+                   .foreachBatch(merge_sink(table_dir, key)).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
 
 
-def current_rows(spark: SparkSession, table_dir: str, key: Sequence[str]) -> DataFrame:
-    """Latest row per key across all written micro-batches."""
-    t = spark.read.parquet(table_dir)
-    cols = [c for c in t.columns if c not in key and c != "batch_id"]
-    return first_per_group(t, list(key), ["batch_id"], cols, largest=True)
+def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table as the newest micro-batch left it."""
+    merges = spark.read.parquet(table_dir)
+    newest = merges.agg(F.max("batch_id")).first()[0]
+    return merges.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
