@@ -148,11 +148,12 @@ def test_tokens_dumps_positions_and_numbers(spark):
 def test_phone_format(spark):
     # made-up rows for the test
     df = spark.createDataFrame([("010-1234-5678", "KR"), ("+1 (415) 555-0100", "US"), ("n/a", "KR"),
-                                ("12345", "DE"), ("555 0100", "XX")], "tel string, cc string")
+                                ("12345", "DE"), ("555 0100", "XX"), ("06 555 0100", "IT"),
+                                ("01 55 50 10 00", "FR")], "tel string, cc string")
     f, v = workflow.format_phone(F.col("tel"), F.col("cc"))
     got = [(r.f, r.v) for r in df.select(f.alias("f"), v.alias("v")).collect()]
-    assert got == [("+82 1012345678", True), ("+14155550100", True), (None, False), (None, False),
-                   (None, False)]
+    assert got == [("+82 10 1234 5678", True), ("+14155550100", True), (None, False), (None, False),
+                   (None, False), ("+39 06 555 0100", True), ("+33 1 55 50 10 00", True)]
 
 
 def _rows(df):

@@ -465,6 +465,22 @@ DIALLING_CODES = {
     "PL": "48", "SA": "966", "SG": "65", "TH": "66", "TR": "90", "TW": "886", "US": "1",
     "VN": "84", "ZA": "27",
 }
+# How national numbers are spaced: sizes of the groups after the first, and the countries that write them so.
+# Countries whose area codes vary in length (BR, DE, GB) have no fixed groups.
+PHONE_GROUPS = {
+    (4,): ("HK", "SG"),
+    (5,): ("IN",),
+    (8,): ("NL",),
+    (3, 3): ("AU", "ES", "PL", "TW"),
+    (3, 4): ("AE", "CA", "IT", "MY", "PH", "SA", "TH", "US", "VN", "ZA"),
+    (4, 4): ("CL", "CN", "EG", "ID", "JP", "KR", "MX"),
+    (3, 2, 2): ("TR",),
+    (2, 2, 2, 2): ("FR",),
+}
+
+
+def _group_pattern(sizes: tuple[int, ...]) -> str:
+    return "^([0-9]+)" + "".join(f"([0-9]{{{n}}})" for n in sizes) + "$"
 
 
 def format_phone(tel: Column, country: Column) -> tuple[Column, Column]:
@@ -472,7 +488,8 @@ def format_phone(tel: Column, country: Column) -> tuple[Column, Column]:
 
     Numbers written with a leading '+' are taken as international as they
     are; others get the dialling code of the country with the national
-    trunk '0' dropped.  Valid numbers use only phone characters and have 7 to
+    trunk '0' dropped (in Italy it is part of the number) and the country's
+    spacing.  Valid numbers use only phone characters and have 7 to
     15 digits in international form, or a 6 to 14 digit national part for a
     known country; invalid ones format to NULL.
     """
@@ -482,13 +499,18 @@ def format_phone(tel: Column, country: Column) -> tuple[Column, Column]:
     chars_ok = t.rlike(r"^\+?[0-9 ()\-]+$")
     cc = codes[F.upper(F.trim(country))]
     intl = t.startswith("+")
-    national = F.regexp_replace(digits, r"^0+", "")
+    land = F.upper(F.trim(country))
+    national = F.when(land == "IT", digits).otherwise(F.regexp_replace(digits, r"^0+", ""))
+    spaced = national
+    for sizes, lands in PHONE_GROUPS.items():
+        groups = " ".join(f"${i + 1}" for i in range(len(sizes) + 1))
+        spaced = F.when(land.isin(*lands), F.regexp_replace(national, _group_pattern(sizes), groups)).otherwise(spaced)
     full = F.when(intl, digits).otherwise(F.concat(cc, national))
     national_ok = F.length(national).between(6, 14) & cc.isNotNull() & (F.length(full) <= 15)
     valid = F.coalesce(chars_ok & F.when(intl, F.length(digits).between(7, 15)).otherwise(national_ok),
                        F.lit(False))
     formatted = F.when(valid & intl, F.concat(F.lit("+"), digits)) \
-                 .when(valid, F.concat(F.lit("+"), cc, F.lit(" "), national))
+                 .when(valid, F.concat(F.lit("+"), cc, F.lit(" "), spaced))
     return formatted, valid
 
 
@@ -511,18 +533,24 @@ def phone_format(spark: SparkSession, root: str) -> DataFrame:
 _CC_SQL = "CASE upper(trim(country_code)) " + " ".join(
     f"WHEN '{k}' THEN '{v}'" for k, v in DIALLING_CODES.items()) + " END"
 
+_SPACED_SQL = "CASE " + " ".join(
+    f"WHEN upper(trim(country_code)) IN {str(lands).replace(',)', ')')} THEN regexp_replace(national, "
+    f"'{_group_pattern(sizes)}', '{' '.join(chr(92) + str(i + 1) for i in range(len(sizes) + 1))}')"
+    for sizes, lands in PHONE_GROUPS.items()) + " ELSE national END"
+
 PHONE_FORMAT_SQL = rf"""
 WITH u AS (SELECT 'client' kind, client_id id, country_code, client_tel raw FROM client_master
            UNION ALL SELECT 'buyer', b.buyer_id, c.country_code, b.buyer_tel FROM buyer_master b
            LEFT JOIN client_master c ON c.client_id = b.client_id),
 p AS (SELECT *, trim(raw) t, regexp_replace(trim(raw), '[^0-9]', '', 'g') digits, {_CC_SQL} cc FROM u
       WHERE raw IS NOT NULL),
-q AS (SELECT *, starts_with(t, '+') intl, regexp_replace(digits, '^0+', '') national FROM p),
+q AS (SELECT *, starts_with(t, '+') intl, CASE WHEN upper(trim(country_code)) = 'IT' THEN digits
+        ELSE regexp_replace(digits, '^0+', '') END national FROM p),
 v AS (SELECT *, coalesce(regexp_full_match(t, '\+?[0-9 ()\-]+') AND CASE WHEN intl THEN length(digits) BETWEEN 7 AND 15
         ELSE length(national) BETWEEN 6 AND 14 AND cc IS NOT NULL AND length(cc || national) <= 15 END, false) valid
       FROM q)
 SELECT kind, id, country_code, raw,
-  CASE WHEN valid AND intl THEN '+' || digits WHEN valid THEN '+' || cc || ' ' || national END formatted, valid
+  CASE WHEN valid AND intl THEN '+' || digits WHEN valid THEN '+' || cc || ' ' || {_SPACED_SQL} END formatted, valid
 FROM v
 """
 
