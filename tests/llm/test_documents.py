@@ -176,6 +176,16 @@ def test_personal_data_patterns_and_repeated_mentions():
     assert found == base and [text[s:e] for _, s, e in set(spans) - set(base)] == ["jo.9"] and none == []
 
 
+def test_personal_data_without_a_match_and_repeated_user_names():
+    """Made-up addresses and numbers."""
+    field = pii.fit_texts([f"Mail j{chr(97 + i % 26)}.{i}@mail{i}.example or call +1 (8{i}) 555-40{i}. In {1900 + i} there were {i} more, "
+                           f"version {i % 7}.0. Key A{i}B{i}CD." for i in range(10, 90)])
+    texts = ["Call (826) 555-4081 on 2024-01-15.", "Ask anna.berg@firm for 12 copies.", "In 2024 there were 12 lines.",
+             "Write to anna.berg@firm.example or info@firm.example. For more info ask anna.berg, or Anna.Berg's team."]
+    added = [[t[s:e] for _, s, e in spans if (_, s, e) not in base] for t, (base, spans) in zip(texts, pii.find_spans(texts, field))]
+    assert added == [["(826) 555-4081"], ["anna.berg@firm"], [], ["anna.berg", "Anna.Berg"]]
+
+
 def test_pipeline_filters_and_keeps_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:4]:

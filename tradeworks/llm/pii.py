@@ -2,16 +2,18 @@
 
 Patterns find what is written by the book.  The rest (a phone number repeated
 without its plus sign, a user name taken from an address) is found by context:
-the tokens of a document that hold digits or ``@`` form a chain, and tokens
-that are equal or similar are tied together however far apart they stand.
+the tokens of a document that hold digits or ``@``, and the words that repeat
+the user name of an address, form a chain, and tokens that are equal or similar
+are tied together however far apart they stand.
 Loopy message passing over both kinds of ties settles on labels that are
 consistent over the whole document.  Pattern matches are evidence that never
-changes; the field adds spans for other tokens.
+changes; the field adds spans for other tokens, also in texts without any match.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +39,15 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGN = re.compile("[0-9@]")
 _NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,14}+(?![0-9A-Za-z@])")
 _NOT_DIGIT = re.compile("[^0-9]+")
+_GROUP = re.compile("[0-9]+")
+_ADDRESS = re.compile(r"[\w%+-]@[^\W_]")
+_DATE = re.compile(r"(?:[12][0-9]{3}([-./ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./ ])[0-9]{1,2}\2[12][0-9]{3})(?![0-9])")
+_WORD = re.compile(r"[\w.%+-]++(?!@)")
+#: What is left out of a phone number that is written loosely: the plus sign, the calling code, or brackets too.
+_LEFT_OUT = [re.compile(p) for p in (r"^\+", r"^\+[0-9]{1,3}[\x20.-]+", r"^\+[0-9]{1,3}[\x20.-]+|[()]")]
+#: Mailboxes of a function, not a person; as words they are ordinary.
+ROLES = frozenset("abuse admin billing contact feedback hello help info jobs mail marketing news office orders postmaster "
+                  "press privacy sales security service support team webmaster".split())
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -69,13 +80,30 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _repeated_names(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Where words stand that repeat the user name of a matched address; initials and names of functions don't count."""
+    names = {text[s:e].partition("@")[0].strip(".%+-").lower() for k, s, e in spans if k == 0}
+    names = {n for n in names - ROLES if len(n) > 2 and re.search("[a-z]", n)}
+    found = []
+    for m in _WORD.finditer(text) if names else ():
+        if (word := m.group().strip(".%+-")).lower() in names:
+            start = m.start() + m.group().index(word)
+            found.append((start, start + len(word)))
+    return found
+
+
 def _tokens(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
-    """(label, start, end) of pattern matches and of the other tokens with digits or ``@``, in text order; label 0 is none."""
-    tokens, taken, end = [], sorted((s, e, k + 1) for k, s, e in spans), 0
+    """(label, start, end) of pattern matches, repeated user names and other tokens with digits or ``@``, in text order; label 0 is none."""
+    tokens, end = [], 0
+    taken = sorted([*((s, e, k + 1) for k, s, e in spans), *((s, e, 0) for s, e in _repeated_names(text, spans))])
     for start, stop, label in [*taken, (len(text), len(text), -1)]:
         while sign := _SIGN.search(text, end, start):
             first = last = sign.start()
+            if date := _DATE.match(text, first, start):
+                tokens.append((0, first, end := date.end()))
+                continue
             if (number := _NUMBER.match(text, first, start)) and not text[first - 1:first].isalnum():
+                first -= first > end and text[first - 1] == "(" and ")" in number.group()
                 tokens.append((0, first, end := number.end()))  # written in groups
                 continue
             while first > end and not text[first - 1].isspace():
@@ -88,7 +116,7 @@ def _tokens(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
             while text[last - 1] in "\"')]}>.,;:!?" and last > first + 1:
                 last -= 1
             tokens.append((0, first, last))
-        if label > 0 and start >= end:
+        if label >= 0 and start >= end:
             tokens.append((label, start, stop))
         end = max(end, stop)
     return tokens
@@ -103,13 +131,16 @@ def _key(word: str) -> str:
 
 
 def _shape(word: str) -> list[int]:
-    """Features of a token's form, as numbers of set columns."""
-    digits = sum(map(word.count, "0123456789"))
+    """Features of a token's form, as numbers of set columns; digits in an address say nothing."""
+    address = bool(_ADDRESS.search(word))
+    groups = [] if address else _GROUP.findall(word)
+    digits = sum(map(len, groups))
     return [min(digits, 20), 21 + min(word.count("."), 4), 26 + min(len(word) - digits, 9) // 3,
-            30 + ("@" in word), 32 + word.startswith("+"), 34 + bool(re.search("[A-Za-z]", word)), 36]
+            30 + address, 32 + word.startswith("+"), 34 + bool(re.search("[A-Za-z]", word)), 36,
+            37 + min(len(groups), 5), 43 + min(len(groups[-1]) if groups else 0, 6), 50 + bool(_DATE.match(word))]
 
 
-N_SHAPES, N_LABELS = 37, len(KINDS) + 1
+N_SHAPES, N_LABELS = 52, len(KINDS) + 1
 
 
 @dataclass
@@ -123,20 +154,26 @@ class Graph:
 
 
 def build_graph(documents: list[tuple[str, list[tuple[int, int, int]]]]) -> Graph:
-    """One graph for all documents; each token is tied to the one before it and to the last similar one."""
+    """One graph for all documents; each token is tied to the one before it and to a similar one.
+
+    That is the first similar one that a pattern matched, so that a mention is as sure as any other
+    however often it is repeated, or else the last similar one.
+    """
     shapes, labels, chain, skip = [], [], [], []
     for text, tokens in documents:
+        keys, first = [_key(text[start:end]) for _, start, end in tokens], len(labels)
+        matched = {keys[i]: first + i for i in reversed(range(len(tokens))) if tokens[i][0]}
         seen: dict[str, int] = {}
         for i, (label, start, end) in enumerate(tokens):
-            word, node = text[start:end], len(labels)
+            word, node = text[start:end], first + i
             if i:
                 chain.append((node - 1, node))
-            if (key := _key(word)) in seen:
-                skip.append((seen[key], node))
-            seen[key] = node
+            if (near := matched.get(keys[i], seen.get(keys[i], node))) != node:
+                skip.append((near, node))
+            seen[keys[i]] = node
             shapes.append(_shape(word))
             labels.append(label)
-    return Graph(np.array(shapes, int).reshape(-1, 7), np.array(labels, int),
+    return Graph(np.array(shapes, int).reshape(-1, 10), np.array(labels, int),
                  np.array(chain, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2))
 
 
@@ -180,6 +217,7 @@ def fit_field(graph: Graph, steps: int = 150, rate: float = 0.5, ridge: float =
     n, truth = max(1, len(graph.labels)), np.eye(N_LABELS)[graph.labels]
     a, b = graph.chain.T
     p, q = graph.skip.T
+    speed = np.zeros_like(field.shapes), np.zeros_like(field.chain)
     for _ in range(steps):
         score = field.shapes[graph.shapes].sum(1)
         np.add.at(score, b, field.chain[graph.labels[a]])
@@ -193,33 +231,68 @@ def fit_field(graph: Graph, steps: int = 150, rate: float = 0.5, ridge: float =
             np.add.at(shapes, column, miss)
         np.add.at(chain, graph.labels[a], miss[b])
         np.add.at(chain.T, graph.labels[b], miss[a])
-        field.shapes += rate * (shapes / n - ridge * field.shapes)
-        field.chain += rate * (chain / n - ridge * field.chain)
+        # Momentum reaches the weights of rare shapes in as many steps.
+        speed = (0.9 * speed[0] + rate * (shapes / n - ridge * field.shapes), 0.9 * speed[1] + rate * (chain / n - ridge * field.chain))
+        field.shapes += speed[0]
+        field.chain += speed[1]
         # Similar tokens are evidence for each other, never against: the weight stays at its prior or above.
         field.agree = max(LEAST_AGREEMENT, field.agree + rate * float((miss[q] * truth[p]).sum() + (miss[p] * truth[q]).sum()) / n)
     return field
 
 
+def _loosely(text: str, tokens: list[tuple[int, int, int]], form: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The tokens as people also write them: phone numbers without plus sign, addresses without a dot in their domain."""
+    words, loose, size = [], [], 0
+    for label, start, end in tokens:
+        word = text[start:end]
+        if label == 1 + KINDS.index("email"):
+            word = word[:word.index(".", word.index("@"))]
+        elif label == 1 + KINDS.index("phone"):
+            word = _LEFT_OUT[form % len(_LEFT_OUT)].sub("", word)
+        words.append(word)
+        loose.append((label, size, size := size + len(word)))
+    return "".join(words), loose
+
+
+def fit_texts(texts: Iterable[str]) -> SkipChainField:
+    """Fit the field on texts labelled by the patterns, each as it is and written loosely.
+
+    Without the loose copies the field would only learn that whatever no pattern matches is nothing.
+    """
+    documents = [(t, _tokens(t, pattern_spans(t))) for t in texts]
+    return fit_field(build_graph([*documents, *(_loosely(*d, form) for form, d in enumerate(documents))]))
+
+
 def fit_personal_data(documents: DataFrame) -> SkipChainField:
-    """Fit the field on at most SAMPLE_TEXTS texts with digits or ``@``, labelled by the patterns."""
+    """Fit the field on at most SAMPLE_TEXTS texts with digits or ``@``."""
     sample = documents.select("text").filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS)) \
         .orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS)
-    return fit_field(build_graph([(t, _tokens(t, pattern_spans(t))) for t, in sample.toLocalIterator()]))
+    return fit_texts(t for t, in sample.toLocalIterator())
+
+
+def _possible(kind: int, word: str, names: set[str]) -> bool:
+    """Whether a word can be of a kind at all; ``names`` are the keys of the text's addresses."""
+    if KINDS[kind] == "email":
+        return bool(_ADDRESS.search(word)) or _key(word) in names
+    if KINDS[kind] == "phone":
+        return 7 <= len(_NOT_DIGIT.sub("", word)) <= 15 and not re.search("[A-Za-z@]", word) and not _DATE.match(word)
+    return any(k == kind for k, _, _ in pattern_spans(word))  # a match but for the digits beside it
 
 
 def find_spans(texts: list[str], field: SkipChainField) -> list[tuple[list[Span], list[Span]]]:
     """For each text the pattern spans, and all spans with those that the field adds."""
     found = [pattern_spans(t) for t in texts]
     tokens = [_tokens(t, spans) for t, spans in zip(texts, found)]
-    # A text in which no pattern matched has nothing to be consistent with.
-    open_ = [i for i, t in enumerate(tokens) if found[i] and any(label == 0 for label, _, _ in t)]
+    open_ = [i for i, t in enumerate(tokens) if any(label == 0 for label, _, _ in t)]
     added: list[list[Span]] = [[] for _ in texts]
     if open_:
         chance = field.marginals(build_graph([(texts[i], tokens[i]) for i in open_]))
         best, node = chance[:, 1:].argmax(1), 0
         for i in open_:
-            for label, start, end in tokens[i]:
-                if not label and chance[node, best[node] + 1] >= SURE:
+            words = [texts[i][start:end] for _, start, end in tokens[i]]
+            names = {_key(w) for w in words if _ADDRESS.search(w)}
+            for (label, start, end), word in zip(tokens[i], words):
+                if not label and chance[node, best[node] + 1] >= SURE and _possible(int(best[node]), word, names):
                     added[i].append((int(best[node]), start, end))
                 node += 1
     return [(spans, sorted(spans + more)) for spans, more in zip(found, added)]
