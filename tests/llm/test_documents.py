@@ -57,6 +57,16 @@ def test_near_duplicates_match_brute_force(spark):
         [(len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_full_buckets_of_short_texts_are_compared_in_small_blocks(spark):
+    members = spark.range(9_000).select(F.lit(1).alias("band"), F.col("id").alias("doc_id"), F.col("id").alias("component"))
+    sets = spark.range(9_000).select(F.col("id").alias("doc_id"), F.array(F.col("id"), F.lit(-1).cast("long")).alias("items"))
+    tasks = near_dedup._block_pairs(members, sets).groupBy("low", "high", "block").count().collect()
+    assert max(r["count"] for r in tasks) < 1.1 * near_dedup.BLOCK_DOCUMENTS
+    size = {r["block"]: r["count"] for r in tasks}
+    assert sum(size.values()) == 9_000
+    assert {(r["low"], r["high"]) for r in tasks} == {(a, b) for a in size for b in size if a <= b}
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b")], "doc_id long, text string")
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0

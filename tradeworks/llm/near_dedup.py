@@ -38,8 +38,8 @@ MAX_BITS_APART = 36
 #: Ids that may be sent to every executor: about 30 MB.
 BROADCAST_IDS = 1_000_000
 LEADER_ROUNDS = 2
-#: Shingles in one block of a bucket, about 12 MB.
-BLOCK_SHINGLES = 1_500_000
+#: Shingles in one block of a bucket, about 12 MB, and documents: two blocks are compared in matrices of documents by documents.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_500_000, 2_000
 _COLUMNS = 4096
 
 
@@ -135,6 +135,17 @@ def _common(sets_x: list[np.ndarray], sets_y: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every bucket's documents once for each pair (low, high) of blocks that their own block is in."""
+    sized = members.select("band", "doc_id", "component").join(sets, "doc_id")
+    blocks = members.join(sets.select("doc_id", F.size("items").alias("n")), "doc_id").groupBy("band").agg(
+        F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("n") / BLOCK_DOCUMENTS)).alias("blocks"))
+    dealt = sized.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return dealt.select("band", "low", "high", "block", "component", "items")
+
+
 def _crossing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between groups that share a bucket, from comparing its documents block by block.
 
@@ -152,13 +163,7 @@ def _crossing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         i, j = np.nonzero((common * 100 >= (total - common) * percent) & np.not_equal.outer(ours, theirs))
         return pd.DataFrame(spanning_links(ours[i].tolist(), theirs[j].tolist()), columns=["node", "near"], dtype="int64")
 
-    sized = members.select("band", "doc_id", "component").join(sets, "doc_id")
-    blocks = members.join(sets.select("doc_id", F.size("items").alias("n")), "doc_id") \
-        .groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    dealt = sized.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    return dealt.select("band", "low", "high", "block", "component", "items") \
+    return _block_pairs(members, sets) \
         .groupBy("band", "low", "high").applyInPandas(compare, "node long, near long")
 
 
