@@ -174,6 +174,19 @@ def test_licence_phrases_match_a_direct_search(spark):
     assert found[-1]["labels"] == "mit" and found[-1]["n_base"] == 0
 
 
+def test_licence_notices_are_told_apart_by_version_and_terms(spark):
+    gnu = "This work is licensed under the GNU"
+    texts = {f"{gnu} General Public License version 2": "gpl,gpl-2.0", f"{gnu} General Public License, version 3.": "gpl,gpl-3.0",
+             f"{gnu} General Public License v3": "gpl,gpl-3.0", f"{gnu} General Public License": "gpl",
+             f"{gnu} Lesser General Public License version 2.1": "gpl,lgpl-2.1",
+             "Licensed under CC BY-NC 3.0": "cc-by,cc-by-nc", "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+             "Licensed under CC BY 4.0": "cc-by", "Licensed under the Apache License, Version 1.1": "apache-1.1",
+             "Licensed under the Apache License, Version 2.0": "apache-2.0",
+             "This Source Code Form is subject to the terms of the Eclipse Public License": ""}
+    found = license_scan.license_notices(_documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert {t: r["labels"] for t, r in zip(texts, found, strict=True)} == texts
+
+
 def test_personal_data_patterns_and_repeated_mentions():
     """Made-up addresses and numbers."""
     text = "Mail jo.9@mail.example or call +1 (826) 555-4081. Card 4111 1111 1111 1111, host 10.0.0.1; jo.9 wrote 12 lines."

@@ -5,8 +5,9 @@ positions of the same pair in the licence templates.  Hits of one template
 whose position in the text minus position in the template agree lie on one
 diagonal.  A diagonal that holds all pairs of a template is an exact copy;
 diagonals next to each other are merged, so a copy with words added or left
-out still gathers its votes, and is reported when enough of the template is
-covered.
+out still gathers its votes.  It is reported when enough of the template is
+covered and the words that tell the notice from similar ones, such as the
+version, stand in it as in the template.
 """
 
 from __future__ import annotations
@@ -21,16 +22,24 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Longer notices, which may differ in some words, and their labels.
+#: Longer notices, which may differ in some words, and their labels.  Words joined by ``_`` tell
+#: a notice from similar ones and must stand together.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the apache license version_2 0": "apache-2.0",
+    "licensed under the apache license version_1_1": "apache-1.1",
+    "licensed under the apache license version_1_0": "apache-1.0",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this source code form is subject to the terms of the mozilla_public license": "mpl",
+} | {
+    f"this work is licensed under {name} public {sign}{version}": f"{label}-{version.replace('_', '.') if '_' in version else version + '.0'}"
+    for name, label, versions in (("the gnu_general", "gpl", "123"), ("the_general", "gpl", "123"),
+                                  ("the gnu_lesser general", "lgpl", ("2_1", "3")), ("the gnu_affero general", "agpl", "3"))
+    for version in versions for sign in ("license version_", "license_v")
+} | {
+    f"licensed under cc by_{terms}_{then}": f"cc-by-{terms.replace('_', '-')}"
+    for terms in ("nc", "sa", "nd", "nc_sa", "nc_nd") for then in ("1", "2", "3", "4", "version", "license")
 }
 
 #: Everything but ASCII letters and digits and characters beyond ASCII separates words.
@@ -43,12 +52,15 @@ def _templates(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataF
     rows = []
     for exact, texts in ((True, phrases), (False, notices)):
         for text, label in texts.items():
-            words = text.split()
+            words = text.replace("_", " ").split()
+            parts = [len(part.split("_")) for part in text.split()]
+            ends = {sum(parts[:i + 1]) - 1 for i in range(len(parts))}
+            needed = [i for i in range(len(words) - 1) if i not in ends]
             if len(words) < 2:
                 raise ValueError(f"a template needs two words: {text!r}")
-            rows += [(f"{int(exact)} {text}", label, exact, len(words), i, words[i], words[i + 1])
+            rows += [(f"{int(exact)} {text}", label, exact, len(words), needed, i, words[i], words[i + 1])
                      for i in range(len(words) - 1)]
-    known = spark.createDataFrame(rows, "template string, label string, exact boolean, width int, at int, a string, b string")
+    known = spark.createDataFrame(rows, "template string, label string, exact boolean, width int, needed array<int>, at int, a string, b string")
     return known.withColumn("gram", F.xxhash64("a", "b"))
 
 
@@ -60,7 +72,7 @@ def license_notices(documents: DataFrame, phrases: dict[str, str] | None = None,
     Returns doc_id, n_words, n_base (places where one of ``phrases`` stands
     exactly), first_word and last_word (least and largest start of those),
     base_labels, labels (also those of ``notices`` that are covered by
-    ``coverage`` or more), both distinct, sorted and comma-joined, and score
+    ``coverage`` or more and have the words that tell them apart), both distinct, sorted and comma-joined, and score
     (best coverage of any template, 0 to 1).  Texts without notices have
     counts of 0, null starts and empty labels; a null text is empty.
     """
@@ -73,25 +85,26 @@ def license_notices(documents: DataFrame, phrases: dict[str, str] | None = None,
     grams = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), grams.alias("grams")) \
         .select("doc_id", "row", F.posexplode("grams").alias("pos", "gram"))
     # The templates are the two constants above: some hundred rows.
-    hits = grams.join(F.broadcast(templates.select("gram", "template", "label", "exact", "width", "at")), "gram", "left") \
+    hits = grams.join(F.broadcast(templates.select("gram", "template", "label", "exact", "width", "needed", "at")), "gram", "left") \
         .filter("template IS NOT NULL OR pos = 0")
     diagonals = hits.withColumn("diagonal", F.when(F.col("pos") > 0, F.col("pos") - 1 - F.col("at"))) \
         .withColumn("n_words", F.when(F.col("pos") == 0, F.col("gram"))) \
-        .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "width", "diagonal") \
+        .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "width", "needed", "diagonal") \
         .agg(F.collect_set("at").alias("voted"))
 
     by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(by_template)
     merged = diagonals.withColumn("copy", F.sum(F.when(gap <= NEIGHBOURS, 0).otherwise(1)).over(by_template)) \
         .withColumn("whole", F.size("voted") == F.col("width") - 1)
-    spans = merged.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "width", "copy") \
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("votes"),
+    spans = merged.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "width", "needed", "copy") \
+        .agg(F.array_distinct(F.flatten(F.collect_list("voted"))).alias("voted"),
              F.count_if("whole").alias("places"),
              F.min(F.when(F.col("whole"), F.col("diagonal"))).alias("first"),
              F.max(F.when(F.col("whole"), F.col("diagonal"))).alias("last"))
-    covered = F.col("votes") / (F.col("width") - 1)
+    covered = F.size("voted") / (F.col("width") - 1)
+    verified = F.size(F.array_except("needed", "voted")) == 0
     base = F.col("exact") & (F.col("places") > 0)
-    found = base | ~F.col("exact") & (covered >= coverage)
+    found = base | ~F.col("exact") & (covered >= coverage) & verified
 
     def joined(condition):
         return F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
