@@ -222,3 +222,11 @@ def test_positions_default_and_admin_visibility(spark):
         user = spark.createDataFrame([(7, role, 5)], "staff_id bigint, role string, team_id bigint")
         got = sorted(r.client_id for r in staff.visible_clients_for(clients, docs, user).collect())
         assert got == want, role
+
+
+def test_resend_requests_with_gaps_are_walked_apart(spark):
+    requests = spark.range(400).selectExpr("1L outbox_id", "TIMESTAMP '2026-01-01' + make_interval(0, 0, 0, 0, 0, 10 * (id div 2), id % 2) requested_at")
+    runs = workflow.request_runs(requests, F.expr("INTERVAL 10 MINUTES")).selectExpr("size(__times) n").collect()
+    assert sum(r["n"] for r in runs) == 400 and max(r["n"] for r in runs) == 400
+    apart = workflow.request_runs(requests, F.expr("INTERVAL 9 MINUTES")).selectExpr("size(__times) n").collect()
+    assert [r["n"] for r in apart] == [2] * 200

@@ -384,6 +384,18 @@ def upsert_masters(current: DataFrame, changes: DataFrame, code: str, id_col: st
 
 # ---------------------------------------------------------------- resend requests
 
+def request_runs(requests: DataFrame, wait: Column) -> DataFrame:
+    """(outbox_id, __times): each mail's request times, split wherever ``wait`` or more lies between two.
+
+    The request after such a gap is always accepted, so every run can be walked by itself.
+    """
+    by_mail = Window.partitionBy("outbox_id").orderBy("requested_at")
+    opens = F.col("requested_at") >= F.lag("requested_at").over(by_mail) + wait
+    return requests.filter(F.col("requested_at").isNotNull()).select("outbox_id", "requested_at").distinct() \
+        .withColumn("__opens", F.coalesce(opens.cast("int"), F.lit(0))).withColumn("__run", F.sum("__opens").over(by_mail)) \
+        .groupBy("outbox_id", "__run").agg(F.array_sort(F.collect_list("requested_at")).alias("__times")).drop("__run")
+
+
 def guard_resends(requests: DataFrame, outbox: DataFrame, in_flight: str = "10 minutes") -> DataFrame:
     """Accept (request_id, outbox_id, requested_at) resend requests only for failed mails.
 
@@ -393,15 +405,15 @@ def guard_resends(requests: DataFrame, outbox: DataFrame, in_flight: str = "10 m
     """
     state = fold_versions(outbox).select("outbox_id", F.col("state").alias("__state"))
     wait = F.expr(f"INTERVAL {in_flight}")
-    # one mail's requests are few; walking them in order keeps the times that were accepted
-    times = requests.groupBy("outbox_id").agg(F.array_sort(F.collect_set("requested_at")).alias("__times"))
+    # walking a run in order keeps the times that were accepted
     accepted = F.aggregate("__times", F.slice("__times", 1, 1), lambda done, t: F.when(
         t >= F.element_at(done, -1) + wait, F.array_append(done, t)).otherwise(done))
+    taken = request_runs(requests, wait).select("outbox_id", F.explode(accepted).alias("requested_at")).withColumn("__taken", F.lit(True))
     first = requests.groupBy("outbox_id", "requested_at").agg(F.min("request_id").alias("__first"))
     j = requests.join(state, "outbox_id", "left") \
-        .join(times.select("outbox_id", accepted.alias("__accepted")), "outbox_id", "left") \
+        .join(taken, ["outbox_id", "requested_at"], "left") \
         .join(first, ["outbox_id", "requested_at"], "left")
-    busy = ~F.coalesce(F.array_contains("__accepted", F.col("requested_at")) & (F.col("request_id") == F.col("__first")), F.lit(True))
+    busy = ~F.coalesce(F.when(F.col("requested_at").isNotNull(), F.coalesce("__taken", F.lit(False))) & (F.col("request_id") == F.col("__first")), F.lit(True))
     reason = F.when(F.col("__state").isNull(), "unknown_mail") \
               .when(F.col("__state") == "sent", "already_sent") \
               .when(F.col("__state") != "failed", "not_failed") \
