@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeworks.llm import (decontaminate, embedding_dedup, license_scan, near_dedup, packing, pii, token_counts,
-                            token_files, toxicity, url_filter)
+from tradeworks.llm import (alignment, decontaminate, embedding_dedup, license_scan, near_dedup, packing, pii,
+                            secret_scan, token_counts, token_files, toxicity, url_filter)
 from tradeworks.session import run_dir
 
 #: Tokens from which a document doesn't fit a context window.
@@ -104,15 +104,34 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     return embedding_dedup.similar_vectors(table(spark, root, "embeddings"))
 
 
+def _listed(kinds: tuple[str, ...], spans: str) -> F.Column:
+    """Spans as text: ``kind:start:end``, comma-joined."""
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+
+def _span_digests(found: DataFrame, kinds: tuple[str, ...], counted: int) -> DataFrame:
+    """Per document the number of pattern spans of the first ``counted`` kinds, a digest of these spans, and all spans."""
+    counts = [F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(kinds[:counted])]
+    return found.select("doc_id", *counts, F.sha2(_listed(kinds, "found.base"), 256).alias("base_sha256"),
+                        _listed(kinds, "found.spans").alias("spans"))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds personal data: counts by pattern, a digest of the pattern spans, and all spans."""
     documents = table(spark, root, "documents").select("doc_id", "text")
     found = documents.select("doc_id", pii.personal_data("text", pii.fit_personal_data(documents)).alias("found"))
-    kinds = F.array(*map(F.lit, pii.KINDS))
+    return _span_digests(found, pii.KINDS, 4)
 
-    def listed(spans: str) -> F.Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(pii.KINDS)]
-    return found.select("doc_id", *counts, F.sha2(listed("found.base"), 256).alias("base_sha256"), listed("found.spans").alias("spans"))
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets: counts by pattern, a digest of the pattern spans, and all spans."""
+    found = table(spark, root, "documents").select("doc_id", secret_scan.secrets("text").alias("found"))
+    return _span_digests(found, secret_scan.KINDS, 3)
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens align under a byte-level and a piece tokenizer."""
+    return alignment.token_alignment(table(spark, root, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
+                                     _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
