@@ -144,6 +144,24 @@ def test_token_files_give_back_every_id(spark, tmp_path):
     for row, want in zip(found, ids, strict=True):
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(want), zlib.crc32(np.array(want, "<u4").tobytes()))
         start += len(want)
+    draw = random.Random(3)
+    ranges = [(i, draw.randint(-1, len(w)), draw.randint(0, len(w) + 3)) for i, w in enumerate(ids) for _ in range(3)] + [(10_000, 0, 5), (1, None, 2)]
+    asked = spark.createDataFrame(ranges, "doc_id long, first int, last int")
+    parts = token_files.read_token_ranges(spark, f"{tmp_path}/ids", model, asked).collect()
+    assert len(parts) == 3 * len(ids)
+    assert all(r["ids"] == ids[r["doc_id"]][r["first"]:max(r["last"], r["first"])] for r in parts)
+
+
+def test_pair_replacement_stops_only_when_no_pair_pays():
+    draw = np.random.default_rng(1)
+    passages = [draw.integers(0, 300, 40) for _ in range(30)]
+    ids = np.concatenate([passages[i] for i in draw.integers(0, 30, 3000)]).astype(np.uint16)
+    starts = np.arange(0, len(ids), 1000)
+    rules, symbols, first = token_files.compress(ids, starts, 50_257)
+    assert (token_files.decompress(symbols, rules, 50_257) == ids).all()
+    pairs = np.setdiff1d(np.arange(len(symbols) - 1), first - 1)
+    _, uses = np.unique(np.stack([symbols[pairs], symbols[pairs + 1]]), axis=1, return_counts=True)
+    assert uses.max() < token_files.LEAST_USES and len(symbols) < len(ids) / 20
 
 
 def test_packing_keeps_conflicts_apart_and_loses_nothing(spark):

@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeworks.llm.byte_level import load_encoding
+from tradeworks.llm.byte_level import UNSURE_SPACE, load_encoding
 from tradeworks.llm.shared import stored
 
 #: Characters of words that a task remembers (about 35 bytes each with what is kept for them), and the longest word remembered.
@@ -36,8 +36,6 @@ BROADCAST_PAIRS = 4_000_000
 FREQUENT_SHARE = 1_000
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-#: A space between other white space isn't sure to begin a token.
-_UNSURE = re.compile(r"  |\s \s|^ | $")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -104,7 +102,7 @@ class Aligner:
         if self.chars > REMEMBERED_CHARS:
             self.known.clear()
             self.chars = 0
-        split = [[t] if _UNSURE.search(t) else t.split(" ") for t in texts]
+        split = [[t] if UNSURE_SPACE.search(t) else t.split(" ") for t in texts]
         new = list(set().union(*split).difference(self.known))
         passing, together, size = [], [], 0
         for word in new:

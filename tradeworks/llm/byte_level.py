@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 
 import tiktoken
 
 #: How texts are split before pairs merge: contractions, words, numbers and other signs with the space before them.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A text without a match begins a token at every space: no space stands at an end, beside another or between other white space.
+UNSURE_SPACE = re.compile(r"  |\s \s|^ | $")
 
 
 def _bytes_of_characters() -> dict[str, int]:
@@ -18,10 +21,11 @@ def _bytes_of_characters() -> dict[str, int]:
 
 
 def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
-    """The file's vocabulary as an encoding whose ``encode_ordinary`` gives the ids that the file's own library gives.
+    """The file's vocabulary as an encoding that gives the ids that the file's own library gives.
 
-    Special tokens are left out, so their strings are ordinary text.  Merges
-    must have rising ids, as pairs are merged in the order of ids.
+    ``encode_ordinary`` takes the strings of special tokens for ordinary text,
+    ``encode`` with ``allowed_special="all"`` for these tokens.  Merges must
+    have rising ids, as pairs are merged in the order of ids.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
@@ -31,6 +35,6 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     if spec["normalizer"] or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) \
             or splitter.get("add_prefix_space") or merged != sorted(merged):
         raise ValueError("not a plain byte-level vocabulary with merges in the order of ids")
-    of, special = _bytes_of_characters(), {t["content"] for t in spec["added_tokens"]}
+    of, special = _bytes_of_characters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(map(of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

@@ -23,6 +23,7 @@ symbols         unsigned 16-bit symbols
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -33,15 +34,17 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from tradeworks.llm.byte_level import UNSURE_SPACE, load_encoding
 
 SCHEMA = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, "
           "first_symbols array<long>, rules binary, rule_lengths binary, symbols binary")
 #: Ids after which a block is closed.  A longer document has a block to itself.
 BLOCK_IDS = 1_000_000
-PASSES, RULES_PER_PASS, LEAST_USES = 4, 3000, 12
-#: Words whose ids a task remembers; about 200 bytes each.
-REMEMBERED_WORDS = 1_500_000
+#: Most rules that one pass adds, and uses from which a rule saves more than it takes (two symbols and a length).
+RULES_PER_PASS, LEAST_USES = 4000, 5
+#: Characters of words whose ids a task remembers (about 20 bytes each), and the longest word remembered.
+REMEMBERED_CHARS, LONGEST_REMEMBERED = 15_000_000, 100
 
 
 class WordEncoder:
@@ -52,42 +55,52 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.base = self.tokenizer.get_vocab_size()
+        self.encoding = load_encoding(tokenizer_file)
+        self.special = re.compile("|".join(map(re.escape, sorted(self.encoding.special_tokens_set))) or "(?!)")
+        self.base = self.encoding.n_vocab
         if self.base > 60_000:
             raise ValueError("blocks hold 16-bit symbols; the vocabulary leaves no room for rules")
-        # Byte-level pieces are written with one character for each byte.
-        self.n_bytes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.base)])
+        self.n_bytes = np.array([len(self.encoding.decode_single_token_bytes(i)) for i in range(self.base)])
         self.known: dict[str, bytes] = {}
+        self.chars = 0
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("H", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        ids = self.encoding.encode(text, allowed_special="all") if self.special.search(text) else self.encoding.encode_ordinary(text)
+        return array("H", ids).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words as one running text and cut its ids where the words' bytes end."""
-        for i in range(0, len(words), 100):
-            some = words[i:i + 100]
-            ids = np.frombuffer(self._whole([" " + " ".join(some)])[0], np.uint16)
+        """Encode new words as running texts and cut their ids where the words' bytes end."""
+        for i in range(0, len(words), 200):
+            some = words[i:i + 200]
+            data = self._whole(" " + " ".join(some))
             ends = np.cumsum([len(w.encode()) + 1 for w in some])
-            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-            data, start = ids.tobytes(), 0
+            cuts = np.searchsorted(np.cumsum(self.n_bytes[np.frombuffer(data, np.uint16)]), ends) + 1
+            start = 0
             for word, cut in zip(some, (2 * cuts).tolist()):
                 self.known[word] = data[start:cut]
                 start = cut
+            self.chars += int(ends[-1])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 16-bit integers."""
-        split, whole = [], []
+        first, split = [], []
         for text in texts:
-            # Spaces that don't stand alone before a word are pieces of their own.
-            first, _, rest = (text, "", "") if "  " in text or text.endswith(" ") else text.partition(" ")
-            whole.append(first)
-            split.append(rest.split(" ") if rest else [])
-        if len(self.known) > REMEMBERED_WORDS:
+            # Spaces that don't stand alone between other signs may be pieces of their own; such texts are encoded whole.
+            # So are texts with very long words, which aren't worth remembering.
+            words = text.split(" ")
+            if UNSURE_SPACE.search(text) or len(max(words, key=len)) > LONGEST_REMEMBERED:
+                words = [text]
+            first.append(self._whole(words[0]))
+            split.append(words[1:])
+        if self.chars > REMEMBERED_CHARS:
             self.known.clear()
-        self._learn(list(set().union(*split).difference(self.known)))
-        return [ids + b"".join(map(self.known.__getitem__, words)) for ids, words in zip(self._whole(whole), split)]
+            self.chars = 0
+        new = set().union(*split).difference(self.known)
+        # White space that begins a word would join the end of the one before it.
+        self._learn([w for w in new if not w[0].isspace()])
+        for word in new.difference(self.known):
+            self._learn([word])
+        return [ids + b"".join(map(self.known.__getitem__, words)) for ids, words in zip(first, split)]
 
 
 @lru_cache(maxsize=2)
@@ -99,14 +112,15 @@ def compress(ids: np.ndarray, starts: np.ndarray, base: int) -> tuple[np.ndarray
     """Re-Pair: (rules, symbols, first symbol of each document).
 
     Every pass counts all neighbouring pairs and replaces the most frequent
-    ones together, left to right; no pair spans two documents.
+    ones together, left to right, until no pair pays for its rule or the 16-bit
+    symbols run out; no pair spans two documents.
     """
     rules = [np.empty((0, 2), np.uint16)]
     symbols, n_rules = ids, 0
     first = np.zeros(len(ids) + 1, bool)
     first[starts] = True
     first = first[:-1]
-    for _ in range(PASSES):
+    while True:
         room = min(RULES_PER_PASS, 65_536 - base - n_rules)
         if len(symbols) < 2 or room <= 0:
             break
@@ -164,6 +178,26 @@ def decompress(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return flat[np.repeat(shift, size) + np.arange(int(size.sum()))]
 
 
+def decompress_range(symbols: np.ndarray, rules: np.ndarray, rule_lengths: np.ndarray, base: int, start: int, stop: int) -> list[int]:
+    """Ids ``start`` to ``stop`` (exclusive) of what ``symbols`` stand for; only rules within this range are expanded."""
+    sizes = np.where(symbols < base, 1, rule_lengths[np.maximum(symbols.astype(np.int64) - base, 0)])
+    ends = np.cumsum(sizes)
+    first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop)
+    at = int(ends[first] - sizes[first]) if first < len(ends) else stop
+    ids, open_ = [], symbols[first:last + 1][::-1].tolist()
+    while open_ and at < stop:
+        symbol = open_.pop()
+        size = 1 if symbol < base else int(rule_lengths[symbol - base])
+        if at + size <= start:
+            at += size
+        elif symbol < base:
+            ids.append(symbol)
+            at += 1
+        else:
+            open_ += rules[symbol - base][::-1].tolist()
+    return ids
+
+
 def _block(part: int, number: int, start: int, docs: list[int], texts: list[bytes], base: int) -> dict:
     ids = np.frombuffer(b"".join(texts), np.uint16)
     lengths = np.array([len(t) // 2 for t in texts], np.int64)
@@ -228,3 +262,28 @@ def read_token_files(spark: SparkSession, path: str, tokenizer_file: str) -> Dat
     documents = blocks.mapInPandas(decoded, "doc_id long, part int, within long, n_tokens long, ids_crc32 long")
     return documents.join(F.broadcast(offsets), "part") \
                     .select("doc_id", (F.col("offset") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def read_token_ranges(spark: SparkSession, path: str, tokenizer_file: str, wanted: DataFrame) -> DataFrame:
+    """Ids ``first`` to ``last`` (exclusive, from 0 in the document) of the documents in ``wanted`` (doc_id, first, last).
+
+    Returns doc_id, first, last and ids, cut at the document's end.  Only the
+    symbols of a document and its block's rules are read into Python.  Unknown
+    documents and null ranges give no row; a doc_id stored or asked for
+    repeatedly gives a row for each combination.
+    """
+    base = load_encoding(tokenizer_file).n_vocab
+
+    @F.pandas_udf("array<int>")
+    def ids(symbols: pd.Series, rules: pd.Series, rule_lengths: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+        return pd.Series([decompress_range(np.frombuffer(s, "<u2"), np.frombuffer(r, "<u2").reshape(-1, 2), np.frombuffer(n, "<u4"), base, a, b)
+                          for s, r, n, a, b in zip(symbols, rules, rule_lengths, first, last)])
+
+    blocks = spark.read.schema(SCHEMA).parquet(path)
+    places = blocks.select("part", "block", "lengths", "first_symbols", F.octet_length("symbols").alias("bytes"), F.posexplode("doc_ids").alias("i", "doc_id"))
+    begin, end = F.get("first_symbols", F.col("i")), F.coalesce(F.get("first_symbols", F.col("i") + 1), F.col("bytes") / 2)
+    places = places.select("part", "block", "doc_id", F.get("lengths", F.col("i")).alias("length"), begin.alias("begin"), end.cast("long").alias("end"))
+    asked = wanted.filter("first is not null and last is not null").select("doc_id", F.greatest("first", F.lit(0)).alias("first"), "last")
+    found = places.join(asked, "doc_id").join(blocks.select("part", "block", "rules", "rule_lengths", "symbols"), ["part", "block"])
+    own = F.expr("substring(symbols, cast(2 * begin + 1 as int), cast(2 * (end - begin) as int))")
+    return found.select("doc_id", "first", "last", ids(own, "rules", "rule_lengths", "first", F.least("last", "length")).alias("ids"))
