@@ -77,17 +77,6 @@ def test_items_snapshot_order_and_empty(spark):
     assert got[2] == []
 
 
-def test_shipment_lock_rejects_changes_after_completion(spark):
-    # made-up rows for the test
-    changes = spark.createDataFrame([(1, 2, "confirmed", dt.datetime(2025, 1, 5)),
-                                     (1, 3, "deleted", dt.datetime(2025, 2, 5)),
-                                     (2, 2, "confirmed", dt.datetime(2025, 3, 1))],
-                                    "po_id bigint, step int, to_status string, at timestamp_ntz")
-    done = spark.createDataFrame([(1, dt.datetime(2025, 2, 1))], "po_id bigint, completed_at timestamp_ntz")
-    got = [(r.po_id, r.step) for r in workflow.lock_violations(changes, done).collect()]
-    assert got == [(1, 3)]
-
-
 def test_collection_completion_only_unpaid(spark):
     # made-up rows for the test
     co = spark.createDataFrame([(1, "unpaid", dt.date(2025, 1, 1), None), (2, "수금완료", dt.date(2025, 1, 1),
@@ -138,8 +127,8 @@ def test_tokens_dumps_positions_and_numbers(spark):
     new_users, new_positions, _ = workflow.simplify_positions(users, positions)
     assert sorted((r.staff_id, r.position_id) for r in new_users.collect()) == [(10, 1), (11, 3), (12, 99)]
     assert sorted(r.position_id for r in new_positions.collect()) == [1, 3, 4]
-    joiners = spark.createDataFrame([(i, dt.date(2025, 3, 1)) for i in range(101)] + [(500, dt.date(2025, 3, 2))],
-                                    "staff_id bigint, join_date date")
+    joiners = spark.createDataFrame([(i, dt.date(2025, 3, 1), None) for i in range(101)] + [(500, dt.date(2025, 3, 2), None)],
+                                    "staff_id bigint, joined_on date, employee_no string")
     nums = {r.staff_id: (r.employee_no, r.status) for r in staff.employee_numbers_for(joiners).collect()}
     assert nums[0] == ("25030101", "assigned") and nums[98] == ("25030199", "assigned")
     assert nums[99] == (None, "rejected_daily_cap") and nums[500] == ("25030201", "assigned")

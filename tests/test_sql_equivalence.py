@@ -23,6 +23,7 @@ from tradeworks.plans import outbox as O
 from tradeworks.plans import quality as Q
 from tradeworks.plans import repair as P
 from tradeworks.plans import rollups as R
+from tradeworks.plans import shipments as SH
 from tradeworks.plans import staff as S
 from tradeworks.plans import workflow as W
 from tradeworks.streaming import notifications as N
@@ -105,7 +106,7 @@ CASES = [
     ("linked_document_edges", K.linked_document_edges, K.LINKED_DOCUMENT_EDGES_SQL),
     ("review_date_coherence", A.review_date_coherence, A.REVIEW_DATE_COHERENCE_SQL),
     ("revision_history", H.revision_history, H.REVISION_HISTORY_SQL),
-    ("po_shipment_status", H.po_shipment_status, H.PO_SHIPMENT_STATUS_SQL),
+    ("po_shipment_status", SH.po_shipment_status, SH.PO_SHIPMENT_STATUS_SQL),
     ("document_timeline", H.document_timeline, H.DOCUMENT_TIMELINE_SQL),
     ("phone_format", W.phone_format, W.PHONE_FORMAT_SQL),
     ("mail_bundle", S.mail_bundle, S.MAIL_BUNDLE_SQL),
@@ -120,9 +121,13 @@ CASES = [
     ("dashboard_kpis", S.dashboard_kpis, S.DASHBOARD_KPIS_SQL),
     ("approval_inbox", A.approval_inbox, A.APPROVAL_INBOX_SQL),
     ("approval_routing", W.approval_routing, W.APPROVAL_ROUTING_SQL),
-    ("issue_on_shipment", W.issue_on_shipment, W.ISSUE_ON_SHIPMENT_SQL),
+    ("issue_on_shipment", SH.issue_on_shipment, SH.ISSUE_ON_SHIPMENT_SQL),
     ("notification_stream", N.notification_feed_stream, A.NOTIFICATION_STREAM_SQL),
-    ("shipment_lock", W.shipment_lock, W.SHIPMENT_LOCK_SQL),
+    ("shipment_lock", SH.shipment_lock, SH.SHIPMENT_LOCK_SQL),
+    ("shipment_notifications", SH.shipment_notifications, SH.SHIPMENT_NOTIFICATIONS_SQL),
+    ("fx_convert", W.fx_convert, W.FX_CONVERT_SQL),
+    ("positions_simplify", W.positions_simplify, W.POSITIONS_SIMPLIFY_SQL),
+    ("position_check", W.position_check, W.POSITION_CHECK_SQL),
     ("restore_from_backup", W.restore_from_backup, W.RESTORE_FROM_BACKUP_SQL),
 ]
 

@@ -34,6 +34,12 @@ COLLECTION_STATUS_KO = {"미수금": "unpaid", "수금완료": "paid"}
 APPROVAL_STATUS_KO = {"대기": "pending", "승인": "approved", "반려": "rejected"}
 # Client and item master statuses.
 MASTER_STATUS_KO = {"활성": "active", "비활성": "inactive"}
+# Shipment statuses.
+SHIPMENT_STATUS_KO = {"출하준비": "preparing", "출하완료": "completed"}
+# Staff statuses; someone on leave is neither active nor retired.
+USER_STATUS_KO = {"재직": "active", "휴직": "on_leave", "퇴직": "retired"}
+# Kinds of sales activities.
+ACTIVITY_TYPE_KO = {"미팅/협의": "meeting", "이슈": "issue", "메모/노트": "memo", "일정": "schedule"}
 # Approval request types.
 REQUEST_TYPE_KO = {"등록요청": "registration", "수정요청": "modification",
                    "삭제요청": "deletion"}
@@ -76,6 +82,9 @@ COLLECTION_STATUS = _domain(COLLECTION_STATUS_KO)
 APPROVAL_STATUS = _domain(APPROVAL_STATUS_KO)
 MASTER_STATUS = _domain(MASTER_STATUS_KO)
 REQUEST_TYPE = _domain(REQUEST_TYPE_KO)
+SHIPMENT_STATUS = _domain(SHIPMENT_STATUS_KO)
+USER_STATUS = _domain(USER_STATUS_KO)
+ACTIVITY_TYPE = _domain(ACTIVITY_TYPE_KO)
 
 
 def label_key(c: Column | str) -> Column:
@@ -115,6 +124,18 @@ def request_type(c: Column | str) -> Column:
     return map_label(c, REQUEST_TYPE)
 
 
+def shipment_status(c: Column | str) -> Column:
+    return map_label(c, SHIPMENT_STATUS)
+
+
+def user_status(c: Column | str) -> Column:
+    return map_label(c, USER_STATUS)
+
+
+def activity_type(c: Column | str) -> Column:
+    return map_label(c, ACTIVITY_TYPE)
+
+
 def is_pending(c: Column | str) -> Column:
     """Approval label 'pending' (any case) or '대기'; NULL counts as not pending."""
     return F.coalesce(label_key(c).isin("pending", "대기"), F.lit(False))

@@ -263,8 +263,8 @@ def generate_children(spark: SparkSession, root: str, as_of: dt.date = dt.date(2
                       out_dir: str | None = None) -> DataFrame:
     """Create the missing CI, PL and collection of each confirmed PO and append them.
 
-    The generated rows are written once to the run folder, together with the
-    full child rows to append to each child table (``appended/<table>``).
+    Writes the generated rows and the three child tables with them appended;
+    over the written tables a second run creates nothing.
     """
     po, ci, pl, co = tables(spark, root, "purchase_orders", "commercial_invoices",
                             "packing_lists", "collections")
@@ -272,7 +272,8 @@ def generate_children(spark: SparkSession, root: str, as_of: dt.date = dt.date(2
     marker = f"{run}/reports/generated_children.parquet"
     write_table(new_children(po, ci, pl, co, as_of), marker)
     generated = spark.read.parquet(marker)
-    run_concurrently([partial(write_table, rows, f"{run}/appended/{name}.parquet")
+    old = {"commercial_invoices": ci, "packing_lists": pl, "collections": co}
+    run_concurrently([partial(write_table, old[name].unionByName(rows), f"{run}/tables/{name}.parquet")
                       for name, rows in child_rows(generated, po, ci, pl, co, as_of).items()])
     return generated
 

@@ -1,4 +1,4 @@
-"""Document history: timelines, revision steps, shipment status and daily mail health."""
+"""Document history: timelines, revision steps and daily mail health."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from tradeworks.functions.common import hours_between, json_objects
 from tradeworks.plans.common import tables
 from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.plans.staff import po_timeline
-from tradeworks.plans.workflow import shipment_completions
 from tradeworks.streaming.outbox import fold_versions
 
 HISTORY = "struct<status:string,at:string>"
@@ -50,31 +49,6 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
     return revision_steps(po)
 
 
-def shipment_status(po: DataFrame, ci: DataFrame, pl: DataFrame, outbox: DataFrame) -> DataFrame:
-    """Per PO: issued invoices and packing lists, shipment completion and a status label."""
-    done = shipment_completions(outbox, po)
-    issued_ci = ci.filter(L.issue_status("ci_status") == "issued").groupBy("po_id") \
-                  .agg(F.count(F.lit(1)).alias("n_ci_issued"))
-    issued_pl = pl.filter(L.issue_status("pl_status") == "issued").groupBy("po_id") \
-                  .agg(F.count(F.lit(1)).alias("n_pl_issued"))
-    j = po.select("po_id", "po_code", L.doc_status("po_status").alias("po_status")) \
-          .join(issued_ci, "po_id", "left").join(issued_pl, "po_id", "left").join(done, "po_id", "left")
-    n_ci = F.coalesce("n_ci_issued", F.lit(0)).cast("bigint")
-    n_pl = F.coalesce("n_pl_issued", F.lit(0)).cast("bigint")
-    label = F.when(F.col("completed_at").isNotNull(), "completed") \
-             .when((n_ci > 0) | (n_pl > 0), "documents_issued") \
-             .when(F.col("po_status") == "confirmed", "preparing").otherwise("not_started")
-    return j.select("po_id", "po_code", "po_status", n_ci.alias("n_ci_issued"),
-                    n_pl.alias("n_pl_issued"), "completed_at", label.alias("shipment_status"))
-
-
-def po_shipment_status(spark: SparkSession, root: str) -> DataFrame:
-    """Shipment status of every PO from its issued documents and shipment-completed mails."""
-    po, ci, pl, outbox = tables(spark, root, "purchase_orders", "commercial_invoices",
-                                "packing_lists", "mail_outbox")
-    return shipment_status(po, ci, pl, outbox)
-
-
 def daily_health(outbox: DataFrame, drift: float = 0.10) -> DataFrame:
     """Per day: attempt results, failure rate, p95 hours from queueing to sending, and whether
     each figure stayed within ``drift`` of the previous day."""
@@ -119,26 +93,6 @@ FROM e a LEFT JOIN e b ON b.po_id = a.po_id AND b.revision = a.revision - 1
 
 _ISSUE_MAP = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.ISSUE_STATUS.items())
 
-PO_SHIPMENT_STATUS_SQL = f"""
-WITH cur AS ({CURRENT_OUTBOX_SQL}),
-done AS (SELECT p.po_id, min(coalesce(c.processed_at, c.updated_at)) completed_at
-         FROM cur c JOIN purchase_orders p ON upper(trim(p.po_code)) = upper(trim(c.po_code))
-         WHERE upper(trim(c.event_type)) = 'SHIPMENT_COMPLETED' AND upper(trim(c.status)) = 'SENT'
-         GROUP BY 1),
-ci AS (SELECT po_id, count(*) n FROM commercial_invoices
-       WHERE CASE lower(trim(ci_status)) {_ISSUE_MAP} END = 'issued' GROUP BY 1),
-pl AS (SELECT po_id, count(*) n FROM packing_lists
-       WHERE CASE lower(trim(pl_status)) {_ISSUE_MAP} END = 'issued' GROUP BY 1),
-p AS (SELECT po_id, po_code, CASE lower(trim(po_status)) {_DOC_MAP} END po_status FROM purchase_orders)
-SELECT p.po_id, p.po_code, p.po_status, coalesce(ci.n, 0)::BIGINT n_ci_issued,
-  coalesce(pl.n, 0)::BIGINT n_pl_issued, done.completed_at,
-  CASE WHEN done.completed_at IS NOT NULL THEN 'completed'
-       WHEN coalesce(ci.n, 0) > 0 OR coalesce(pl.n, 0) > 0 THEN 'documents_issued'
-       WHEN p.po_status = 'confirmed' THEN 'preparing' ELSE 'not_started' END shipment_status
-FROM p LEFT JOIN ci ON ci.po_id = p.po_id LEFT JOIN pl ON pl.po_id = p.po_id
-LEFT JOIN done ON done.po_id = p.po_id
-"""
-
 DOCUMENT_TIMELINE_SQL = f"""
 WITH codes AS (SELECT po_id, upper(trim(po_code)) code FROM purchase_orders),
 cur AS ({CURRENT_OUTBOX_SQL})

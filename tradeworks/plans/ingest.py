@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradeworks.plans.quality import DOMAINS, domain_ok
 from tradeworks.session import run_concurrently, run_dir
 from tradeworks.sources import load
-from tradeworks.sources.schemas import REQUIRED, TABLES
+from tradeworks.sources.schemas import REQUIRED
 
 
 def quarantine_reasons(df: DataFrame, table: str) -> Column:
@@ -77,8 +77,8 @@ def typed_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
     as concurrent Spark jobs; each records its own progress.
     """
     run = run_dir(spark, "typed_ingest", out_dir)
-    run_concurrently([partial(ingest_table, spark, root, run, t) for t in TABLES], parallel)
-    return spark.read.parquet(*[f"{run}/progress/{t}.parquet/*" for t in TABLES]).drop("path")
+    run_concurrently([partial(ingest_table, spark, root, run, t) for t in REQUIRED], parallel)
+    return spark.read.parquet(*[f"{run}/progress/{t}.parquet/*" for t in REQUIRED]).drop("path")
 
 
 def clean_table(spark: SparkSession, run: str, table: str) -> DataFrame:
@@ -103,5 +103,5 @@ def _rule_sql(table: str) -> str:
 
 TYPED_INGEST_SQL = " UNION ALL ".join(
     f"SELECT '{t}' table_name, count(*)::BIGINT n_read, count(*) FILTER (WHERE NOT ({_rule_sql(t)}))::BIGINT n_clean, "
-    f"count(*) FILTER (WHERE {_rule_sql(t)})::BIGINT n_quarantined FROM {t}" for t in TABLES)
+    f"count(*) FILTER (WHERE {_rule_sql(t)})::BIGINT n_quarantined FROM {t}" for t in REQUIRED)
 

@@ -1,18 +1,9 @@
 """Staff, teams and access: who approves, who sees what, sessions and handovers.
 
-The trade tables carry staff only as ids on documents (managers, approval
-requesters and approvers, production and shipping assignees).  The staff
-directory is therefore derived from that activity with Spark:
-
-* team      = the team of the clients a person's documents most often belong to;
-* level     = 1 (approver) for anyone who has decided an approval request, else 2;
-* role      = 'sales' for document managers, else 'production' / 'shipping'
-              for assignees, else 'member';
-* active    = seen within the last ``active_days`` before the newest activity;
-* name      = the newest manager-name snapshot on their documents.
-
-Every job here is a join, aggregate or window over that directory and the
-document tables; per-team fan-outs are bounded by team size.
+The staff directory is the ``users`` table with its labels read: one row per
+person with team, department, position level, role and whether they are
+active.  Every job here is a join, aggregate or window over that directory and
+the document tables; per-team fan-outs are bounded by team size.
 """
 
 from __future__ import annotations
@@ -20,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import currency, hours_between
+from tradeworks.functions.common import currency, hours_between, norm_code
 from tradeworks.functions.text import safe_file_name
-from tradeworks.operators import first_per_group, sequence_numbers
+from tradeworks.operators import sequence_numbers
 from tradeworks.plans.common import tables
 from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.streaming.outbox import fold_versions
@@ -55,59 +46,25 @@ def staff_activity(pi: DataFrame, po: DataFrame, co: DataFrame, ar: DataFrame) -
     ])
 
 
-def staff_directory(pi, po, co, ar, clients, active_days: int = 365) -> DataFrame:
-    """One row per person, from a single pass over their document activity.
-
-    The activity is aggregated once by (person, team of the client); the
-    per-person figures and the most frequent team come from that small
-    table, and the newest activity overall from a window over the
-    per-person table (one row per person), not from a second scan.
-    """
-    act = staff_activity(pi, po, co, ar)
-    teams = clients.filter(F.col("team_id").isNotNull()).select("client_id", "team_id")
-    by_team = act.join(teams, "client_id", "left").groupBy("staff_id", "team_id").agg(
-        F.count(F.when(F.col("client_id").isNotNull(), 1)).alias("__n"),
-        F.min("at").alias("__first"), F.max("at").alias("__last"),
-        F.count(F.when(F.col("kind") == "approver", 1)).alias("__decisions"),
-        F.count(F.when(F.col("kind") == "manager", 1)).alias("__managed"),
-        F.count(F.when(F.col("kind") == "production", 1)).alias("__prod"),
-        F.count(F.when(F.col("kind") == "shipping", 1)).alias("__ship"))
-    team_pick = F.struct(F.col("__n").alias("n"), (-F.col("team_id")).alias("neg_team"),
-                         F.col("team_id").alias("team_id"))
-    summary = by_team.groupBy("staff_id").agg(
-        F.min("__first").alias("first_seen"), F.max("__last").alias("last_seen"),
-        F.sum("__decisions").alias("__decisions"), F.sum("__managed").alias("__managed"),
-        F.sum("__prod").alias("__prod"), F.sum("__ship").alias("__ship"),
-        F.max(F.when(F.col("team_id").isNotNull() & (F.col("__n") > 0), team_pick)).alias("__team"))
-    names = _union([d.select(F.col("manager_id").alias("staff_id"), "created_at",
-                             F.col(f"{p}_manager_name").alias("name"))
-                    for d, p in ((pi, "pi"), (po, "po"))]) \
-        .filter(F.col("name").isNotNull() & F.col("staff_id").isNotNull())
-    name = first_per_group(names, ["staff_id"], ["created_at"], ["name"], largest=True)
-    # one row per person: a single-partition window here is bounded by the staff count
-    newest = F.max("last_seen").over(Window.partitionBy())
-    role = F.when(F.col("__managed") > 0, "sales") \
-            .when(F.col("__prod") >= F.greatest("__ship", F.lit(1)), "production") \
-            .when(F.col("__ship") > 0, "shipping").otherwise("member")
-    return summary.join(name, "staff_id", "left").select(
-        "staff_id", "name", F.col("__team.team_id").alias("team_id"),
-        F.when(F.col("__decisions") > 0, 1).otherwise(2).alias("level"), role.alias("role"),
-        "first_seen", "last_seen",
-        (F.col("last_seen") >= newest - F.expr(f"INTERVAL {int(active_days)} DAYS")).alias("active"))
+def staff_directory(users: DataFrame) -> DataFrame:
+    """One row per person of ``users``; roles in lower case, unknown statuses count as not active."""
+    return users.select(
+        F.col("user_id").alias("staff_id"), F.col("user_name").alias("name"), "employee_no", "team_id", "team_name",
+        "department_id", "department_name", "position_id", F.col("position_level").alias("level"),
+        L.label_key("user_role").alias("role"), F.to_date("created_at").alias("joined_on"),
+        F.coalesce(L.user_status("user_status") == "active", F.lit(False)).alias("active"))
 
 
 def directory(spark: SparkSession, root: str) -> DataFrame:
-    """The derived staff directory of the tables under ``root``, one row per person."""
-    pi, po, co, ar, clients = tables(spark, root, "proforma_invoices", "purchase_orders",
-                                     "collections", "approval_requests", "client_master")
-    return staff_directory(pi, po, co, ar, clients)
+    """The staff directory of the tables under ``root``."""
+    return staff_directory(*tables(spark, root, "users"))
 
 
 # ---------------------------------------------------------------- approvers and teams
 
 def approver_candidates(staff: DataFrame) -> DataFrame:
     return staff.filter((F.col("level") == 1) & F.col("active")) \
-                .select("staff_id", "name", "team_id", "last_seen")
+                .select("staff_id", "name", "team_id", "department_id")
 
 
 def approvers(spark: SparkSession, root: str) -> DataFrame:
@@ -115,21 +72,16 @@ def approvers(spark: SparkSession, root: str) -> DataFrame:
     return approver_candidates(directory(spark, root))
 
 
-def leaderless_teams(staff: DataFrame, clients: DataFrame) -> DataFrame:
-    teams = clients.filter(F.col("team_id").isNotNull()).groupBy("team_id") \
-                   .agg(F.count(F.lit(1)).alias("n_clients"))
+def leaderless_teams(staff: DataFrame) -> DataFrame:
     members = staff.filter(F.col("team_id").isNotNull()).groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("n_staff"),
-        F.sum(F.when((F.col("level") == 1) & F.col("active"), 1).otherwise(0)).alias("__leaders"))
-    j = teams.join(members, "team_id", "left")
-    return j.filter(F.coalesce("__leaders", F.lit(0)) == 0).select(
-        "team_id", "n_clients", F.coalesce("n_staff", F.lit(0)).cast("bigint").alias("n_staff"))
+        F.min("team_name").alias("team_name"), F.count(F.lit(1)).alias("n_staff"),
+        F.count(F.when((F.col("level") == 1) & F.col("active"), 1)).alias("__leaders"))
+    return members.filter(F.col("__leaders") == 0).drop("__leaders")
 
 
 def teams_without_leader(spark: SparkSession, root: str) -> DataFrame:
-    """Teams (of the client master) with no active level-1 staff member."""
-    (clients,) = tables(spark, root, "client_master")
-    return leaderless_teams(directory(spark, root), clients)
+    """Teams of which no active member has position level 1."""
+    return leaderless_teams(directory(spark, root))
 
 
 # ---------------------------------------------------------------- employee numbers
@@ -137,31 +89,44 @@ def teams_without_leader(spark: SparkSession, root: str) -> DataFrame:
 MAX_PER_DAY = 99
 
 
-def employee_numbers_for(staff: DataFrame, join_date: Column | str = "join_date",
-                         id_col: str = "staff_id") -> DataFrame:
-    """yyMMdd of the join date plus a two-digit sequence per day in id order; more than 99 rejected."""
-    d = staff.withColumn("join_date", F.to_date(join_date) if isinstance(join_date, str)
-                         else join_date)
-    numbered = sequence_numbers(d, ["join_date"], [id_col], name="day_seq")
-    ok = F.col("day_seq") <= MAX_PER_DAY
-    number = F.concat(F.date_format("join_date", "yyMMdd"), F.lpad(F.col("day_seq").cast("string"), 2, "0"))
-    return numbered.select(id_col, "join_date", "day_seq",
-                           F.when(ok, number).alias("employee_no"),
-                           F.when(ok, "assigned").otherwise("rejected_daily_cap").alias("status"))
+def employee_numbers_for(staff: DataFrame) -> DataFrame:
+    """A number of their own for everyone: the join date as yyMMdd and a two-digit sequence.
+
+    The lowest staff_id with a well-formed number keeps it.  The others (no
+    number, a malformed one, or one given out before) get the numbers after
+    the last one used on their join date, in staff_id order; beyond 99 a day
+    they are rejected.
+    """
+    own = F.when(F.trim("employee_no").rlike("^[0-9]{8}$"), F.trim("employee_no"))
+    people = staff.select("staff_id", "joined_on", own.alias("__no"))
+    holders = people.filter(F.col("__no").isNotNull()).groupBy("__no").agg(F.min("staff_id").alias("staff_id"))
+    kept = holders.join(people.select("staff_id", "joined_on"), "staff_id") \
+        .select("staff_id", "joined_on", F.col("__no").alias("employee_no"), F.lit("kept").alias("status"))
+    used = holders.groupBy(F.substring("__no", 1, 6).alias("__day")) \
+        .agg(F.max(F.substring("__no", 7, 2).cast("int")).alias("__last"))
+    new = people.join(holders, "staff_id", "left_anti").withColumn("__day", F.date_format("joined_on", "yyMMdd"))
+    new = sequence_numbers(new, ["__day"], ["staff_id"], name="__n").join(used, "__day", "left") \
+        .withColumn("__seq", F.coalesce("__last", F.lit(0)) + F.col("__n"))
+    ok = F.col("joined_on").isNotNull() & (F.col("__seq") <= MAX_PER_DAY)
+    number = F.concat("__day", F.lpad(F.col("__seq").cast("string"), 2, "0"))
+    return kept.unionByName(new.select(
+        "staff_id", "joined_on", F.when(ok, number).alias("employee_no"),
+        F.when(ok, "assigned").when(F.col("joined_on").isNull(), "no_join_date").otherwise("rejected_daily_cap").alias("status")))
 
 
 def employee_numbers(spark: SparkSession, root: str) -> DataFrame:
-    """Staff numbers from each person's first activity date: yyMMdd + daily sequence."""
-    staff = directory(spark, root)
-    return employee_numbers_for(staff, F.to_date("first_seen"))
+    """Employee numbers of all staff, with new ones for those whose number is missing, malformed or given out twice."""
+    return employee_numbers_for(directory(spark, root))
 
 
 # ---------------------------------------------------------------- visibility
 
 def visible_clients_for(clients: DataFrame, docs: DataFrame, user: DataFrame) -> DataFrame:
-    """Clients a user sees: admins all; sales their team; others clients of their documents.
+    """Clients a user sees: admins all; sales those of their team and of the teams of their department;
+    others the clients of their documents.
 
-    ``user`` is one row (staff_id, role, team_id); ``docs`` holds (manager_id, client_id).
+    ``user`` has the columns staff_id, role and team_id: one row for each team whose clients the
+    user may see.  ``docs`` holds (manager_id, client_id).
     """
     u = user.select(F.col("staff_id").alias("__u"), F.col("role").alias("__role"),
                     F.col("team_id").alias("__team"))
@@ -191,7 +156,10 @@ def visible_clients(spark: SparkSession, root: str, user_id: int | None = None,
         user = staff.filter(F.col("staff_id") == user_id)
     if role is not None:
         user = user.withColumn("role", F.lit(role))
-    return visible_clients_for(clients, docs, user)
+    own = user.select("staff_id", "role", "team_id", "department_id")
+    teams = staff.filter("team_id is not null").select("department_id", F.col("team_id").alias("__team")).distinct()
+    shared = own.join(teams, "department_id").select("staff_id", "role", F.col("__team").alias("team_id"))
+    return visible_clients_for(clients, docs, own.drop("department_id").unionByName(shared))
 
 
 # ---------------------------------------------------------------- contacts and packages
@@ -284,13 +252,18 @@ def build_packages(po, timeline, clients, staff, window_days: int = 90) -> DataF
             F.coalesce("viewers", F.array().cast("array<bigint>")).alias("viewers"))
 
 
+def po_activities(activities: DataFrame, po: DataFrame) -> DataFrame:
+    """Sales activities of each PO as (po_id, kind, ref, on); of POs that share a code the lowest po_id has them."""
+    codes = po.select(norm_code("po_code").alias("__code"), "po_id").groupBy("__code").agg(F.min("po_id").alias("po_id"))
+    log = activities.select(norm_code("po_id").alias("__code"), L.activity_type("activity_type").alias("kind"),
+                            F.col("activity_id").cast("string").alias("ref"), F.col("activity_date").alias("on"))
+    return log.join(codes, "__code").select("po_id", "kind", "ref", "on")
+
+
 def handover_package(spark: SparkSession, root: str, window_days: int = 90) -> DataFrame:
     """Handover packages of confirmed POs: activities in the window, team members as viewers."""
-    po, ci, pl, co, ar, outbox, clients = tables(
-        spark, root, "purchase_orders", "commercial_invoices", "packing_lists", "collections",
-        "approval_requests", "mail_outbox", "client_master")
-    timeline = po_timeline(po, ci, pl, co, ar, outbox)
-    return build_packages(po, timeline, clients, directory(spark, root), window_days)
+    po, activities, clients = tables(spark, root, "purchase_orders", "activities", "client_master")
+    return build_packages(po, po_activities(activities, po), clients, directory(spark, root), window_days)
 
 
 def granted(packages: DataFrame, user_id: int) -> DataFrame:
@@ -493,65 +466,34 @@ SELECT staff_id, min(t) session_start, max(t) + INTERVAL 30 MINUTE session_end,
 FROM s GROUP BY staff_id, sid
 """
 
-_ACTIVITY_WITH_CLIENT_SQL = """
-SELECT manager_id staff_id, 'manager' kind, created_at t, client_id FROM proforma_invoices
-  WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
-UNION ALL SELECT manager_id, 'manager', created_at, client_id FROM purchase_orders
-  WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
-UNION ALL SELECT manager_id, 'collector', created_at, client_id FROM collections
-  WHERE manager_id IS NOT NULL AND created_at IS NOT NULL
-UNION ALL SELECT approval_requester_id, 'requester', approval_requested_at, NULL FROM approval_requests
-  WHERE approval_requester_id IS NOT NULL AND approval_requested_at IS NOT NULL
-UNION ALL SELECT approval_approver_id, 'approver', approval_reviewed_at, NULL FROM approval_requests
-  WHERE approval_approver_id IS NOT NULL AND approval_reviewed_at IS NOT NULL
-    AND NOT coalesce(lower(trim(approval_status)) IN ('pending', '대기'), false)
-UNION ALL SELECT po_production_assignee_id, 'production', updated_at, client_id FROM purchase_orders
-  WHERE po_production_assignee_id IS NOT NULL AND updated_at IS NOT NULL
-UNION ALL SELECT po_shipping_assignee_id, 'shipping', updated_at, client_id FROM purchase_orders
-  WHERE po_shipping_assignee_id IS NOT NULL AND updated_at IS NOT NULL
-"""
-
-STAFF_DIRECTORY_SQL = f"""
-WITH a AS ({_ACTIVITY_WITH_CLIENT_SQL}),
-tc AS (SELECT a.staff_id, c.team_id, count(*) n FROM a JOIN client_master c ON c.client_id = a.client_id
-       WHERE c.team_id IS NOT NULL GROUP BY 1, 2),
-team AS (SELECT staff_id, arg_max(team_id, (n, -team_id)) team_id FROM tc GROUP BY 1),
-nm AS (SELECT staff_id, arg_max(name, (created_at IS NOT NULL, coalesce(created_at, TIMESTAMP '0001-01-01'), name)) name FROM (
-         SELECT manager_id staff_id, created_at, pi_manager_name name FROM proforma_invoices
-         UNION ALL SELECT manager_id, created_at, po_manager_name FROM purchase_orders)
-       WHERE name IS NOT NULL AND staff_id IS NOT NULL GROUP BY 1),
-s AS (SELECT staff_id, min(t) first_seen, max(t) last_seen,
-        count(*) FILTER (WHERE kind = 'approver') dec, count(*) FILTER (WHERE kind = 'manager') man,
-        count(*) FILTER (WHERE kind = 'production') prod, count(*) FILTER (WHERE kind = 'shipping') ship
-      FROM a GROUP BY 1)
-SELECT s.staff_id, nm.name, team.team_id, CASE WHEN dec > 0 THEN 1 ELSE 2 END level,
-  CASE WHEN man > 0 THEN 'sales' WHEN prod >= greatest(ship, 1) THEN 'production'
-       WHEN ship > 0 THEN 'shipping' ELSE 'member' END role, first_seen, last_seen,
-  last_seen >= (SELECT max(t) FROM a) - INTERVAL 365 DAY active
-FROM s LEFT JOIN team ON team.staff_id = s.staff_id LEFT JOIN nm ON nm.staff_id = s.staff_id
+STAFF_DIRECTORY_SQL = """
+SELECT user_id staff_id, user_name name, employee_no, team_id, team_name, department_id, department_name, position_id,
+  position_level level, lower(trim(user_role)) role, created_at::DATE joined_on,
+  coalesce(lower(trim(user_status)) IN ('active', '재직'), false) active
+FROM users
 """
 
-APPROVERS_SQL = f"""
-SELECT staff_id, name, team_id, last_seen FROM ({STAFF_DIRECTORY_SQL}) d WHERE level = 1 AND active
+APPROVERS_SQL = """
+SELECT user_id staff_id, user_name name, team_id, department_id FROM users
+WHERE position_level = 1 AND lower(trim(user_status)) IN ('active', '재직')
 """
 
 TEAMS_WITHOUT_LEADER_SQL = f"""
-WITH d AS ({STAFF_DIRECTORY_SQL}),
-t AS (SELECT team_id, count(*) n_clients FROM client_master WHERE team_id IS NOT NULL GROUP BY 1),
-m AS (SELECT team_id, count(*) n_staff, count(*) FILTER (WHERE level = 1 AND active) leaders
-      FROM d WHERE team_id IS NOT NULL GROUP BY 1)
-SELECT t.team_id, t.n_clients::BIGINT n_clients, coalesce(m.n_staff, 0)::BIGINT n_staff
-FROM t LEFT JOIN m ON m.team_id = t.team_id WHERE coalesce(m.leaders, 0) = 0
+SELECT team_id, min(team_name) team_name, count(*) n_staff FROM users WHERE team_id IS NOT NULL
+AND team_id NOT IN (SELECT team_id FROM ({APPROVERS_SQL}) a WHERE team_id IS NOT NULL) GROUP BY 1
 """
 
-EMPLOYEE_NUMBERS_SQL = f"""
-WITH d AS ({STAFF_DIRECTORY_SQL}),
-n AS (SELECT staff_id, first_seen::DATE join_date,
-        row_number() OVER (PARTITION BY first_seen::DATE ORDER BY staff_id)::BIGINT day_seq FROM d)
-SELECT staff_id, join_date, day_seq,
-  CASE WHEN day_seq <= 99 THEN strftime(join_date, '%y%m%d') || lpad(day_seq::VARCHAR, 2, '0') END employee_no,
-  CASE WHEN day_seq <= 99 THEN 'assigned' ELSE 'rejected_daily_cap' END status
-FROM n
+EMPLOYEE_NUMBERS_SQL = """
+WITH p AS (SELECT user_id staff_id, created_at::DATE joined_on,
+             CASE WHEN regexp_full_match(trim(employee_no), '[0-9]{8}') THEN trim(employee_no) END no FROM users),
+k AS (SELECT no, min(staff_id) staff_id FROM p WHERE no IS NOT NULL GROUP BY 1),
+u AS (SELECT left(no, 6) d, max(right(no, 2)::INT) last_seq FROM k GROUP BY 1),
+n AS (SELECT staff_id, joined_on, strftime(joined_on, '%y%m%d') d,
+        row_number() OVER (PARTITION BY joined_on ORDER BY staff_id) i FROM p WHERE staff_id NOT IN (SELECT staff_id FROM k)),
+s AS (SELECT n.*, coalesce(u.last_seq, 0) + i seq FROM n LEFT JOIN u ON u.d = n.d)
+SELECT k.staff_id, p.joined_on, k.no employee_no, 'kept' status FROM k JOIN p ON p.staff_id = k.staff_id
+UNION ALL SELECT staff_id, joined_on, CASE WHEN seq <= 99 THEN d || lpad(seq::VARCHAR, 2, '0') END,
+  CASE WHEN joined_on IS NULL THEN 'no_join_date' WHEN seq <= 99 THEN 'assigned' ELSE 'rejected_daily_cap' END FROM s
 """
 
 CONTACT_SYNC_SQL = f"""
@@ -576,7 +518,8 @@ u AS (SELECT * FROM d WHERE staff_id IN (SELECT manager_id FROM busiest))
 SELECT client_id, client_code, 'admin' via FROM client_master
 WHERE coalesce((SELECT max((role = 'admin')::INT) FROM u), 0) = 1
 UNION ALL SELECT c.client_id, c.client_code, 'team' FROM client_master c
-WHERE c.team_id IN (SELECT team_id FROM u WHERE role = 'sales')
+WHERE c.team_id IN (SELECT team_id FROM u WHERE role = 'sales' UNION ALL
+  SELECT team_id FROM d WHERE department_id IN (SELECT department_id FROM u WHERE role = 'sales'))
 UNION ALL SELECT c.client_id, c.client_code, 'document' FROM client_master c
 WHERE c.client_id IN (SELECT DISTINCT client_id FROM docs
                       WHERE manager_id IN (SELECT staff_id FROM u WHERE role NOT IN ('admin', 'sales')))

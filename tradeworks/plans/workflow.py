@@ -15,82 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import currency, json_objects, norm_code
+from tradeworks.functions.common import blank, currency, norm_code
 from tradeworks.operators import (first_per_group, replace_children, sequence_numbers, src,
                                   update_from, upsert)
 from tradeworks.plans.common import po_with_matched_pi, tables
 from tradeworks.plans.repair import Run, currency_repair
-from tradeworks.plans.outbox import CURRENT_OUTBOX_SQL
 from tradeworks.plans.staff import STAFF_DIRECTORY_SQL, directory
 from tradeworks.session import run_concurrently
 from tradeworks.streaming.outbox import fold_versions
 
 
-# ---------------------------------------------------------------- shipments
-
-def shipment_completions(outbox: DataFrame, po: DataFrame) -> DataFrame:
-    """(po_id, completed_at): first sent SHIPMENT_COMPLETED mail of each PO."""
-    done = fold_versions(outbox).filter((F.upper(F.trim("event_type")) == "SHIPMENT_COMPLETED")
-                                        & (F.col("status") == "SENT")) \
-        .select(F.upper(F.trim("po_code")).alias("__code"),
-                F.coalesce("processed_at", "updated_at").alias("at"))
-    codes = po.select("po_id", F.upper(F.trim("po_code")).alias("__code"))
-    return done.join(codes, "__code").groupBy("po_id").agg(F.min("at").alias("completed_at"))
-
-
-HISTORY = "struct<status:string,at:string>"
-
-
-def status_changes(po: DataFrame) -> DataFrame:
-    """PO status changes from the revision history: (po_id, step, to_status, at)."""
-    h = po.filter(F.json_array_length("po_revision_history").isNotNull()).select(
-        "po_id", F.posexplode(json_objects("po_revision_history", HISTORY)).alias("__pos", "__e"))
-    return h.select("po_id", (F.col("__pos") + 1).cast("int").alias("step"),
-                    L.doc_status(F.col("__e.status")).alias("to_status"),
-                    F.try_to_timestamp(F.col("__e.at")).cast("timestamp_ntz").alias("at"))
-
-
-def lock_violations(changes: DataFrame, completions: DataFrame) -> DataFrame:
-    """Changes to a PO made after its shipment was completed: rejected with a reason."""
-    return changes.join(completions, "po_id").filter(F.col("at") > F.col("completed_at")) \
-        .withColumn("reason", F.lit("shipment_completed"))
-
-
-def shipment_lock(spark: SparkSession, root: str) -> DataFrame:
-    """Status changes recorded after the PO's shipment completed, reported as rejected."""
-    po, outbox = tables(spark, root, "purchase_orders", "mail_outbox")
-    return lock_violations(status_changes(po), shipment_completions(outbox, po)) \
-        .select("po_id", "step", "to_status", "at", "completed_at", "reason")
-
-
-def issue_documents(ci: DataFrame, pl: DataFrame, completions: DataFrame) -> dict[str, DataFrame]:
-    """Set CI and PL status to 'issued' where the PO's shipment is completed."""
-    done = completions.select("po_id")
-    gate_ci = L.issue_status("ci_status").isNull() | (L.issue_status("ci_status") != "issued")
-    gate_pl = L.issue_status("pl_status").isNull() | (L.issue_status("pl_status") != "issued")
-    return {"commercial_invoices": update_from(ci, done, ["po_id"], {"ci_status": F.lit("issued")},
-                                               gate=gate_ci),
-            "packing_lists": update_from(pl, done, ["po_id"], {"pl_status": F.lit("issued")},
-                                         gate=gate_pl)}
-
-
-def issue_on_shipment(spark: SparkSession, root: str) -> DataFrame:
-    """CIs and PLs switched to issued because their PO's shipment completed (before and after)."""
-    ci, pl, po, outbox = tables(spark, root, "commercial_invoices", "packing_lists",
-                                "purchase_orders", "mail_outbox")
-    out = issue_documents(ci, pl, shipment_completions(outbox, po))
-    rows = []
-    for kind, old, new, p in (("CI", ci, out["commercial_invoices"], "ci"),
-                              ("PL", pl, out["packing_lists"], "pl")):
-        before = old.select(f"{p}_id", F.col(f"{p}_status").alias("old_status"))
-        rows.append(new.select(f"{p}_id", F.col(f"{p}_status").alias("new_status"))
-                    .join(before, f"{p}_id")
-                    .filter(~F.col("old_status").eqNullSafe(F.col("new_status")))
-                    .select(F.lit(kind).alias("doc_type"), F.col(f"{p}_id").alias("doc_id"),
-                            "old_status", "new_status"))
-    return rows[0].unionByName(rows[1])
-
-
 # ---------------------------------------------------------------- routing and decisions
 
 def route_documents(pi: DataFrame, po: DataFrame, staff: DataFrame,
@@ -321,6 +255,19 @@ def dense_rates(rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return cal.select("currency_code", "day", F.last("rate", ignorenulls=True).over(fill).alias("rate"))
 
 
+def rates_between(exchange_rates: DataFrame, days: DataFrame) -> DataFrame:
+    """Rates (currency_code, day, rate) for every day from the first to the last date in ``days`` (one column).
+
+    NULL rates are skipped; of several rates for a day the one with the
+    greatest rate_id is the corrected one.
+    """
+    valid = exchange_rates.filter(F.col("krw_rate").isNotNull()).withColumn("currency_code", currency("currency_code"))
+    published = first_per_group(valid, ["currency_code", "rate_date"], ["rate_id"], ["krw_rate"], largest=True)
+    first, last = days.agg(F.min(days.columns[0]), F.max(days.columns[0])).first()
+    return dense_rates(published.select("currency_code", F.col("rate_date").alias("effective_date"), F.col("krw_rate").alias("rate")),
+                       first or dt.date(2000, 1, 1), last or dt.date(2000, 1, 1))
+
+
 def to_krw(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """(doc_type, doc_id, currency_code, issue_date, amount) -> amount in won, 2 dp half-up.
 
@@ -345,6 +292,13 @@ def fx_documents(pi: DataFrame, po: DataFrame) -> DataFrame:
                                F.col("po_total_amount").alias("amount")))
 
 
+def fx_convert(spark: SparkSession, root: str) -> DataFrame:
+    """PI and PO totals in won, by the latest rate of their currency on or before the issue date."""
+    pi, po, exchange_rates = tables(spark, root, "proforma_invoices", "purchase_orders", "exchange_rates")
+    docs = fx_documents(pi, po)
+    return to_krw(docs, rates_between(exchange_rates, docs.select("issue_date")))
+
+
 # ---------------------------------------------------------------- master batches
 
 def upsert_masters(current: DataFrame, changes: DataFrame, code: str, id_col: str,
@@ -447,12 +401,12 @@ def simplify_positions(users: DataFrame, positions: DataFrame, unmatched: str =
                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Merge positions with the same name (trimmed, case ignored) into the lowest id.
 
-    Returns (users re-pointed to the kept position, positions without the
+    A NULL or blank name equals no other.  Returns (users re-pointed to the kept position, positions without the
     now-unused duplicates, mapping old -> kept id).  Users whose position
     does not exist keep it (``unmatched='keep'``) or get the kept id of a
     position named 'member' (``unmatched='default'``).
     """
-    p = positions.withColumn("__name", F.lower(F.trim("position_name")))
+    p = positions.withColumn("__name", F.when(~blank("position_name"), F.lower(F.trim("position_name"))))
     kept = p.groupBy("__name").agg(F.min("position_id").alias("kept_id"))
     mapping = p.join(kept, "__name").select("position_id", "kept_id", "__name")
     u = users.join(mapping.select("position_id", "kept_id"), "position_id", "left")
@@ -467,6 +421,60 @@ def simplify_positions(users: DataFrame, positions: DataFrame, unmatched: str =
     return new_users, new_positions, mapping.drop("__name")
 
 
+def held_positions(users: DataFrame) -> DataFrame:
+    """The positions that ``users`` name, with name and level as their holder with the lowest user_id has them."""
+    return first_per_group(users.filter(F.col("position_id").isNotNull()), ["position_id"], ["user_id"],
+                           ["position_name", "position_level"])
+
+
+def positions_simplify(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge positions of one name and write ``users`` on the kept ones.
+
+    One row per position: kept_id (the position that stands for it), n_users
+    before and after, and whether it was kept.
+    """
+    (users,) = tables(spark, root, "users")
+    run = Run(spark, "positions_simplify", out_dir)
+    positions = held_positions(users)
+    moved, kept, mapping = simplify_positions(users, positions)
+    title = positions.select("position_id", F.col("position_name").alias("__name"), F.col("position_level").alias("__level"))
+    moved = moved.join(title, "position_id", "left").withColumn("position_name", F.coalesce("__name", "position_name")) \
+        .withColumn("position_level", F.coalesce("__level", "position_level"))
+    after = run.write("users", moved.select(users.columns)).groupBy("position_id").agg(F.count(F.lit(1)).alias("n_after"))
+    before = users.groupBy("position_id").agg(F.count(F.lit(1)).alias("n_before"))
+    return positions.join(mapping, "position_id", "left").join(before, "position_id").join(after, "position_id", "left") \
+        .join(kept.select("position_id", F.lit(True).alias("kept")), "position_id", "left").select(
+            "position_id", F.coalesce("kept_id", "position_id").alias("kept_id"), "n_before",
+            F.coalesce("n_after", F.lit(0)).alias("n_after"), F.coalesce("kept", F.lit(False)).alias("kept"))
+
+
+def position_check(spark: SparkSession, root: str) -> DataFrame:
+    """Positions that staff hold, and whether each is the one kept for its name."""
+    (users,) = tables(spark, root, "users")
+    positions = held_positions(users)
+    name = F.when(~blank("position_name"), norm_code("position_name"))
+    kept = positions.groupBy(name.alias("__name")).agg(F.min("position_id").alias("__kept"))
+    held = users.groupBy("position_id").agg(F.count(F.lit(1)).alias("n_users"))
+    return positions.withColumn("__name", name).join(kept, "__name", "left").join(held, "position_id").select(
+        "position_id", "position_name", "n_users", (F.coalesce("__kept", "position_id") == F.col("position_id")).alias("ok"))
+
+
+_POSITIONS_SQL = """
+SELECT position_id, arg_min(coalesce(position_name, chr(0)), user_id) raw, count(*) n FROM users WHERE position_id IS NOT NULL GROUP BY 1
+"""
+_KEPT_POSITIONS_SQL = f"""
+SELECT position_id, nullif(raw, chr(0)) position_name, n,
+  CASE WHEN trim(raw) IN ('', chr(0)) THEN position_id ELSE min(position_id) OVER (PARTITION BY upper(trim(raw))) END kept_id
+FROM ({_POSITIONS_SQL}) p
+"""
+POSITION_CHECK_SQL = f"SELECT position_id, position_name, n n_users, kept_id = position_id ok FROM ({_KEPT_POSITIONS_SQL}) k"
+POSITIONS_SIMPLIFY_SQL = f"""
+WITH k AS ({_KEPT_POSITIONS_SQL})
+SELECT position_id, kept_id, n n_before, CASE WHEN kept_id = position_id THEN sum(n) OVER (PARTITION BY kept_id) ELSE 0 END::BIGINT n_after,
+  kept_id = position_id kept FROM k
+"""
+
+
 # ---------------------------------------------------------------- phones
 
 # International dialling codes of the client countries (ITU-T E.164 country codes).
@@ -568,7 +576,6 @@ FROM v
 
 
 _DOC_CASE = "CASE lower(trim({c})) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.DOC_STATUS.items()) + " END"
-_ISSUE_CASE = "CASE lower(trim({c})) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.ISSUE_STATUS.items()) + " END"
 
 APPROVAL_ROUTING_SQL = f"""
 WITH d AS ({STAFF_DIRECTORY_SQL}),
@@ -588,30 +595,18 @@ SELECT doc_type, doc_id, doc_code, manager_id requester_id,
 FROM j
 """
 
-ISSUE_ON_SHIPMENT_SQL = f"""
-WITH cur AS ({CURRENT_OUTBOX_SQL}),
-done AS (SELECT DISTINCT p.po_id FROM cur c JOIN purchase_orders p ON upper(trim(p.po_code)) = upper(trim(c.po_code))
-         WHERE upper(trim(c.event_type)) = 'SHIPMENT_COMPLETED' AND upper(trim(c.status)) = 'SENT')
-SELECT 'CI' doc_type, ci_id doc_id, ci_status old_status, 'issued' new_status FROM commercial_invoices
-WHERE po_id IN (SELECT po_id FROM done) AND coalesce({_ISSUE_CASE.format(c='ci_status')} <> 'issued', true)
-UNION ALL
-SELECT 'PL', pl_id, pl_status, 'issued' FROM packing_lists
-WHERE po_id IN (SELECT po_id FROM done) AND coalesce({_ISSUE_CASE.format(c='pl_status')} <> 'issued', true)
-"""
-
-SHIPMENT_LOCK_SQL = f"""
-WITH cur AS ({CURRENT_OUTBOX_SQL}),
-done AS (SELECT p.po_id, min(coalesce(c.processed_at, c.updated_at)) completed_at
-         FROM cur c JOIN purchase_orders p ON upper(trim(p.po_code)) = upper(trim(c.po_code))
-         WHERE upper(trim(c.event_type)) = 'SHIPMENT_COMPLETED' AND upper(trim(c.status)) = 'SENT' GROUP BY 1),
-h AS (SELECT po_id, po_revision_history j FROM purchase_orders
-      WHERE json_valid(po_revision_history) AND json_type(po_revision_history::JSON) = 'ARRAY'),
-e AS (SELECT po_id, (i + 1)::INT step,
-        {_DOC_CASE.format(c="json_extract_string(j, '$[' || i || '].status')")} to_status,
-        TRY_CAST(json_extract_string(j, '$[' || i || '].at') AS TIMESTAMP) ts
-      FROM h, range(json_array_length(j)::BIGINT) r(i))
-SELECT e.po_id, e.step, e.to_status, e.ts "at", d.completed_at, 'shipment_completed' reason
-FROM e JOIN done d ON d.po_id = e.po_id WHERE e.ts > d.completed_at
+FX_CONVERT_SQL = """
+WITH docs AS (SELECT 'PI' doc_type, pi_id doc_id, pi_currency_code c, pi_issue_date issue_date, pi_total_amount amount
+              FROM proforma_invoices
+              UNION ALL SELECT 'PO', po_id, po_currency_code, po_issue_date, po_total_amount FROM purchase_orders),
+r AS (SELECT upper(trim(currency_code)) cur, rate_date, arg_max(krw_rate, rate_id) rate FROM exchange_rates
+      WHERE krw_rate IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT *, CASE WHEN coalesce(trim(c), '') = '' THEN 'KRW' ELSE upper(trim(c)) END cur FROM docs),
+j AS (SELECT n.*, CASE WHEN n.cur = 'KRW' THEN 1 ELSE r.rate END::DECIMAL(18,6) rate
+      FROM n ASOF LEFT JOIN r ON r.cur = n.cur AND r.rate_date <= n.issue_date)
+SELECT doc_type, doc_id, cur currency_code, issue_date, amount, rate,
+  round(coalesce(amount, 0)::DECIMAL(20,2) * rate, 2)::DECIMAL(22,2) amount_krw
+FROM j
 """
 
 RESTORE_FROM_BACKUP_SQL = " UNION ALL ".join(

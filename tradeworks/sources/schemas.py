@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve trade tables, their keys and references.
+"""Declared schemas of the trade tables, their keys and references.
 
 Types follow the source database: money DECIMAL(15,2), weights DECIMAL(10,3),
 ids BIGINT, timestamps without time zone.  Reading with these schemas (never
@@ -81,6 +81,22 @@ DDL: dict[str, str] = {
         outbox_id BIGINT, event_type STRING, status STRING, document_code STRING, po_code STRING,
         attempts INT, max_attempts INT, next_attempt_at {TS}, processed_at {TS},
         error_message STRING, created_at {TS}, updated_at {TS}""",
+    "users": f"""
+        user_id BIGINT, employee_no STRING, user_name STRING, user_email STRING, user_role STRING,
+        team_id BIGINT, team_name STRING, department_id BIGINT, department_name STRING,
+        position_id BIGINT, position_name STRING, position_level INT, user_status STRING,
+        created_at {TS}, updated_at {TS}""",
+    "shipments": f"""
+        shipment_id BIGINT, po_id BIGINT, shipment_order_id BIGINT, client_id BIGINT,
+        shipment_request_date DATE, shipment_due_date DATE, shipment_status STRING,
+        created_at {TS}, updated_at {TS}""",
+    "exchange_rates": """
+        rate_id BIGINT, currency_code STRING, rate_date DATE, krw_rate DECIMAL(18,6)""",
+    "activities": f"""
+        activity_id BIGINT, client_id BIGINT, po_id STRING, activity_author_id BIGINT,
+        activity_date DATE, activity_type STRING, activity_title STRING, activity_content STRING,
+        activity_priority STRING, activity_schedule_from DATE, activity_schedule_to DATE,
+        created_at {TS}, updated_at {TS}""",
 }
 
 TABLES: tuple[str, ...] = tuple(DDL)
