@@ -14,6 +14,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from tradeworks.plans import alerts as A
+from tradeworks.plans import backups, clients
 from tradeworks.plans import documents as D
 from tradeworks.plans import history as H
 from tradeworks.plans import ingest as I
@@ -124,6 +125,10 @@ CASES = [
     ("issue_on_shipment", SH.issue_on_shipment, SH.ISSUE_ON_SHIPMENT_SQL),
     ("notification_stream", N.notification_feed_stream, A.NOTIFICATION_STREAM_SQL),
     ("shipment_lock", SH.shipment_lock, SH.SHIPMENT_LOCK_SQL),
+    ("nightly_backup", backups.nightly_backup, backups.NIGHTLY_BACKUP_SQL),
+    ("client_search", clients.client_search, clients.CLIENT_SEARCH_SQL),
+    ("item_search", clients.item_search, clients.ITEM_SEARCH_SQL),
+    ("client_overview", clients.client_overview, clients.CLIENT_OVERVIEW_SQL),
     ("shipment_notifications", SH.shipment_notifications, SH.SHIPMENT_NOTIFICATIONS_SQL),
     ("fx_convert", W.fx_convert, W.FX_CONVERT_SQL),
     ("positions_simplify", W.positions_simplify, W.POSITIONS_SIMPLIFY_SQL),

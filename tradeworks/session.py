@@ -13,7 +13,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -33,6 +33,13 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{workspace_root(spark)}/tradeworks/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back: later steps start from files, whatever executors are lost."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(tasks: list, parallel: int = 4) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent jobs.
 
