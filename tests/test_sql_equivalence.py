@@ -14,7 +14,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from tradeworks.plans import alerts as A
-from tradeworks.plans import backups, clients
+from tradeworks.plans import backups, clients, sales
 from tradeworks.plans import documents as D
 from tradeworks.plans import history as H
 from tradeworks.plans import ingest as I
@@ -125,6 +125,12 @@ CASES = [
     ("issue_on_shipment", SH.issue_on_shipment, SH.ISSUE_ON_SHIPMENT_SQL),
     ("notification_stream", N.notification_feed_stream, A.NOTIFICATION_STREAM_SQL),
     ("shipment_lock", SH.shipment_lock, SH.SHIPMENT_LOCK_SQL),
+    ("activity_validate", Q.activity_validate, Q.ACTIVITY_VALIDATE_SQL),
+    ("item_reference_repair", P.item_reference_repair, P.ITEM_REFERENCE_REPAIR_SQL),
+    ("approval_reassignment", W.approval_reassignment, W.APPROVAL_REASSIGNMENT_SQL),
+    ("team_sales_report", sales.team_sales_report, sales.TEAM_SALES_REPORT_SQL),
+    ("order_to_cash", sales.order_to_cash, sales.ORDER_TO_CASH_SQL),
+    ("order_backlog", sales.order_backlog, sales.ORDER_BACKLOG_SQL),
     ("nightly_backup", backups.nightly_backup, backups.NIGHTLY_BACKUP_SQL),
     ("client_search", clients.client_search, clients.CLIENT_SEARCH_SQL),
     ("item_search", clients.item_search, clients.ITEM_SEARCH_SQL),

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeworks.functions import labels as L
-from tradeworks.functions.common import json_objects, norm_code, null_or_empty
+from tradeworks.functions.common import blank, json_objects, norm_code, null_or_empty
 from tradeworks.functions.text import email_ok, hs_code_ok, tel_ok
+from tradeworks.operators import first_per_group
 from tradeworks.plans.common import doc_headers, po_with_matched_pi, tables
 from tradeworks.plans.links import approvals_documents
 from tradeworks.plans.rollups import _sql_map
@@ -776,3 +777,39 @@ SELECT s.pl_id, round(coalesce(e.g, 0), 2)::DECIMAL(25,2) snap_gross, s.stored,
   s.stored IS NULL OR s.stored <> round(coalesce(e.g, 0), 2) differs
 FROM s LEFT JOIN e ON e.pl_id = s.pl_id
 """
+
+
+# ---------------------------------------------------------------- activities
+
+def activity_faults(activities: DataFrame, clients: DataFrame, po: DataFrame) -> DataFrame:
+    """(activity_id, reason) for every rule that an entry of the activity log breaks."""
+    kind = L.activity_type("activity_type")
+    known = clients.select("client_id").distinct().withColumn("__known", F.lit(True))
+    issued = first_per_group(po.select(norm_code("po_code").alias("__code"), "po_id", "po_issue_date").filter(F.col("__code").isNotNull()),
+                             ["__code"], ["po_id"], ["po_issue_date"])
+    scheduled = F.col("activity_schedule_from").isNotNull() | F.col("activity_schedule_to").isNotNull()
+    reasons = F.array(F.when(kind.isNull(), "unknown_type"),
+                      F.when(~blank("activity_priority") & ~kind.eqNullSafe("issue"), "priority_on_other_type"),
+                      F.when(scheduled & ~kind.eqNullSafe("schedule"), "schedule_on_other_type"),
+                      F.when(F.col("__known").isNull(), "unknown_client"),
+                      F.when(F.col("activity_date") < F.col("po_issue_date"), "before_po"))
+    return activities.withColumn("__code", norm_code("po_id")).join(issued, "__code", "left").join(known, "client_id", "left") \
+        .select("activity_id", F.explode(F.array_compact(reasons)).alias("reason"))
+
+
+def activity_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Check the activity log: known types and clients, fields only on their type, not dated before the PO."""
+    return activity_faults(*tables(spark, root, "activities", "client_master", "purchase_orders"))
+
+
+_ACTIVITY_TYPE_SQL = "CASE lower(trim(activity_type)) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in L.ACTIVITY_TYPE.items()) + " END"
+ACTIVITY_VALIDATE_SQL = f"""
+WITH p AS (SELECT upper(trim(po_code)) code, arg_min(po_issue_date, po_id) d FROM purchase_orders GROUP BY 1),
+a AS (SELECT a.*, {_ACTIVITY_TYPE_SQL} k, p.d FROM activities a LEFT JOIN p ON p.code = upper(trim(a.po_id)))
+SELECT activity_id, 'unknown_type' reason FROM a WHERE k IS NULL
+UNION ALL SELECT activity_id, 'priority_on_other_type' FROM a WHERE trim(activity_priority) <> '' AND k IS DISTINCT FROM 'issue'
+UNION ALL SELECT activity_id, 'schedule_on_other_type' FROM a
+  WHERE coalesce(activity_schedule_from, activity_schedule_to) IS NOT NULL AND k IS DISTINCT FROM 'schedule'
+UNION ALL SELECT activity_id, 'unknown_client' FROM a WHERE client_id IS NULL OR client_id NOT IN (SELECT client_id FROM client_master WHERE client_id IS NOT NULL)
+UNION ALL SELECT activity_id, 'before_po' FROM a WHERE activity_date < d
+"""

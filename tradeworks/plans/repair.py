@@ -494,3 +494,45 @@ SELECT f.po_id, f.po_code, f.po_total_amount old_total, coalesce(sum(l.amt), 0):
   (SELECT count(*) FROM collections x WHERE x.po_id = f.po_id)::BIGINT n_collections
 FROM f LEFT JOIN l ON l.po_id = f.po_id GROUP BY f.po_id, f.po_code, f.po_total_amount
 """
+
+
+# ---------------------------------------------------------------- item references
+
+def plain_name(c: str) -> F.Column:
+    """A name trimmed and upper-cased with single spaces; NULL when blank."""
+    name = F.upper(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    return F.when(name != "", name)
+
+
+def item_reference_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing item references of PI and PO lines where exactly one item has the line's name.
+
+    Writes both line tables and ``reports/manual_review``, the lines without a
+    single candidate.  Returns every line that had no reference.
+    """
+    pi_lines, po_lines, items = tables(spark, root, "pi_lines", "po_lines", "item_master")
+    run = Run(spark, "item_reference_repair", out_dir)
+    named = items.groupBy(plain_name("item_name").alias("__name")).agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.min("item_id").alias("__item")).filter(F.col("__name").isNotNull())
+    parts = []
+    for kind, name, lines, p in (("PI", "pi_lines", pi_lines, "pi"), ("PO", "po_lines", po_lines, "po")):
+        missing = F.col("item_id").isNull()
+        found = lines.withColumn("__name", F.when(missing, plain_name(f"{p}_item_name"))).join(named, "__name", "left")
+        filled = F.when(missing & (F.col("n_candidates") == 1), F.col("__item"))
+        run.write(name, found.withColumn("item_id", F.coalesce("item_id", filled)).select(lines.columns))
+        parts.append(found.filter(missing).select(F.lit(kind).alias("doc_type"), F.col(f"{p}_item_id").alias("line_id"),
+                                                  F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), filled.alias("item_id")))
+    result = run.report("item_references", parts[0].unionByName(parts[1]))
+    run.report("manual_review", result.filter(F.col("item_id").isNull()))
+    return result
+
+
+def _references_sql(kind: str, p: str) -> str:
+    return f"""SELECT '{kind}' doc_type, {p}_item_id line_id, coalesce(n, 0) n_candidates, CASE WHEN n = 1 THEN i END item_id
+FROM {p}_lines LEFT JOIN n ON n.name = upper(trim(regexp_replace({p}_item_name, '\\s+', ' ', 'g'))) WHERE item_id IS NULL"""
+
+
+ITEM_REFERENCE_REPAIR_SQL = f"""
+WITH n AS (SELECT upper(trim(regexp_replace(item_name, '\\s+', ' ', 'g'))) AS name, count(*) n, min(item_id) i FROM item_master GROUP BY 1 HAVING name <> '')
+{_references_sql('PI', 'pi')} UNION ALL {_references_sql('PO', 'po')}
+"""

@@ -57,6 +57,40 @@ def approval_routing(spark: SparkSession, root: str) -> DataFrame:
     return route_documents(pi, po, directory(spark, root))
 
 
+def reassign_approvals(ar: DataFrame, users: DataFrame) -> DataFrame:
+    """Open requests whose approver can't decide them: approval_request_id, reason and new_approver_id.
+
+    The new approver is the lowest active level-1 person of the requester's
+    team, else of their department, but never the requester.
+    """
+    people = users.select("user_id", "team_id", "department_id", F.coalesce(L.user_status("user_status") == "active", F.lit(False)).alias("__active"),
+                          F.coalesce(F.col("position_level") == 1, F.lit(False)).alias("__leads")).dropDuplicates(["user_id"])
+    able = people.filter("__active and __leads")
+
+    def first_two(group: str) -> DataFrame:  # the second is for requests by the first
+        return able.filter(F.col(group).isNotNull()).groupBy(group).agg(F.slice(F.array_sort(F.collect_set("user_id")), 1, 2).alias(f"__of_{group}"))
+
+    approver = people.select(F.col("user_id").alias("approval_approver_id"), "__active", "__leads")
+    requester = people.select(F.col("user_id").alias("approval_requester_id"), "team_id", "department_id")
+    stuck = ar.filter(L.is_pending("approval_status")).join(approver, "approval_approver_id", "left") \
+        .withColumn("reason", F.when(F.col("__active").isNull(), "unknown").when(~F.col("__active"), "inactive").when(~F.col("__leads"), "no_authority")) \
+        .filter(F.col("reason").isNotNull()).join(requester, "approval_requester_id", "left") \
+        .join(first_two("team_id"), "team_id", "left").join(first_two("department_id"), "department_id", "left")
+    others = [F.get(F.filter(c, lambda u: u != F.col("approval_requester_id")), F.lit(0)) for c in ("__of_team_id", "__of_department_id")]
+    return stuck.select("approval_request_id", "reason", F.coalesce(*others).alias("new_approver_id"))
+
+
+def approval_reassignment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hand stuck approval requests to someone who can decide them; write the requests and list those nobody can take."""
+    ar, users = tables(spark, root, "approval_requests", "users")
+    run = Run(spark, "approval_reassignment", out_dir)
+    moved = run.report("reassigned", reassign_approvals(ar, users))
+    taken = moved.filter(F.col("new_approver_id").isNotNull()).dropDuplicates(["approval_request_id"])
+    run.write("approval_requests", update_from(ar, taken, ["approval_request_id"], {"approval_approver_id": src("new_approver_id")}))
+    run.report("without_approver", moved.filter(F.col("new_approver_id").isNull()))
+    return moved
+
+
 # status after a decision, by (request type, action); cancel restores the prior status
 DECISION_RESULT = {
     ("registration", "approve"): "confirmed", ("modification", "approve"): "confirmed",
@@ -595,6 +629,16 @@ SELECT doc_type, doc_id, doc_code, manager_id requester_id,
 FROM j
 """
 
+APPROVAL_REASSIGNMENT_SQL = """
+WITH u AS (SELECT DISTINCT ON (user_id) *, coalesce(lower(trim(user_status)) IN ('active', '재직'), false) active FROM users),
+able AS (SELECT * FROM u WHERE active AND position_level = 1)
+SELECT a.approval_request_id, CASE WHEN p.user_id IS NULL THEN 'unknown' WHEN NOT p.active THEN 'inactive' ELSE 'no_authority' END reason,
+  coalesce((SELECT min(user_id) FROM able WHERE able.team_id = r.team_id AND able.user_id <> r.user_id),
+           (SELECT min(user_id) FROM able WHERE able.department_id = r.department_id AND able.user_id <> r.user_id)) new_approver_id
+FROM approval_requests a LEFT JOIN u p ON p.user_id = a.approval_approver_id LEFT JOIN u r ON r.user_id = a.approval_requester_id
+WHERE lower(trim(a.approval_status)) IN ('pending', '대기') AND coalesce(a.approval_approver_id NOT IN (SELECT user_id FROM able), true)
+"""
+
 FX_CONVERT_SQL = """
 WITH docs AS (SELECT 'PI' doc_type, pi_id doc_id, pi_currency_code c, pi_issue_date issue_date, pi_total_amount amount
               FROM proforma_invoices
