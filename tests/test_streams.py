@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tradeworks.plans import outbox as O
 from tradeworks.sources import load
+from tradeworks.streaming.outbox import state_table
 
 
 def _split_log(root: str, parts: int) -> tuple[str, list]:
@@ -33,17 +34,20 @@ def test_final_state_survives_restart(spark):
     _mk(folder)
     for i, chunk in enumerate(chunks[:2]):
         pq.write_table(chunk, f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (i, i))  # files are read in order of their times
     O.outbox_final_state(spark, stream_root, out_dir=out, max_files_per_trigger=1)
     for i, chunk in enumerate(chunks[2:], start=2):
         pq.write_table(chunk, f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (i, i))
     got = O.outbox_final_state(spark, stream_root, out_dir=out, max_files_per_trigger=1)
     want = O.final_states(load(spark, root, "mail_outbox")).select(*got.columns)
     assert _rows(got, got.columns) == _rows(want, got.columns)
     # Every merge leaves one row for each entry seen so far, also after the restart.
-    merges = spark.read.parquet(f"{out}/tables/outbox_state").groupBy("batch_id") \
-        .agg(F.count("*").alias("rows"), F.count_distinct("outbox_id").alias("entries")).orderBy("batch_id").collect()
-    seen = [len({i for c in chunks[:n + 1] for i in c["outbox_id"].to_pylist()}) for n in range(4)]
-    assert [(r["batch_id"], r["rows"], r["entries"]) for r in merges] == [(n, k, k) for n, k in enumerate(seen)]
+    table = state_table(spark, f"{out}/tables/outbox_state/state", "outbox_id")
+    for n, version in enumerate(table.versions()):
+        ids = [r[0] for r in table.read("outbox_id long", version=version).collect()]
+        assert sorted(ids) == sorted({i for c in chunks[:n + 1] for i in c["outbox_id"].to_pylist()})
+    assert table.versions() == [0, 1, 2, 3]
 
 
 def test_failure_rate_stream_equals_batch(spark):

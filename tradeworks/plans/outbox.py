@@ -19,7 +19,7 @@ from tradeworks.plans.common import tables
 from tradeworks.session import run_dir
 from tradeworks.sources.tables import read_stream
 from tradeworks.streaming.late import run_late_rows
-from tradeworks.streaming.outbox import current_rows, fold_versions, run_to_table
+from tradeworks.streaming.outbox import fold_versions, run_to_table
 
 
 def _status() -> F.Column:
@@ -56,8 +56,7 @@ def outbox_ready_stream(spark: SparkSession, root: str, as_of: dt.datetime | Non
     """The ready queue from the streamed current-state table (same result as the batch job)."""
     run = run_dir(spark, "outbox_ready", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint", ["outbox_id"])
-    current = current_rows(spark, f"{run}/tables/outbox_state")
+    current = run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint", "outbox_id")
     (outbox,) = tables(spark, root, "mail_outbox")
     return ready_from_state(current, _due(outbox, as_of))
 
@@ -110,8 +109,7 @@ def outbox_final_state(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     run = run_dir(spark, "outbox_final_state", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint", ["outbox_id"])
-    return current_rows(spark, f"{run}/tables/outbox_state") \
+    return run_to_table(fold_versions(stream), f"{run}/tables/outbox_state", f"{run}/checkpoint", "outbox_id") \
         .select(*FINAL_STATE_COLUMNS)
 
 
@@ -199,9 +197,7 @@ def outbox_dedupe(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     run = run_dir(spark, "outbox_dedupe", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(earliest_versions(stream), f"{run}/tables/first_versions", f"{run}/checkpoint", ["outbox_id"])
-    first = current_rows(spark, f"{run}/tables/first_versions")
-    return duplicate_pairs(first)
+    return duplicate_pairs(run_to_table(earliest_versions(stream), f"{run}/tables/first_versions", f"{run}/checkpoint", "outbox_id"))
 
 
 OUTBOX_DEDUPE_SQL = """
@@ -243,8 +239,7 @@ def outbox_failure_rate(spark: SparkSession, root: str, out_dir: str | None = No
     """
     run = run_dir(spark, "outbox_failure_rate", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    run_to_table(hourly_failures(stream), f"{run}/tables/hourly", f"{run}/checkpoint", ["window_start"])
-    return with_rate(current_rows(spark, f"{run}/tables/hourly"))
+    return with_rate(run_to_table(hourly_failures(stream), f"{run}/tables/hourly", f"{run}/checkpoint", "window_start"))
 
 
 OUTBOX_FAILURE_RATE_SQL = f"""

@@ -13,6 +13,8 @@ from tradeworks.operators import first_per_group
 from tradeworks.plans.common import po_with_matched_pi, tables
 from tradeworks.plans.shipments import SHIPPED_POS_SQL, shipped_pos
 from tradeworks.plans.workflow import rates_between
+from tradeworks.session import run_dir, written
+from tradeworks.sources.parts import PartedTable
 
 
 def with_rate(df: DataFrame, code: str, day: str, exchange_rates: DataFrame) -> DataFrame:
@@ -130,3 +132,81 @@ SELECT item_id, date_trunc('week', po_delivery_date)::DATE AS week, count(DISTIN
 FROM po_lines l JOIN purchase_orders p ON p.po_id = l.po_id
 WHERE {_CONFIRMED} AND p.po_id NOT IN (SELECT po_id FROM ({SHIPPED_POS_SQL}) s WHERE shipment_status = 'completed' AND po_id IS NOT NULL) GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- order intake, kept up to date
+
+INTAKE = "month date, country_code string, item_category string, n_po bigint, n_lines bigint, n_unconverted bigint, amount_krw decimal(38,2)"
+ORDERS = "po_id bigint, month date, country_code string, item_category string, n_lines bigint, n_unconverted bigint, amount_krw decimal(38,2)"
+
+
+def _named(c: str) -> Column:
+    """The value trimmed; NULL when blank."""
+    return F.when(F.trim(c) != "", F.trim(c))
+
+
+def intake_of(po: DataFrame, lines: DataFrame, items: DataFrame, clients: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """What each confirmed PO adds to the intake: one row per PO and item category (columns ORDERS)."""
+    countries = clients.groupBy("client_id").agg(F.min(_named("country_code")).alias("country_code"))
+    categories = items.groupBy("item_id").agg(F.min(_named("item_category")).alias("item_category"))
+    orders = with_rate(po.filter(L.doc_status("po_status") == "confirmed").select("po_id", "client_id", "po_issue_date", "po_currency_code"),
+                       "po_currency_code", "po_issue_date", exchange_rates).join(countries, "client_id", "left")
+    return lines.select("po_id", "item_id", "po_item_amount").join(orders, "po_id").join(categories, "item_id", "left") \
+        .groupBy("po_id", F.trunc("po_issue_date", "month").alias("month"), "country_code", "item_category").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("rate").isNull(), 1)).alias("n_unconverted"),
+            _total(in_won("po_item_amount")).alias("amount_krw"))
+
+
+class OrderIntake:
+    """Monthly order intake under ``path``, to which POs are added by rewriting only the months they touch.
+
+    ``orders`` keeps what each PO added, so a PO that is added again replaces
+    itself, also when it has moved to another month; ``intake`` has the sums.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        month = F.year("month") * 100 + F.month("month")
+        self.orders, self.intake = PartedTable(spark, f"{path}/orders", month), PartedTable(spark, f"{path}/intake", month)
+
+    def add(self, added: DataFrame) -> list[int]:
+        """Add rows of :func:`intake_of`; returns the months (yyyymm) that were written."""
+        added = written(added, "added_orders")
+        version = max(self.orders.versions(), default=-1) + 1
+        ids = added.select("po_id").distinct()
+        months = sorted({*self.orders.touched(added), *self.orders.touched(self.orders.read(ORDERS).join(ids, "po_id", "left_semi"))})
+        if not months:
+            return []
+        kept = self.orders.read(ORDERS, months).join(ids, "po_id", "left_anti")
+        self.orders.replace(kept.unionByName(added), months, version)
+        sums = self.orders.read(ORDERS, months).groupBy("month", "country_code", "item_category").agg(
+            F.count_distinct("po_id").alias("n_po"), F.sum("n_lines").alias("n_lines"), F.sum("n_unconverted").alias("n_unconverted"),
+            _total(F.col("amount_krw")).alias("amount_krw"))
+        self.intake.replace(sums, months, version)
+        return months
+
+    def read(self) -> DataFrame:
+        return self.intake.read(INTAKE)
+
+
+def order_intake(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 6, 1), out_dir: str | None = None) -> DataFrame:
+    """Monthly order intake in won by country and item category: built from POs last changed before ``since``, then brought up to date."""
+    po, *others = tables(spark, root, "purchase_orders", "po_lines", "item_master", "client_master", "exchange_rates")
+    later = F.coalesce(F.coalesce("updated_at", "created_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    table = OrderIntake(spark, f"{run_dir(spark, 'order_intake', out_dir)}/tables")
+    for part in (po.filter(~later), po.filter(later)):
+        table.add(intake_of(part, *others))
+    return table.read()
+
+
+ORDER_INTAKE_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN coalesce(trim(po_currency_code), '') = '' THEN 'KRW' ELSE upper(trim(po_currency_code)) END cur
+           FROM purchase_orders WHERE {_CONFIRMED}),
+w AS (SELECT p.*, CASE WHEN p.cur = 'KRW' THEN 1 ELSE r.rate END::DECIMAL(18,6) rate
+      FROM p ASOF LEFT JOIN ({RATED_SQL}) r ON r.cur = p.cur AND r.rate_date <= p.po_issue_date)
+SELECT date_trunc('month', po_issue_date)::DATE AS month, c.v country_code, i.v item_category, count(DISTINCT w.po_id) n_po, count(*) n_lines,
+  count(*) FILTER (WHERE rate IS NULL) n_unconverted, coalesce(sum(round(po_item_amount::DECIMAL(20,2) * rate, 2)), 0)::DECIMAL(38,2) amount_krw
+FROM po_lines l JOIN w ON w.po_id = l.po_id
+LEFT JOIN (SELECT client_id, min(nullif(trim(country_code), '')) v FROM client_master GROUP BY 1) c ON c.client_id = w.client_id
+LEFT JOIN (SELECT item_id, min(nullif(trim(item_category), '')) v FROM item_master GROUP BY 1) i ON i.item_id = l.item_id
+GROUP BY 1, 2, 3
+"""

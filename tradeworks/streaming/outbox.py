@@ -6,24 +6,19 @@ row).  The stream de-duplicates exact repeats, folds every version of an
 in the state store and is restored from the checkpoint on restart), and
 emits the changed keys of each micro-batch in update mode.
 
-The sink merges each micro-batch's changed rows into a table with one row per
-key.  Every merge writes the whole new table to its own ``batch_id=N`` folder
-and leaves the one before as it is, so readers never see half a merge, and a
-micro-batch replayed after a failure finds its committed folder and adds
-nothing.  Only the newest folder is current; older ones are history that can
-be removed between runs.
+The sink merges each micro-batch's changed rows into a parted table with one
+row per key and rewrites only the parts that hold changed keys.  A micro-batch
+replayed after a failure finds its version and adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeworks.sources.sinks import write_once
-
 from tradeworks.operators import first_per_group
+from tradeworks.sources.parts import PartedTable
+from tradeworks.sources.sinks import write_once
 
 PAYLOAD = ("event_type", "status", "document_code", "po_code", "attempts", "max_attempts",
            "next_attempt_at", "processed_at", "error_message", "created_at", "updated_at")
@@ -76,32 +71,33 @@ def fold_versions(outbox: DataFrame) -> DataFrame:
     return state_columns(outbox.dropDuplicates().groupBy("outbox_id").agg(*state_aggregates()))
 
 
-def merge_sink(table_dir: str, key: Sequence[str]):
+#: Ids in one part of a table that is keyed by outbox_id.  New mails have the highest ids, so a small batch touches few parts.
+PART_IDS = 100_000
+
+
+def state_table(spark: SparkSession, table_dir: str, key: str) -> PartedTable:
+    """Parted table with one row per ``key``: outbox_id, by ranges of ids, or a time, by day."""
+    part = F.floor(F.col(key) / PART_IDS) if key == "outbox_id" else F.unix_date(F.to_date(key))
+    return PartedTable(spark, table_dir, part)
+
+
+def merge_sink(table_dir: str, key: str):
     """foreachBatch function merging each micro-batch's rows into the table that the one before left."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = batch
-        if batch_id > 0:
-            before = batch.sparkSession.read.schema(batch.schema).parquet(f"{table_dir}/batch_id={batch_id - 1}")
-            # The batch is read once only: reading it again would run its stateful operators again.
-            both = before.withColumn("__changed", F.lit(0)).unionByName(batch.withColumn("__changed", F.lit(1)))
-            merged = first_per_group(both, list(key), ["__changed"], [c for c in batch.columns if c not in key],
-                                     largest=True).select(*batch.columns)
-        write_once(merged, f"{table_dir}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        table = state_table(spark, f"{table_dir}/state", key)
+        # The batch is read once only: reading it again would run its stateful operators again.
+        write_once(batch, f"{table_dir}/changes/batch_id={batch_id}")
+        changes = spark.read.schema(batch.schema).parquet(f"{table_dir}/changes/batch_id={batch_id}")
+        parts = table.touched(changes)
+        both = table.read(batch.schema, parts).withColumn("__changed", F.lit(0)).unionByName(changes.withColumn("__changed", F.lit(1)))
+        merged = first_per_group(both, [key], ["__changed"], [c for c in batch.columns if c != key], largest=True)
+        table.replace(merged.select(*batch.columns), parts, batch_id)
     return write
 
 
-def run_to_table(stream: DataFrame, table_dir: str, checkpoint: str, key: Sequence[str],
-                 output_mode: str = "update", name: str | None = None) -> None:
-    """Run a streaming query over everything available now into a table with one row per ``key``."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint) \
-                   .foreachBatch(merge_sink(table_dir, key)).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
-
-
-def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as the newest micro-batch left it."""
-    merges = spark.read.parquet(table_dir)
-    newest = merges.agg(F.max("batch_id")).first()[0]
-    return merges.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+def run_to_table(stream: DataFrame, table_dir: str, checkpoint: str, key: str) -> DataFrame:
+    """Run a streaming query over everything available now and return its table with one row per ``key``."""
+    stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(merge_sink(table_dir, key)).trigger(availableNow=True).start().awaitTermination()
+    return state_table(stream.sparkSession, f"{table_dir}/state", key).read(stream.schema)
