@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from tradeworks.llm import embedding_dedup
 from tradeworks.llm.embedding_dedup import similar_vectors
 
 
-def test_links_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [1_500, 7])
+def test_links_match_brute_force(spark, monkeypatch, block_rows):
+    """With small blocks the vectors fall into 12 cells of several blocks each."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block_rows)
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 16))
     near = base[draw.integers(0, 40, 300)] + draw.normal(size=(300, 16)) * 0.12

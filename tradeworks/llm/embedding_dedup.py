@@ -40,15 +40,42 @@ def fit_centroids(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
-def _linked(x: pd.DataFrame, y: pd.DataFrame, same: bool, least: float) -> tuple[pd.DataFrame, list[tuple[int, int]]]:
-    """Link counts of the rows at home in either block, and links that span what is connected."""
+def _visits(rows: pd.DataFrame, cells: int) -> np.ndarray:
+    """Which of the first ``cells`` cells each row visits."""
+    visits = np.zeros((len(rows), cells), bool)
+    for i, visited in enumerate(rows["visits"]):
+        visits[i, [c for c in visited if c < cells]] = True
+    return visits
+
+
+def _counted(near: np.ndarray, x: pd.DataFrame, y: pd.DataFrame, cell: int) -> np.ndarray:
+    """The links of ``near`` that are counted in ``cell``.
+
+    A link between two cells is met in both if each vector visits the other's
+    cell; then the lower cell counts it for both vectors.
+    """
+    x_home, y_home = x["home"].to_numpy(), y["home"].to_numpy()
+    i, j = np.nonzero(near & ~np.logical_and.outer(x_home == cell, y_home == cell))
+    here = x_home[i] == cell
+    elsewhere = np.where(here, y_home[j], x_home[i])
+    lower = elsewhere < cell
+    i, j, here, elsewhere = i[lower], j[lower], here[lower], elsewhere[lower]
+    met_there = np.where(here, _visits(x, cell)[i, elsewhere], _visits(y, cell)[j, elsewhere])
+    counted = near.copy()
+    counted[i, j] = ~met_there
+    return counted
+
+
+def _linked(x: pd.DataFrame, y: pd.DataFrame, cell: int, same: bool, least: float) -> tuple[pd.DataFrame, list[tuple[int, int]]]:
+    """Link counts of the rows of either block, and links that span what is connected."""
     near = np.stack(x["unit"]) @ np.stack(y["unit"]).T >= least
-    near &= np.logical_or.outer(x["home"].values, y["home"].values)
+    near &= np.logical_or.outer(x["home"].values == cell, y["home"].values == cell)
     if same:
         np.fill_diagonal(near, False)
-    counts = [pd.DataFrame({"vec_id": x["vec_id"], "links": near @ y["weight"].values})[x["home"].values]]
+    counted = _counted(near, x, y, cell)
+    counts = [pd.DataFrame({"vec_id": x["vec_id"], "links": counted @ y["weight"].values})]
     if not same:
-        counts.append(pd.DataFrame({"vec_id": y["vec_id"], "links": x["weight"].values @ near})[y["home"].values])
+        counts.append(pd.DataFrame({"vec_id": y["vec_id"], "links": x["weight"].values @ counted}))
     xs, ys, links = x["vec_id"].values, y["vec_id"].values, []
     fresh_x, fresh_y = near.any(1), near.any(0)
     for start in np.flatnonzero(fresh_x):
@@ -101,18 +128,18 @@ def similar_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFr
         k = min(MOST_CELLS, len(sample), 1 + n // (4 * BLOCK_ROWS))
         centroids[width] = fit_centroids(np.stack(sample["unit"]), k)
 
-    @F.pandas_udf("array<struct<cell:int,home:boolean>>")
-    def cells(vectors: pd.Series) -> pd.Series:
-        found = []
+    @F.pandas_udf("home int, visits array<int>")
+    def cells(vectors: pd.Series) -> pd.DataFrame:
+        homes, visits = [], []
         for v in vectors:
             cosines = centroids[len(v)] @ v
-            home = int(np.argmax(cosines))
-            found.append([{"cell": int(c), "home": int(c) == home} for c in np.flatnonzero(cosines >= cosines[home] - BORDER)])
-        return pd.Series(found)
+            homes.append(int(np.argmax(cosines)))
+            visits.append(np.flatnonzero(cosines >= cosines[homes[-1]] - BORDER).tolist())
+        return pd.DataFrame({"home": homes, "visits": visits})
 
     cell = ["label", "width", "cell"]
-    placed = stored(units.withColumn("place", F.explode(cells("unit")))
-                    .select("vec_id", "weight", "unit", "label", "width", "place.cell", "place.home"), "cells")
+    placed = stored(units.withColumn("place", cells("unit"))
+                    .select("vec_id", "weight", "unit", "label", "width", "place.home", "place.visits", F.explode("place.visits").alias("cell")), "cells")
     blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     dealt = placed.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
@@ -123,13 +150,13 @@ def similar_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFr
         x, y = group[group["block"] == low], group[group["block"] == high]
         if not len(x) or not len(y):
             return pd.DataFrame({"vec_id": [], "near": [], "links": []})
-        counts, links = _linked(x, y, low == high, least_cosine)
+        counts, links = _linked(x, y, int(group["cell"].iloc[0]), low == high, least_cosine)
         counts["near"] = None
         return pd.concat([counts[counts["links"] > 0],
                           pd.DataFrame(links, columns=["vec_id", "near"]).assign(links=0)]).astype(
             {"vec_id": "Int64", "near": "Int64", "links": "Int64"})[["vec_id", "near", "links"]]
 
-    found = stored(dealt.select(*cell, "low", "high", "block", "vec_id", "weight", "home", "unit")
+    found = stored(dealt.select(*cell, "low", "high", "block", "vec_id", "weight", "home", "visits", "unit")
                    .groupBy(*cell, "low", "high").applyInPandas(compare, "vec_id long, near long, links long"), "links")
     groups = connected_components(found.filter("near IS NOT NULL").select(F.col("vec_id").alias("node"), "near"))
     counts = found.filter("near IS NULL").groupBy("vec_id").agg(F.sum("links").alias("links"))
