@@ -43,3 +43,12 @@ def test_breaches_are_emitted_once_the_watermark_passes(spark):
     got = {r.request_id: r.within_sla for r in out.collect()}
     # 1 decided in time; 2 decided after 59 h and 3 never: both breaches; 4 not yet due
     assert got == {1: True, 2: False, 3: False}
+
+
+def test_requests_without_a_decision_at_the_end_are_reported(spark):
+    # made-up events; request 1 has been reported by the stream
+    start = dt.datetime(2026, 1, 1)
+    requests = spark.createDataFrame([(i, "PO", f"PO{i}", start + dt.timedelta(hours=h)) for i, h in ((1, 0), (2, 1), (3, 99))], approvals.REQUEST_SCHEMA)
+    decisions = spark.createDataFrame([(1, "approved", start + dt.timedelta(hours=100))], approvals.DECISION_SCHEMA)
+    found = approvals.undecided(requests, decisions, spark.createDataFrame([(1,)], "request_id long")).collect()
+    assert {r.request_id: r.within_sla for r in found} == {2: False, 3: None}

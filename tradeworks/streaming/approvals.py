@@ -6,6 +6,8 @@ left-outer interval join pairs each request with a decision made within
 a request with no such decision is emitted as a breach once the watermark
 has passed its deadline, and its state is dropped then, so state stays
 bounded by the requests of the last ``sla_hours`` plus the allowed delay.
+The newest requests stay in state when the events end, as nothing moves the
+watermark on; ``undecided`` reports those.
 
 Event times are cast to TIMESTAMP because watermarks need that type; the
 session time zone should be UTC so the cast is exact.
@@ -54,3 +56,18 @@ def run_sla(spark: SparkSession, requests: DataFrame, decisions: DataFrame, out_
         .trigger(availableNow=True).start()
     q.awaitTermination()
     return spark.read.parquet(table).drop("batch_id")
+
+
+def undecided(requests: DataFrame, decisions: DataFrame, reported: DataFrame, sla_hours: int = 48) -> DataFrame:
+    """Requests that the stream has not reported yet, in the columns of ``reported``.
+
+    ``requests`` and ``decisions`` are the events so far, read as tables.  By
+    the newest of them ``within_sla`` is false where the time for a decision
+    has run out, and NULL where it is still open.
+    """
+    now = F.greatest(requests.select(F.max("requested_at")).scalar(), decisions.select(F.max("reviewed_at")).scalar())
+    waiting = requests.withColumnRenamed("approval_request_id", "request_id").join(reported.select("request_id"), "request_id", "left_anti")
+    late = now > F.col("requested_at") + F.expr(f"INTERVAL {int(sla_hours)} HOURS")
+    return waiting.select("request_id", "approval_document_type", "approval_document_id", "requested_at",
+                          F.lit(None).cast("timestamp_ntz").alias("reviewed_at"), F.lit(None).cast("string").alias("decision"),
+                          F.when(late, F.lit(False)).alias("within_sla"))
