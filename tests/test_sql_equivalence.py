@@ -130,6 +130,7 @@ CASES = [
     ("approval_reassignment", W.approval_reassignment, W.APPROVAL_REASSIGNMENT_SQL),
     ("team_sales_report", sales.team_sales_report, sales.TEAM_SALES_REPORT_SQL),
     ("order_to_cash", sales.order_to_cash, sales.ORDER_TO_CASH_SQL),
+    ("items_ordered_together", sales.items_ordered_together, sales.ITEMS_ORDERED_TOGETHER_SQL),
     ("order_intake", sales.order_intake, sales.ORDER_INTAKE_SQL),
     ("order_backlog", sales.order_backlog, sales.ORDER_BACKLOG_SQL),
     ("nightly_backup", backups.nightly_backup, backups.NIGHTLY_BACKUP_SQL),

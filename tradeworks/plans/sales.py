@@ -210,3 +210,38 @@ LEFT JOIN (SELECT client_id, min(nullif(trim(country_code), '')) v FROM client_m
 LEFT JOIN (SELECT item_id, min(nullif(trim(item_category), '')) v FROM item_master GROUP BY 1) i ON i.item_id = l.item_id
 GROUP BY 1, 2, 3
 """
+
+
+# ---------------------------------------------------------------- items ordered together
+
+def items_ordered_together(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
+    """Pairs of items that at least ``min_orders`` confirmed POs share, with confidence and lift, in both directions.
+
+    Items in fewer POs can't be in such a pair and leave before pairs are made;
+    pairs are made within a PO, whose lines are few.
+    """
+    po, lines = tables(spark, root, "purchase_orders", "po_lines")
+    confirmed = po.filter(L.doc_status("po_status") == "confirmed").select("po_id")
+    baskets = written(lines.filter(F.col("item_id").isNotNull()).select("po_id", "item_id").distinct().join(confirmed, "po_id", "left_semi"), "baskets")
+    n = baskets.select(F.count_distinct("po_id")).scalar()
+    orders = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
+    usual = baskets.join(orders.select("item_id"), "item_id", "left_semi")
+    pairs = usual.alias("a").join(usual.alias("b"), (F.col("a.po_id") == F.col("b.po_id")) & (F.col("a.item_id") < F.col("b.item_id"))) \
+        .groupBy(F.col("a.item_id").alias("low"), F.col("b.item_id").alias("high")).agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= min_orders)
+    way = F.explode(F.array(F.struct(F.col("low").alias("item_id"), F.col("high").alias("other_item_id")),
+                            F.struct(F.col("high").alias("item_id"), F.col("low").alias("other_item_id"))))
+    other = orders.select(F.col("item_id").alias("other_item_id"), F.col("n").alias("n_other"))
+    return pairs.select("n_both", way.alias("p")).select("p.item_id", "p.other_item_id", "n_both") \
+        .join(orders, "item_id").join(other, "other_item_id").select(
+            "item_id", "other_item_id", "n_both", (F.col("n_both") / F.col("n")).alias("confidence"),
+            (F.col("n_both") * n / (F.col("n").cast("double") * F.col("n_other"))).alias("lift"))
+
+
+ITEMS_ORDERED_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT po_id, item_id FROM po_lines WHERE item_id IS NOT NULL AND po_id IN (SELECT po_id FROM purchase_orders WHERE {_CONFIRMED})),
+n AS (SELECT item_id, count(*) n FROM b GROUP BY 1),
+p AS (SELECT x.item_id, y.item_id other_item_id, count(*) n_both FROM b x JOIN b y ON x.po_id = y.po_id AND x.item_id <> y.item_id
+      GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT p.*, n_both / n.n confidence, n_both * (SELECT count(DISTINCT po_id) FROM b) / (n.n * m.n) lift
+FROM p JOIN n ON n.item_id = p.item_id JOIN n m ON m.item_id = p.other_item_id
+"""

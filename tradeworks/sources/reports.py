@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +64,29 @@ PACKAGE_DECLARATION = rf"(?:^|[\s;)])package\s+({_NAME}(?:\s*\.\s*{_NAME})*)\s*;
 CLASS_DECLARATION = rf"(?<![\w.@$])class\s+({_NAME})\s*(?:<[^{{]*?>\s*)?(?:extends\s+({_NAME}(?:\.{_NAME})*))?"
 
 
-def scan_sources(spark: SparkSession, root: str, glob: str = "*.java") -> DataFrame:
+def read_texts(spark: SparkSession, root: str, glob: str, charset: str) -> DataFrame:
+    """Whole files (path, value): as UTF-8 where their bytes are valid, else in ``charset``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
+
+    @F.pandas_udf("string")
+    def decoded(contents: pd.Series) -> pd.Series:
+        return pd.Series([None if c is None else c.decode(charset, "replace") for c in contents], dtype=object)
+
+    valid = F.is_valid_utf8(F.col("content").cast("string"))
+    # Only the contents of the other files go to Python.
+    return files.select("path", F.when(valid, F.col("content").cast("string")).otherwise(decoded(F.when(~valid, F.col("content")))).alias("value"))
+
+
+def scan_sources(spark: SparkSession, root: str, glob: str = "*.java", charset: str = "cp949") -> DataFrame:
     """Test source files -> (service, class_fqn, kind) with kind 'integration' or 'unit'.
 
     Integration when the package contains an ``integration`` segment, the
     class carries ``@SpringBootTest``, or it extends a known integration base
-    class; files without a package or class are skipped.
+    class; files without a package or class are skipped.  Files that aren't
+    UTF-8 are read in ``charset``.
     """
-    df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob) \
-        .text(root, wholetext=True)
-    path = F.col("_metadata.file_path")
+    df = read_texts(spark, root, glob, charset)
+    path = F.col("path")
     text = F.regexp_replace("value", JAVA_COMMENT, " ")
     package = F.regexp_replace(F.regexp_extract(text, PACKAGE_DECLARATION, 1), r"\s", "")
     cls = F.regexp_extract(text, CLASS_DECLARATION, 1)
