@@ -62,14 +62,13 @@ def test_refused_resends_do_not_extend_the_wait(spark):
     assert [r["accepted"] for r in found] == [True, False, True, False, True]
 
 
-def test_staff_follow_replaced_tables(spark, tiny, sf001, tmp_path):
-    """The same folder first holds small tables, then larger ones."""
-    names = ("proforma_invoices", "purchase_orders", "collections", "approval_requests", "client_master")
-    for root in (tiny, sf001):
-        for name in names:
-            spark.read.parquet(f"{root}/{name}.parquet").write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
-        want = {r["staff_id"] for r in staff.approvers(spark, root).collect()}
-        assert {r["staff_id"] for r in staff.approvers(spark, str(tmp_path)).collect()} == want
+def test_staff_follow_replaced_tables(spark, tiny, tmp_path):
+    """The same folder first holds the whole staff, then a part of it."""
+    whole = spark.read.parquet(f"{tiny}/users.parquet")
+    everyone = {r["staff_id"] for r in staff.approvers(spark, tiny).collect()}
+    for users, want in ((whole, everyone), (whole.filter("user_id % 2 = 1"), {i for i in everyone if i % 2})):
+        users.write.mode("overwrite").parquet(f"{tmp_path}/users.parquet")
+        assert {r["staff_id"] for r in staff.approvers(spark, str(tmp_path)).collect()} == want != set()
 
 
 def test_ingest_restarts_after_a_stop_while_recording_progress(spark, tiny, tmp_path):
