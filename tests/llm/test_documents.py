@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradeworks.llm import (decontaminate, license_scan, near_dedup, packing, pii, token_counts, token_files, toxicity,
+from tradeworks.llm import (decontaminate, jobs, license_scan, near_dedup, packing, pii, token_counts, token_files, toxicity,
                             url_filter)
 from tradeworks.llm.components import connected_components
 from tradeworks.llm.shared import shingles
@@ -227,6 +227,15 @@ def test_personal_data_without_a_match_and_repeated_user_names():
     assert added == [["(826) 555-4081"], ["anna.berg@firm"], [], ["anna.berg", "Anna.Berg"]]
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers; several of one kind, and kinds that are missing."""
+    texts = ["Mail jo@mail.example, al@mail.example or al@web.example.", "Hosts 10.0.0.1 and 10.0.0.2; call +1 (826) 555-4081.",
+             "Card 4111 1111 1111 1111.", "Call +1 (826) 555-4081, +1 (826) 555-4082 or +1 (826) 555-4083.", None]
+    _documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert [tuple(r) for r in found] == [(3, 0, 0, 0), (0, 2, 0, 1), (0, 0, 1, 0), (0, 0, 0, 3), (0, 0, 0, 0)]
+
+
 def test_pipeline_filters_and_keeps_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:4]:
