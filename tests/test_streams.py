@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -135,3 +136,17 @@ def test_late_rows_stream_equals_batch(spark):
                                            .parquet(folder)))
     cols = ["outbox_id", "updated_at", "newest_seen", "late_by_us"]
     assert _rows(got, cols) == _rows(batch, cols) and got.count() > 0
+
+
+def test_late_rows_are_found_over_micro_batches_without_python(spark):
+    """Made-up entries: 1 is late after an earlier micro-batch, 2 within its own, 3 never."""
+    from tradeworks.streaming import late
+    day = [dt.datetime(2026, 1, d) for d in range(1, 10)]
+    newest = spark.createDataFrame([(1, day[5]), (3, day[1])], "outbox_id long, updated_at timestamp_ntz")
+    rows = [(1, " sent", 1, day[4], day[8], "a", 0), (2, "PENDING", 1, day[3], day[8], "a", 1), (2, "PENDING", 0, day[2], day[8], "a", 2),
+            (3, "SENT", 1, day[2], day[8], "a", 3), (1, "SENT", 2, day[6], day[8], "b", 0), (1, "SENT", 2, day[5], day[8], "b", 1)]
+    arrived = spark.createDataFrame(rows, "outbox_id long, status string, attempts int, updated_at timestamp_ntz, "
+                                          "file_time timestamp, file_path string, arrival_row long")
+    found = late.late_rows(arrived, newest)
+    assert _rows(found, ["outbox_id", "updated_at", "newest_seen"]) == [(1, day[4], day[5]), (1, day[5], day[6]), (2, day[2], day[3])]
+    assert "Pandas" not in found._jdf.queryExecution().toString()  # a Python call for each entry takes too long

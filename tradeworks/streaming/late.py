@@ -2,72 +2,56 @@
 
 Arrival order is the file commit time, the file path and the row position in
 the file (``_metadata``), available on the streaming file source as on a
-batch read.  A stateful operator keyed by outbox_id keeps the newest
-updated_at seen so far; within a micro-batch an entry's rows are taken in
-arrival order, and a row older than the newest version seen before it is
-late.  Late rows go to their own table so they can be reported or replayed
+batch read.  A parted table keeps the newest updated_at seen so far of every
+outbox_id.  Each micro-batch reads the parts that hold its entries and takes an
+entry's rows in arrival order; a row older than the newest version seen before
+it is late.  Late rows go to their own table so they can be reported or replayed
 apart from the on-time ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeworks.sources.sinks import write_once
+from tradeworks.streaming.outbox import state_table
 
-OUTPUT_SCHEMA = ("outbox_id bigint, arrival_row bigint, updated_us bigint, newest_seen_us bigint, "
-                 "status string, attempts int")
-STATE_SCHEMA = "newest_us bigint"
+ARRIVAL = ("file_time", "file_path", "arrival_row")
 
 
 def _arrivals(log: DataFrame) -> DataFrame:
     return log.select(
-        "outbox_id", F.upper(F.trim("status")).alias("status"), "attempts",
-        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("updated_us"),
+        "outbox_id", F.upper(F.trim("status")).alias("status"), "attempts", "updated_at",
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.row_index").alias("arrival_row"))
 
 
-def _flag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True) \
-             .sort_values(["file_time", "file_path", "arrival_row"], kind="stable")
-    t = rows["updated_us"].to_numpy(dtype="int64")
-    seen = np.maximum.accumulate(t)
-    start = state.get[0] if state.exists else np.iinfo("int64").min
-    # newest version seen before each row: the state, or any earlier row of this batch
-    before = np.maximum(np.concatenate(([start], seen[:-1])), start)
-    late = t < before
-    state.update((int(max(start, seen[-1])),))
-    out = rows.loc[late, ["outbox_id", "arrival_row", "updated_us", "status", "attempts"]]
-    yield out.assign(newest_seen_us=before[late])[["outbox_id", "arrival_row", "updated_us",
-                                                    "newest_seen_us", "status", "attempts"]]
-
-
-def late_rows(log: DataFrame) -> DataFrame:
-    """Late rows of a (streaming) outbox change log."""
-    flagged = _arrivals(log).groupBy("outbox_id").applyInPandasWithState(
-        _flag, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return flagged.select("outbox_id", "arrival_row",
-                          F.timestamp_micros("updated_us").cast("timestamp_ntz").alias("updated_at"),
-                          F.timestamp_micros("newest_seen_us").cast("timestamp_ntz").alias("newest_seen"),
-                          "status", "attempts",
-                          (F.col("newest_seen_us") - F.col("updated_us")).alias("late_by_us"))
+def late_rows(arrived: DataFrame, newest: DataFrame) -> DataFrame:
+    """Late rows among those that arrived, given the ``newest`` updated_at of entries seen before."""
+    # What was seen before has no arrival and so comes first.
+    before = Window.partitionBy("outbox_id").orderBy(*[F.col(c).asc_nulls_first() for c in ARRIVAL]) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    rows = arrived.unionByName(newest, allowMissingColumns=True).withColumn("newest_seen", F.max("updated_at").over(before))
+    return rows.filter(F.col("arrival_row").isNotNull() & (F.col("updated_at") < F.col("newest_seen"))) \
+        .select("outbox_id", "arrival_row", "updated_at", "newest_seen", "status", "attempts",
+                F.timestamp_diff("MICROSECOND", "updated_at", "newest_seen").alias("late_by_us"))
 
 
 def run_late_rows(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     table = f"{out_dir}/tables/late_rows"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{table}/batch_id={batch_id}")
-
-    q = late_rows(log).writeStream.outputMode("append") \
+        seen = state_table(batch.sparkSession, f"{out_dir}/tables/newest_versions", "outbox_id")
+        versions = batch.select("outbox_id", "updated_at")
+        parts = seen.touched(versions)
+        newest = seen.read(versions.schema, parts)
+        # Late rows first: once the newest versions are replaced, those from before the batch aren't read any more.
+        write_once(late_rows(batch, newest), f"{table}/batch_id={batch_id}")
+        seen.replace(newest.unionByName(versions).groupBy("outbox_id").agg(F.max("updated_at").alias("updated_at")), parts, batch_id)
+
+    q = _arrivals(log).writeStream.outputMode("append") \
         .option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(sink) \
         .trigger(availableNow=True).start()
     q.awaitTermination()

@@ -71,13 +71,13 @@ def fold_versions(outbox: DataFrame) -> DataFrame:
     return state_columns(outbox.dropDuplicates().groupBy("outbox_id").agg(*state_aggregates()))
 
 
-#: Ids in one part of a table that is keyed by outbox_id.  New mails have the highest ids, so a small batch touches few parts.
+#: Ids in one part of a table that is keyed by an id.  New mails and documents have the highest ids, so a small batch touches few parts.
 PART_IDS = 100_000
 
 
 def state_table(spark: SparkSession, table_dir: str, key: str) -> PartedTable:
-    """Parted table with one row per ``key``: outbox_id, by ranges of ids, or a time, by day."""
-    part = F.floor(F.col(key) / PART_IDS) if key == "outbox_id" else F.unix_date(F.to_date(key))
+    """Parted table with one row per ``key``: an id, by ranges of ids (null with the negative ones), or a time, by day."""
+    part = F.coalesce(F.floor(F.col(key) / PART_IDS), F.lit(-1)) if key.endswith("_id") else F.unix_date(F.to_date(key))
     return PartedTable(spark, table_dir, part)
 
 
