@@ -63,6 +63,15 @@ def test_stream_assessment_sets_aside_late_and_illegal_events():
     assert list(status.assess(bad, None, 0)[0].reason) == ["must_start_draft"]
 
 
+def test_stream_assessment_takes_many_documents_at_once():
+    """Made-up events; document 7 goes on from the given state, 8 from its own and 9 anew."""
+    events = pd.DataFrame({"doc_id": [7, 8, 8, 9], "step": [2, 2, 5, 1], "to_status": ["confirmed", "confirmed", "deleted", "draft"],
+                           "at": list("abcd"), "known_status": ["x", "draft", "draft", None], "known_step": [9, 4, 4, 0]})
+    out, last, step = status.assess(events, "draft", 1)
+    assert list(out.reason) == [None, "late_or_repeat", None, None] and (last, step) == ("draft", 1)
+    assert list(out.from_status) == ["draft", "draft", "draft", None]
+
+
 def test_items_snapshot_order_and_empty(spark):
     # made-up rows for the test
     po = spark.createDataFrame([(1,), (2,)], "po_id bigint")

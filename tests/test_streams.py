@@ -150,3 +150,17 @@ def test_late_rows_are_found_over_micro_batches_without_python(spark):
     found = late.late_rows(arrived, newest)
     assert _rows(found, ["outbox_id", "updated_at", "newest_seen"]) == [(1, day[4], day[5]), (1, day[5], day[6]), (2, day[2], day[3])]
     assert "Pandas" not in found._jdf.queryExecution().toString()  # a Python call for each entry takes too long
+
+
+def test_status_events_are_checked_over_micro_batches(spark):
+    """Made-up events of three documents in two files; a task takes many documents."""
+    from tradeworks.streaming import status
+    feed, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    steps = [[(1, 1, "draft"), (1, 3, "deleted"), (2, 1, "confirmed"), (2, 2, "draft")],
+             [(1, 2, "confirmed"), (2, 3, "confirmed"), (3, 1, "draft"), (3, 2, None), (3, 3, "confirmed")]]
+    for events in steps:
+        spark.createDataFrame([(d, s, to, to, "t") for d, s, to in events], status.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        found = status.run_validation(spark, spark.readStream.schema(status.EVENT_SCHEMA).parquet(feed), out)
+    got = sorted(((r.doc_id, r.step, r.from_status, r.reason) for r in found.collect()), key=lambda r: r[:2])
+    assert got == [(1, 1, None, None), (1, 2, "deleted", "late_or_repeat"), (1, 3, "draft", None), (2, 1, None, "must_start_draft"),
+                   (2, 2, None, None), (2, 3, "draft", None), (3, 1, None, None), (3, 2, "draft", "unknown_status"), (3, 3, "draft", None)]

@@ -1,7 +1,7 @@
 """Validate a stream of document status events against the lifecycle.
 
 Events are (doc_id, step, status, at): ``step`` is the event's position in
-the document's history.  A stateful operator keyed by document keeps the
+the document's history.  A parted table with one row per document keeps the
 last *accepted* status and the highest step seen.  Per micro-batch and
 document the events are ordered by step; each is
 
@@ -12,28 +12,30 @@ document the events are ordered by step; each is
 * set aside as ``late_or_repeat`` when its step is not after the highest
   step already seen (it arrived after a later event of the document).
 
-State is one small row per document in the state store, checkpointed with
-the query, so a restart continues where it stopped.
+A micro-batch reads and replaces only the parts of that table that hold its
+documents, and each version of it belongs to one micro-batch, so a restart
+continues where it stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeworks.functions import labels as L
 from tradeworks.functions.common import json_objects
 from tradeworks.sources.sinks import write_once
+from tradeworks.streaming.outbox import state_table
 
 HISTORY = "struct<status:string,at:string>"
 EVENT_SCHEMA = "doc_id bigint, step int, status_raw string, to_status string, at string"
 OUTPUT_SCHEMA = ("doc_id bigint, step int, from_status string, to_status string, at string, "
                  "legal boolean, reason string")
-STATE_SCHEMA = "last_status string, last_step int"
+STATE_SCHEMA = "doc_id bigint, last_status string, last_step int"
 ALLOWED = frozenset(L.ALLOWED_STEPS)
 
 
@@ -50,42 +52,67 @@ def status_events(po: DataFrame) -> DataFrame:
 
 def assess(events: pd.DataFrame, last_status: str | None, last_step: int
           ) -> tuple[pd.DataFrame, str | None, int]:
-    """Assess one document's events (any order) given its state; return rows and new state."""
-    rows = []
-    for e in events.sort_values(["step"], kind="stable").itertuples(index=False):
-        to = e.to_status if isinstance(e.to_status, str) else None
+    """Assess events (any order), one document after the other; return rows and the last document's new state.
+
+    The state given is the first document's.  The others start from ``known_status`` and
+    ``known_step`` of their rows, or anew without these columns.
+    """
+    events = events.sort_values(["doc_id", "step"], kind="stable")
+    known = zip(events["known_status"], events["known_step"]) if "known_step" in events else repeat((None, 0))
+    rows, doc = [], events["doc_id"].iloc[0]
+    for doc_id, step, to, state in zip(events["doc_id"], events["step"], events["to_status"], known):
+        if doc_id != doc:
+            doc, (last_status, last_step) = doc_id, state
         frm = last_status
-        if e.step <= last_step:
-            legal, reason = False, "late_or_repeat"
-        elif to is None:
-            legal, reason = False, "unknown_status"
+        if step <= last_step:
+            reason = "late_or_repeat"
+        elif not isinstance(to, str):
+            reason = "unknown_status"
         elif last_status is None:
-            legal, reason = (to == "draft"), (None if to == "draft" else "must_start_draft")
+            reason = None if to == "draft" else "must_start_draft"
         else:
-            legal = (last_status, to) in ALLOWED
-            reason = None if legal else "illegal_step"
-        if e.step > last_step:
-            last_step = int(e.step)
-        if legal:
+            reason = None if (last_status, to) in ALLOWED else "illegal_step"
+        last_step = max(last_step, step)
+        if reason is None:
             last_status = to
-        rows.append((int(e.doc_id), int(e.step), frm, to, e.at, legal, reason))
-    out = pd.DataFrame(rows, columns=["doc_id", "step", "from_status", "to_status", "at", "legal",
-                                      "reason"])
-    return out, last_status, last_step
-
-
-def _validate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_status, last_step = (state.get if state.exists else (None, 0))
-    events = pd.concat(list(batches), ignore_index=True)
-    out, last_status, last_step = assess(events, last_status, int(last_step or 0))
-    state.update((last_status, last_step))
-    yield out
-
-
-def validate(events: DataFrame) -> DataFrame:
-    """Stateful validation of a (streaming) event DataFrame, keyed by document."""
-    return events.groupBy("doc_id").applyInPandasWithState(
-        _validate, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        rows.append((frm, reason is None, reason))
+    out = events[["doc_id", "step", "to_status", "at"]].reset_index(drop=True)
+    out[["from_status", "legal", "reason"]] = pd.DataFrame(rows, dtype="object")
+    return out[["doc_id", "step", "from_status", "to_status", "at", "legal", "reason"]], last_status, last_step
+
+
+def _validate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Assess events sorted by document and step; a document may go on in the next batch."""
+    doc = last_status = last_step = None
+    for events in batches:
+        if len(events):
+            first = events.iloc[0]
+            if first["doc_id"] != doc:
+                last_status, last_step = first["known_status"], first["known_step"]
+            out, last_status, last_step = assess(events, last_status, last_step)
+            doc = events["doc_id"].iloc[-1]
+            yield out
+
+
+def validate(events: DataFrame, states: DataFrame) -> DataFrame:
+    """Assess events given the ``states`` of documents seen before.
+
+    Many documents share a task and a call, as a call for each would take far longer than the assessment.
+    """
+    document = Window.partitionBy("doc_id")
+    rows = events.select("doc_id", "step", "to_status", "at").unionByName(states, allowMissingColumns=True).repartition("doc_id") \
+        .withColumn("known_status", F.max("last_status").over(document)) \
+        .withColumn("known_step", F.coalesce(F.max("last_step").over(document), F.lit(0)))
+    return rows.filter(F.col("step").isNotNull()).drop("last_status", "last_step") \
+        .sortWithinPartitions("doc_id", "step", "to_status", "at").mapInPandas(_validate, OUTPUT_SCHEMA)
+
+
+def new_states(states: DataFrame, checked: DataFrame) -> DataFrame:
+    """States after the ``checked`` events; an accepted event is always later than those accepted before it."""
+    before = states.select("doc_id", F.col("last_status").alias("status"), F.lit(0).alias("accepted"), F.col("last_step").alias("step"))
+    after = checked.select("doc_id", F.col("to_status").alias("status"), F.when(F.col("legal"), F.col("step")).alias("accepted"), "step")
+    return before.unionByName(after).groupBy("doc_id").agg(
+        F.max_by("status", "accepted").alias("last_status"), F.max("step").alias("last_step"))
 
 
 def run_validation(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
@@ -94,9 +121,15 @@ def run_validation(spark: SparkSession, events: DataFrame, out_dir: str) -> Data
     table = f"{out_dir}/tables/status_events"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{table}/batch_id={batch_id}")
-
-    q = validate(events).writeStream.outputMode("append") \
+        kept = state_table(batch.sparkSession, f"{out_dir}/tables/document_states", "doc_id")
+        parts = kept.touched(batch)
+        states = kept.read(STATE_SCHEMA, parts)
+        # Events first: once the states are replaced, those from before the batch aren't read any more.
+        write_once(validate(batch, states), f"{table}/batch_id={batch_id}")
+        checked = batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(f"{table}/batch_id={batch_id}")
+        kept.replace(new_states(states, checked), parts, batch_id)
+
+    q = events.writeStream.outputMode("append") \
         .option("checkpointLocation", f"{out_dir}/checkpoint") \
         .foreachBatch(sink).trigger(availableNow=True).start()
     q.awaitTermination()
