@@ -22,6 +22,16 @@ def test_clients_per_item_within_five_percent(spark):
     assert close >= 0.95 * len(exact) and min(est.values()) >= 1
 
 
+def test_clients_per_item_makes_sketches_where_items_are_apart(spark):
+    """Made-up orders: no task holds a sketch for every item, which takes memory in proportion to all items."""
+    po = spark.range(2_000).selectExpr("id AS po_id", "id AS client_id")
+    lines = spark.range(2_000).selectExpr("id % 100 AS item_id", "id AS po_id")
+    found = rollups.clients_per_item(po, lines)
+    assert all(abs(r.approx_clients - 20) <= 1 for r in found.collect()) and found.count() == 100
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")  # the last step comes first
+    assert plan.index("partial_approx_count_distinct") < plan.index("Exchange hashpartitioning(item_id")
+
+
 def test_turnaround_quantiles_rank_within_one_percent(spark):
     root = data_dir("sf0.01")
     (ar,) = tables(spark, root, "approval_requests")
