@@ -152,6 +152,23 @@ def test_token_files_give_back_every_id(spark, tmp_path):
     assert all(r["ids"] == ids[r["doc_id"]][r["first"]:max(r["last"], r["first"])] for r in parts)
 
 
+@needs_tokenizers
+def test_single_spaced_texts_are_encoded_without_look_ahead():
+    """Made-up texts of odd signs; only those in which white space touches need the slower pattern."""
+    from tokenizers import Tokenizer
+    model = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    encoder, library, draw = token_files.TextEncoder(model), Tokenizer.from_file(model), random.Random(6)
+    parts = [" ", "\n", "\x1c", "\u3000", "\u200b", "word", "É", "'s", "'", "12", "²", "😀", ".", "<|endoftext|>"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(3000)]
+    touching = [t for t in texts if any(a.isspace() and b.isspace() for a, b in zip(t, t[1:]))]
+    assert 500 < len(touching) < 2500
+    for text in touching:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+    encoder.any_text = None
+    for text in set(texts).difference(touching):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pair_replacement_stops_only_when_no_pair_pays():
     draw = np.random.default_rng(1)
     passages = [draw.integers(0, 300, 40) for _ in range(30)]
