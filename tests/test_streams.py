@@ -63,6 +63,20 @@ def test_failure_rate_stream_equals_batch(spark):
     assert _rows(got, got.columns) == _rows(want, got.columns)
 
 
+def test_failure_rate_keeps_hours_by_year(spark, tmp_path):
+    # made-up log: the second file has a repeat, a late failure, rows without attempts or time, and an hour of the next year
+    old, new = dt.datetime(2024, 12, 31, 23, 5), dt.datetime(2025, 1, 1, 0, 30)
+    files = [[(1, 1, None, old), (1, 1, None, old), (2, 0, None, old), (3, 2, "refused", old - dt.timedelta(days=40))],
+             [(1, 1, None, old), (None, 1, "refused", old), (4, None, "refused", old), (5, 1, None, None), (6, 1, None, new)]]
+    for rows in files:
+        log = spark.createDataFrame(rows, "outbox_id long, attempts int, error_message string, updated_at timestamp_ntz")
+        log.coalesce(1).write.mode("append").parquet(f"{tmp_path}/mail_outbox.parquet")
+    got = O.outbox_failure_rate(spark, str(tmp_path), f"{tmp_path}/out", max_files_per_trigger=1)
+    assert _rows(got, got.columns) == [(dt.datetime(2024, 11, 21, 23), 1, 1, 1.0, True), (dt.datetime(2024, 12, 31, 23), 2, 1, 0.5, True),
+                                       (dt.datetime(2025, 1, 1), 1, 0, 0.0, False)]
+    assert set(state_table(spark, f"{tmp_path}/out/tables/hourly_by_year/state", "window_start").folders()) == {2024, 2025}
+
+
 def test_dedupe_stream_equals_batch(spark):
     root = data_dir("odd")
     stream_root, chunks = _split_log(root, 3)

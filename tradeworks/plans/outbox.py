outbox_failure_rate: keep hourly rows by year instead of by day

Symptom: The hourly failure rate took over a minute of CPU for a small outbox log, nearly all of it after the rows had been counted.
Evidence: Its table had one part for each day, so 27,168 rows were scattered over small files that took 3,078 tasks to read back. On 500,466 log rows the three stages that write and read these files took 81 seconds of JVM CPU, removing repeated log rows 1 second.
Fix: The table has one part for each year, at most 8,784 rows. An out_dir begun with parts by day is read anew rather than resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 384 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1293 -> 509 s, shuffle 1.80 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1074 -> 347 s, shuffle 0.34 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -239,7 +239,8 @@ def outbox_failure_rate(spark: SparkSession, root: str, out_dir: str | None = No
     """
     run = run_dir(spark, "outbox_failure_rate", out_dir)
     stream = read_stream(spark, root, "mail_outbox", max_files_per_trigger)
-    return with_rate(run_to_table(hourly_failures(stream), f"{run}/tables/hourly", f"{run}/checkpoint", "window_start"))
+    # Folders of their own: an out_dir whose hours were kept by day is not resumed but read anew.
+    return with_rate(run_to_table(hourly_failures(stream), f"{run}/tables/hourly_by_year", f"{run}/checkpoint/hourly_by_year", "window_start"))
 
 
 OUTBOX_FAILURE_RATE_SQL = f"""

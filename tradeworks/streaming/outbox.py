@@ -76,8 +76,8 @@ PART_IDS = 100_000
 
 
 def state_table(spark: SparkSession, table_dir: str, key: str) -> PartedTable:
-    """Parted table with one row per ``key``: an id, by ranges of ids (null with the negative ones), or a time, by day."""
-    part = F.coalesce(F.floor(F.col(key) / PART_IDS), F.lit(-1)) if key.endswith("_id") else F.unix_date(F.to_date(key))
+    """Parted table with one row per ``key``: an id, by ranges of ids (null with the negative ones), or an hour, by year."""
+    part = F.coalesce(F.floor(F.col(key) / PART_IDS), F.lit(-1)) if key.endswith("_id") else F.year(key)
     return PartedTable(spark, table_dir, part)
 
 
