@@ -105,6 +105,22 @@ def test_lost_changed_and_repeated_rows_show_in_the_comparison(spark):
     assert compare([]) == (4, 4, 0)
 
 
+def test_sound_dump_is_proven_without_reading_its_table_again(spark, tmp_path):
+    # made-up rows with NULLs, a repeated row and text that ends in a space
+    rows = [(1, "a", None), (2, None, "a"), (3, "c ", "x"), (3, "c ", "x"), (None, None, None)]
+    source = spark.createDataFrame(rows, "id long, s string, t string")
+    unreadable = source.withColumn("s", F.raise_error(F.lit("read again")).cast("string"))
+    totals = backups.write_with_totals(source, f"{tmp_path}/whole")
+    assert backups.differing_rows(unreadable, spark.read.parquet(f"{tmp_path}/whole"), totals) == (5, 0, 0)
+    for other, found in ((rows[1:], (5, 1, 0)), ([*rows, rows[2]], (5, 0, 1)), ([*rows[:2], (3, "c", "x"), *rows[3:]], (5, 1, 1)),
+                         ([*rows[:2], *rows[4:]], (5, 2, 0)), ([(1, None, "a"), *rows[1:]], (5, 1, 1)), ([], (5, 5, 0))):
+        assert backups.differing_rows(source, spark.createDataFrame(other, source.schema), totals) == found
+    (tmp_path / "no_files").mkdir()
+    for name, empty in (("no_rows", source.limit(0)), ("none", spark.read.schema(source.schema).parquet(f"{tmp_path}/no_files"))):
+        totals = backups.write_with_totals(empty, f"{tmp_path}/{name}")
+        assert backups.differing_rows(empty, spark.read.parquet(f"{tmp_path}/{name}"), totals) == (0, 0, 0)
+
+
 def test_dumps_replace_their_own_date_and_retire_after_a_week(spark, tmp_path):
     root, folder = data_dir("sf0.001"), str(tmp_path)
     for day in (1, 2, 2, 9):
