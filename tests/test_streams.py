@@ -75,6 +75,11 @@ def test_failure_rate_keeps_hours_by_year(spark, tmp_path):
     assert _rows(got, got.columns) == [(dt.datetime(2024, 11, 21, 23), 1, 1, 1.0, True), (dt.datetime(2024, 12, 31, 23), 2, 1, 0.5, True),
                                        (dt.datetime(2025, 1, 1), 1, 0, 0.0, False)]
     assert set(state_table(spark, f"{tmp_path}/out/tables/hourly_by_year/state", "window_start").folders()) == {2024, 2025}
+    # Repeats are looked for among rows with attempts only, so the stream remembers no others.
+    checkpoint = f"{tmp_path}/out/checkpoint/hourly_by_year"
+    (dedupe,) = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'dedupe'").select("operatorId").collect()
+    seen = spark.read.format("statestore").option("operatorId", dedupe[0]).load(checkpoint)
+    assert [r[0] for r in seen.select("key.attempts").orderBy("attempts").collect()] == [1, 1, 1, 1, 2]
 
 
 def test_dedupe_stream_equals_batch(spark):

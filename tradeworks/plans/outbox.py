outbox_failure_rate: remember only rows with a delivery attempt

Symptom: The hourly failure rate stream shuffled and remembered every log row to find repeats, also those without an attempt, which it does not count.
Evidence: Of 500,466 log rows all were shuffled (33 MB), though only 299,548 have an attempt; Spark does not move the filter ahead of this step in a stream.
Fix: Rows without an attempt are left out before repeats are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 384 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1293 -> 509 s, shuffle 1.80 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1074 -> 347 s, shuffle 0.34 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -216,7 +216,8 @@ TARGET_FAILURE_RATE = 0.001
 
 def hourly_failures(outbox: DataFrame) -> DataFrame:
     """Hourly results and failures of distinct attempt rows (works on a stream too)."""
-    results = outbox.dropDuplicates().filter(F.col("attempts") >= 1)
+    # A stream does not move the filter ahead of the repeats' removal, which keeps every row it gets.
+    results = outbox.filter(F.col("attempts") >= 1).dropDuplicates()
     return results.groupBy(F.window("updated_at", "1 hour").alias("__w")).agg(
         F.count(F.lit(1)).alias("n_results"),
         F.count(F.when(F.col("error_message").isNotNull(), 1)).alias("n_failures")) \
